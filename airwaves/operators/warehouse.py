@@ -61,7 +61,8 @@ def typed_plays(good: DataFrame, start: int) -> DataFrame:
         "contentid",
         F.col("play_ts").alias("playtime"),
     )
-    return assign_ids(facts, ["seq"], start=start)
+    numbered = assign_ids(facts, ["seq"], start=start)
+    return numbered.select("id", "seq", "scantime", "station", "contentid", "playtime")
 
 
 def artist_candidates(good: DataFrame, artist: DataFrame) -> DataFrame:

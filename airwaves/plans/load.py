@@ -62,11 +62,13 @@ class WarehouseStore:
     without it a store starts empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None, new: bool = False
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self.commits = CommitLog(spark, f"{self.root}/_commits")
+        self.commits = CommitLog(spark, f"{self.root}/_commits", new=new)
 
     # -- reading -----------------------------------------------------------
     def version(self) -> int | None:

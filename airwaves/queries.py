@@ -36,7 +36,7 @@ def _warehouse_base(spark: SparkSession, d: str) -> dict[str, DataFrame]:
 
 def _store(spark: SparkSession, d: str, name: str, empty: bool = False) -> load.WarehouseStore:
     base = None if empty else _warehouse_base(spark, d)
-    return load.WarehouseStore(spark, work_dir(spark, name), base=base)
+    return load.WarehouseStore(spark, work_dir(spark, name), base=base, new=True)
 
 
 def _typed(spark: SparkSession, d: str) -> DataFrame:
@@ -277,7 +277,7 @@ def page_fetch_health(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _scratch_log(spark: SparkSession, d: str, name: str) -> PlayLog:
-    return PlayLog(spark, work_dir(spark, name), seed=_log(spark, d))
+    return PlayLog(spark, work_dir(spark, name), seed=_log(spark, d), new=True)
 
 
 def append_to_play_log(spark: SparkSession, d: str) -> DataFrame:

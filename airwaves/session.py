@@ -45,8 +45,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the application.
 
     Uses the directory already set on the context, else ``spark.checkpoint.dir``
-    from the configuration. Raises when neither is set: a machine-local default
-    would not survive the loss of an executor on a cluster.
+    from the configuration. On a cluster it raises when neither is set: a
+    machine-local default would not survive the loss of an executor. In local
+    mode a fresh folder under /tmp is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,9 +60,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             conf_dir = None
     if not conf_dir:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
+            )
+        # Local mode runs on one machine, so a local folder is shared by every task.
+        conf_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir()
 

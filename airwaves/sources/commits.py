@@ -15,12 +15,17 @@ from pyspark.errors import AnalysisException
 
 
 class CommitLog:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, new: bool = False):
+        """``new=True`` declares that ``path`` was just made up for this run and holds no
+        commits yet, so the first read is skipped until something is committed."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self._empty = new
 
     def entries(self) -> DataFrame | None:
         """All commit rows, or None before the first commit."""
+        if self._empty:
+            return None
         try:
             return self.spark.read.json(self.path)
         except AnalysisException:
@@ -40,6 +45,7 @@ class CommitLog:
         row["number"] = number
         row["committed_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
         self.spark.createDataFrame([row]).coalesce(1).write.mode("append").json(self.path)
+        self._empty = False
         return number
 
     def latest(self, **match) -> dict | None:

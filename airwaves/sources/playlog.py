@@ -97,11 +97,11 @@ class PlayLog:
     collect run can tell which pages are already in the log.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None, new: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.seed = seed
-        self.commits = CommitLog(spark, f"{self.path}/_commits")
+        self.commits = CommitLog(spark, f"{self.path}/_commits", new=new)
 
     def _batches(self) -> DataFrame | None:
         committed = self.commits.entries()
