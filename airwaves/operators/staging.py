@@ -26,13 +26,17 @@ def type_staging(decoded: DataFrame, year: int | Column = 2017) -> DataFrame:
     a good row. Other columns pass through.
     """
     others = [c for c in decoded.columns if c != "contentid"]
-    typed = decoded.select(
-        *others,
+    row = F.struct(
+        *[F.col(c) for c in others],
         F.col("contentid").alias("contentid_text"),
         parse_content_id("contentid").alias("contentid"),
         parse_scan_time("scantime").alias("scan_ts"),
         parse_play_time("playdate", "playtime", year).alias("play_ts"),
     )
+    # The conversions are evaluated once per row inside one struct and come out as
+    # plain columns; otherwise the optimizer copies each conversion into every filter
+    # and projection that refers to it (and into one oversized generated method).
+    typed = decoded.select(F.inline(F.array(row)))
     return typed.withColumn("reason", rejection_reason(typed))
 
 

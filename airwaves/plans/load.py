@@ -137,16 +137,32 @@ class WarehouseStore:
         )
 
 
-def stage_play_log(log: DataFrame, store: WarehouseStore) -> tuple[int, int, DataFrame]:
-    """Replace staging with the whole decoded log (corrupt records flagged, no conversion).
+STAGING_TEXT = ["seq", "scantime", "station", "playdate", "playtime", "tracktitle", "trackartist", "contentid", "corrupt"]
 
-    Returns (rows cleared, rows loaded, the staging table as written).
+
+def stage_play_log(
+    log: DataFrame, store: WarehouseStore, year: int = 2017
+) -> tuple[int, int, DataFrame]:
+    """Replace staging with the whole decoded log, one row per seq, corrupt records flagged.
+
+    Staging keeps the seven texts unchanged and, beside them, the raw record, the
+    typed values and the rejection reason, computed once here so that every load
+    step reads typed columns instead of parsing again. Returns (rows cleared, rows
+    loaded, staging as written); :func:`staging_text` gives the text view.
     """
-    decoded = decode_log(log, keep=("record",))
-    cleared, loaded, path = store.replace_staging(decoded)
+    typed = type_staging(decode_log(log, keep=("record",)), year)
+    cleared, loaded, path = store.replace_staging(typed)
     return cleared, loaded, store.spark.read.parquet(path)
 
 
+def staging_text(staging: DataFrame) -> DataFrame:
+    """The text view of staging: seq, the seven texts as decoded, and the corrupt flag."""
+    return staging.select(
+        "seq", "scantime", "station", "playdate", "playtime", "tracktitle", "trackartist",
+        F.col("contentid_text").alias("contentid"), "corrupt",
+    )
+
+
 def refresh_warehouse(
     log: DataFrame,
     store: WarehouseStore,
@@ -166,8 +182,7 @@ def refresh_warehouse(
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     spark = log.sparkSession
     current = store.tables()
-    cleared, staged, staging = stage_play_log(log, store)
-    typed = type_staging(staging, year)
+    cleared, staged, typed = stage_play_log(log, store, year)
     rejects = typed.where(F.col("reason").isNotNull()).select("seq", "record", "reason")
     folder = store.new_version_folder()
     if on_error == "fail":

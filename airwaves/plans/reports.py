@@ -15,7 +15,7 @@ from airwaves.functions.convert import scan_zone_offset_minutes, utc_wall_clock,
 from airwaves.functions.text import normal_form
 from airwaves.operators.airings import AIRING_KEY, consecutive_gaps
 from airwaves.operators.ids import assign_ids
-from airwaves.sources.playlog import distinct_records, decode_record, missing_key
+from airwaves.sources.playlog import is_corrupt, missing_key
 
 
 def station_daily_spins(airings: DataFrame) -> DataFrame:
@@ -322,7 +322,7 @@ def corrupt_record_report(log: DataFrame) -> DataFrame:
     per_seq = log.groupBy("seq").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("record").alias("record"), F.min("appended_at").alias("appended_at")
     )
-    corrupt, _fields = decode_record("record")
+    corrupt = is_corrupt("record")
     flagged = per_seq.select(
         F.to_date(utc_wall_clock("appended_at")).alias("day"),
         corrupt.alias("_corrupt"),

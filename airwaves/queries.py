@@ -87,7 +87,7 @@ def stage_play_log(spark: SparkSession, d: str) -> DataFrame:
     """Replace the staging table with the whole decoded log and return it as written."""
     store = _store(spark, d, "staging")
     _cleared, _loaded, staging = load.stage_play_log(_log(spark, d), store)
-    return staging.drop("record")
+    return load.staging_text(staging)
 
 
 # -- load steps -----------------------------------------------------------------

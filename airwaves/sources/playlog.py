@@ -15,39 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from airwaves.schemas import LOG_KEYS, LOG_TABLE, TEXT_COLUMNS
 from airwaves.sources.commits import CommitLog
 
-_RECORD_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k, _c in LOG_KEYS]
-    + [T.StructField("_corrupt", T.StringType())]
-)
 # A record is one JSON object: after optional white space it opens with '{' and closes with '}'.
 _ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per ``seq`` (rows with equal ``seq`` are copies, so any one will do)."""
-    return log.select("seq", "appended_at", "record").dropDuplicates(["seq"])
+    """One row per ``seq``.
 
+    Rows with equal ``seq`` are copies of one record, so a distinct over the whole
+    row leaves one per ``seq``; it runs as a hash aggregate on the row itself
+    (combined before the shuffle), where keeping "any one" per key would need a
+    sort-based aggregate over the record text.
+    """
+    return log.select("seq", "appended_at", "record").distinct()
 
-def decode_record(record: Column | str) -> tuple[Column, dict[str, Column]]:
-    """JSON record text to (corrupt flag, the seven text fields).
 
-    Keys are matched case-sensitively; a missing key or JSON null gives ''.
-    A corrupt record (not a single JSON object) gives '' in every field, so it can
-    never borrow values from another record.
-    """
+def is_corrupt(record: Column | str) -> Column:
+    """True when the text is not a single JSON object (NULL, torn, an array, trailing text...)."""
     rec = F.col(record) if isinstance(record, str) else record
-    parsed = F.from_json(rec, _RECORD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    corrupt = (
-        rec.isNull()
-        | parsed.isNull()
-        | parsed["_corrupt"].isNotNull()
-        | ~rec.rlike(_ONE_OBJECT)
-    )
-    fields = {
-        col: F.when(corrupt, F.lit("")).otherwise(F.coalesce(parsed[key], F.lit("")))
-        for key, col in LOG_KEYS
-    }
-    return corrupt, fields
+    return rec.isNull() | F.json_object_keys(rec).isNull() | ~rec.rlike(_ONE_OBJECT)
 
 
 def missing_key(record: Column | str) -> Column:
@@ -61,14 +47,29 @@ def missing_key(record: Column | str) -> Column:
 def decode_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every distinct ``seq`` of the log into ``seq``, the seven text fields, ``corrupt``.
 
-    ``keep`` names extra log columns to carry along (``appended_at``, ``record``).
+    Keys are matched case-sensitively; a missing key or JSON null gives ''. A
+    corrupt record (not a single JSON object) gives '' in every field, so it can
+    never borrow values from another record. ``keep`` names extra log columns to
+    carry along (``appended_at``, ``record``).
+
+    ``json_tuple`` parses each record once and yields the seven values as plain
+    columns, so later conversions and filters refer to those columns instead of
+    repeating the parse.
     """
     recs = distinct_records(log)
-    corrupt, fields = decode_record("record")
-    return recs.select(
+    keys = [k for k, _c in LOG_KEYS]
+    raw = recs.select(
+        "seq", "appended_at", "record",
+        F.json_tuple("record", *keys).alias(*[f"_{c}" for c in TEXT_COLUMNS]),
+    )
+    flagged = raw.withColumn("corrupt", is_corrupt("record"))
+    return flagged.select(
         "seq",
-        *[fields[c].alias(c) for c in TEXT_COLUMNS],
-        corrupt.alias("corrupt"),
+        *[
+            F.when(F.col("corrupt"), F.lit("")).otherwise(F.coalesce(F.col(f"_{c}"), F.lit(""))).alias(c)
+            for c in TEXT_COLUMNS
+        ],
+        "corrupt",
         *keep,
     )
 
