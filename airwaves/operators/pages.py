@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from airwaves.schemas import TRACK_FIELDS
+from airwaves.session import ship_package
 
 # Unicode white space as trimmed from text pieces: ASCII controls \t \n \v \f \r,
 # space, NEL, no-break space and the Unicode space separators.
@@ -250,6 +251,7 @@ def extract_tracks(
     :func:`carry_forward` does with a window.
     """
     keys = list(keys or ["page_id"])
+    ship_package(pages.sparkSession)
     schema = _track_schema(pages, keys)
     cols = keys + ["html"]
 
@@ -268,6 +270,8 @@ def extract_tracks(
                     out["tracktitle"].append(title)
                     out["trackartist"].append(artist)
                     out["playtime"].append(ptime)
+            if not out["pos"]:
+                continue  # an all-empty batch has nothing to send back
             frame = pd.DataFrame(out, columns=schema.names)
             frame["pos"] = frame["pos"].astype("int32")
             yield frame
@@ -278,16 +282,16 @@ def extract_tracks(
 def extract_play_date(pages: DataFrame, keys: list[str] | None = None, markup: Markup = DEFAULT_MARKUP) -> DataFrame:
     """One row per page: ``keys`` and the text of the first span in the first date header, or ''."""
     keys = list(keys or ["page_id"])
+    ship_package(pages.sparkSession)
     schema = T.StructType([pages.schema[k] for k in keys] + [T.StructField("playdate", T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            dates = [
+            out = {k: pdf[k].tolist() for k in keys}
+            out["playdate"] = [
                 page_play_date(parse_html(h), markup) if h else "" for h in pdf["html"].tolist()
             ]
-            frame = pdf[keys].copy()
-            frame["playdate"] = dates
-            yield frame
+            yield pd.DataFrame(out, columns=schema.names)
 
     return pages.select(*keys, "html").mapInPandas(run, schema)
 
@@ -313,15 +317,17 @@ def page_track_counts(pages: DataFrame, keys: list[str] | None = None, markup: M
     Counted in the same Arrow pass as the parse, so no join back to the pages is needed.
     """
     keys = list(keys or ["page_id"])
+    ship_package(pages.sparkSession)
     schema = T.StructType([pages.schema[k] for k in keys] + [T.StructField("tracks", T.LongType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            counts = [
+            out = {k: pdf[k].tolist() for k in keys}
+            out["tracks"] = [
                 len(page_tracks(parse_html(h), markup)) if h else 0 for h in pdf["html"].tolist()
             ]
-            frame = pdf[keys].copy()
-            frame["tracks"] = pd.Series(counts, dtype="int64", index=frame.index)
+            frame = pd.DataFrame(out, columns=schema.names)
+            frame["tracks"] = frame["tracks"].astype("int64")
             yield frame
 
     return pages.select(*keys, "html").mapInPandas(run, schema)

@@ -15,6 +15,7 @@ from airwaves.functions.convert import scan_zone_offset_minutes, utc_wall_clock,
 from airwaves.functions.text import normal_form
 from airwaves.operators.airings import AIRING_KEY, consecutive_gaps
 from airwaves.operators.ids import assign_ids
+from airwaves.session import ship_package
 from airwaves.sources.playlog import is_corrupt, missing_key
 
 
@@ -354,6 +355,7 @@ def duplicate_scan_report(decoded: DataFrame) -> DataFrame:
 
 def artist_name_variants(artist: DataFrame) -> DataFrame:
     """Stored artists grouped by normalised name (NFKC, case folded, spaces collapsed), 2+ rows."""
+    ship_package(artist.sparkSession)
     named = artist.where(F.col("name").isNotNull()).withColumn("norm_name", normal_form("name"))
     return (
         named.groupBy("norm_name")

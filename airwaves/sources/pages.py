@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from airwaves.operators.ids import assign_ids
+from airwaves.session import ship_package
 
 FETCHED = T.StructType(
     [
@@ -54,6 +55,7 @@ def fetch_pages(urls: DataFrame, fetch: Transport | None = None, parallelism: in
     Records status, body and transport error per fetch and carries on after a
     failure. The result is lazy: write it (see :func:`store_pages`) before use.
     """
+    ship_package(urls.sparkSession)
     transport = fetch or http_get
     n = parallelism or urls.sparkSession.sparkContext.defaultParallelism
 
