@@ -124,17 +124,27 @@ class WarehouseStore:
     def new_version_folder(self) -> str:
         return f"{self.root}/tables/{uuid.uuid4().hex}"
 
-    def publish(self, folder: str, quarantine: str | None = None) -> int:
+    def play_id_high(self) -> int:
+        """Highest play id ever assigned (ids removed as duplicates are not reused)."""
+        latest = self.commits.latest(kind="warehouse")
+        recorded = 0 if latest is None or latest.get("play_id_high") is None else int(latest["play_id_high"])
+        return max(recorded, wh.max_id(self.tables()["play"]))
+
+    def publish(
+        self, folder: str, quarantine: str | None = None, play_id_high: int = 0, batch: int | None = None
+    ) -> int:
         """Commit the three tables written under ``folder`` as the newest version."""
-        return self.commits.commit(
-            {
-                "kind": "warehouse",
-                "artist": f"{folder}/artist",
-                "song": f"{folder}/song",
-                "play": f"{folder}/play",
-                "quarantine": quarantine or "",
-            }
-        )
+        row = {
+            "kind": "warehouse",
+            "artist": f"{folder}/artist",
+            "song": f"{folder}/song",
+            "play": f"{folder}/play",
+            "quarantine": quarantine or "",
+            "play_id_high": int(play_id_high),
+        }
+        if batch is not None:
+            row["batch"] = int(batch)
+        return self.commits.commit(row)
 
 
 STAGING_TEXT = ["seq", "scantime", "station", "playdate", "playtime", "tracktitle", "trackartist", "contentid", "corrupt"]
@@ -168,6 +178,7 @@ def refresh_warehouse(
     store: WarehouseStore,
     year: int = 2017,
     on_error: str = "quarantine",
+    batch: int | None = None,
 ) -> LoadReport:
     """Stage the whole log and merge it into the store's newest tables as one new version.
 
@@ -176,12 +187,14 @@ def refresh_warehouse(
     scan time, station, content id and play time). ``on_error='fail'`` raises
     :class:`LoadRejected` before anything is published when a staged row cannot
     be converted; ``'quarantine'`` writes such rows to a rejects table and loads
-    the rest.
+    the rest. New play ids continue after the highest id ever assigned, like a
+    database sequence. ``batch`` tags the published version (stream micro-batches).
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     spark = log.sparkSession
     current = store.tables()
+    play_start = store.play_id_high()
     cleared, staged, typed = stage_play_log(log, store, year)
     rejects = typed.where(F.col("reason").isNotNull()).select("seq", "record", "reason")
     folder = store.new_version_folder()
@@ -200,7 +213,7 @@ def refresh_warehouse(
     artist_all = current["artist"].unionByName(artists.select("id", "name"))
     songs = checkpoint(wh.new_songs(good, current["song"]))
     song_all = current["song"].unionByName(songs.select("title", "contentid", "artistid"))
-    plays = wh.typed_plays(good, start=wh.max_id(current["play"]))
+    plays = wh.typed_plays(good, start=play_start)
     songs_final = wh.backfill_song_artists(song_all, good, artist_all)
     play_final = wh.dedupe_plays(current["play"].unionByName(plays.drop("seq")))
 
@@ -213,10 +226,10 @@ def refresh_warehouse(
     )
     play_obs = Observation("play")
     play_final.observe(play_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/play")
-    version = store.publish(folder, quarantine_path)
+    plays_added = plays.count()
+    version = store.publish(folder, quarantine_path, play_start + plays_added, batch)
 
     old_plays = current["play"].count()
-    plays_added = plays.count()
     play_rows = int(play_obs.get["rows"])
     return LoadReport(
         staged=staged,

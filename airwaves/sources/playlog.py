@@ -56,7 +56,14 @@ def decode_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     columns, so later conversions and filters refer to those columns instead of
     repeating the parse.
     """
-    recs = distinct_records(log)
+    return decode_records(distinct_records(log), keep)
+
+
+def decode_records(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode log rows as they are, one output row per input row (no reduction by ``seq``).
+
+    For streams, where repeated rows are removed by a bounded-state step instead.
+    """
     keys = [k for k, _c in LOG_KEYS]
     raw = recs.select(
         "seq", "appended_at", "record",
