@@ -456,3 +456,37 @@ def artist_collaboration_components(spark: SparkSession, d: str) -> DataFrame:
     edges = parts.where(F.col("dst") != "")
     cc = connected_components(names, edges)
     return cc.select(F.col("node").alias("name"), "component", "size")
+
+
+# -- open-ended analyses ----------------------------------------------------------------------
+
+def airplay_anomaly_detection(spark: SparkSession, d: str) -> DataFrame:
+    """Station-hours whose airings or scans stray from the station's usual level, or whose fetches failed."""
+    from airwaves.plans import insights
+
+    pages = _pages(spark, d)
+    activity = insights.station_hour_activity(_plays(spark, d), pages, pg.page_track_counts(pages))
+    return insights.airplay_anomalies(activity)
+
+
+def forecast_station_hourly_spins(spark: SparkSession, d: str) -> DataFrame:
+    """Airings per station and hour for the week after the log ends (seasonal average)."""
+    from airwaves.plans import insights
+
+    return insights.forecast_hourly_spins(_airings(spark, d))
+
+
+def infer_missing_artist(spark: SparkSession, d: str) -> DataFrame:
+    """Predicted artist for good records whose artist is empty."""
+    from airwaves.plans import insights
+
+    return insights.infer_missing_artists(
+        _plays(spark, d), read_table(spark, d, "warehouse_song"), read_table(spark, d, "warehouse_artist")
+    )
+
+
+def station_format_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Stations clustered by the artists and songs they air."""
+    from airwaves.plans import insights
+
+    return insights.station_format_clusters(_plays(spark, d))
