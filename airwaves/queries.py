@@ -490,3 +490,16 @@ def station_format_clusters(spark: SparkSession, d: str) -> DataFrame:
     from airwaves.plans import insights
 
     return insights.station_format_clusters(_plays(spark, d))
+
+
+def fetch_station_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Fetch every listed station's page once, in parallel, and store the pages before use.
+
+    Each row records the HTTP status and body, or the transport error; a failed
+    fetch does not stop the others.
+    """
+    from airwaves.sources.pages import fetch_pages, http_get, store_pages
+
+    urls = st.station_urls(st.read_station_list(read_table(spark, d, "station_list")))
+    fetched = fetch_pages(urls, fetch=lambda u: http_get(u, timeout=10.0))
+    return store_pages(fetched, work_dir(spark, "pages"))
