@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from airwaves.functions.text import trim_unicode
+
 # English three-letter month abbreviations, upper case, and their month numbers.
 _MONTHS = {
     "JAN": 1, "FEB": 2, "MAR": 3, "APR": 4, "MAY": 5, "JUN": 6,
@@ -37,7 +39,6 @@ _SCAN_TIME = r"^[A-Za-z]+, ([0-9]{2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{2}):([0-9]
 _PLAY_DATE = r"^[A-Za-z]+, ([A-Za-z]{3})[ -]([0-9]{1,2})$"
 # '3:04 PM', '3:04PM', '12:05 am', after trimming.
 _PLAY_TIME = r"^([0-9]{1,2}):([0-9]{2}) ?([AaPp][Mm])$"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -67,21 +68,22 @@ def parse_scan_time(text: Column | str) -> Column:
 
     The weekday is not checked and the zone is ignored: the written wall-clock
     time is kept without a shift. Years 00-69 are 2000-2069, 70-99 are 1970-1999.
+    One regular expression validates the text; the fields then sit at fixed
+    positions after the comma ('DD-Mon-YY HH:MM:SS'), read with substrings.
     """
     t = _col(text)
-    parts = F.split(F.regexp_replace(t, _SCAN_TIME, "$1 $2 $3 $4 $5 $6"), " ")
-    ok = t.rlike(_SCAN_TIME)
-    yy = parts[2].try_cast("int")
+    rest = F.substring_index(t, ", ", -1)
+    yy = F.substring(rest, 8, 2).try_cast("int")
     year = F.when(yy < 70, yy + 2000).otherwise(yy + 1900)
     ts = F.try_make_timestamp_ntz(
         year,
-        _month_number(parts[1]),
-        parts[0].try_cast("int"),
-        parts[3].try_cast("int"),
-        parts[4].try_cast("int"),
-        parts[5].try_cast("int"),
+        _month_number(F.substring(rest, 4, 3)),
+        F.substring(rest, 1, 2).try_cast("int"),
+        F.substring(rest, 11, 2).try_cast("int"),
+        F.substring(rest, 14, 2).try_cast("int"),
+        F.substring(rest, 17, 2).try_cast("int"),
     )
-    return F.when(ok, ts)
+    return F.when(t.rlike(_SCAN_TIME), ts)
 
 
 def scan_zone_offset_minutes(text: Column | str) -> Column:
@@ -100,31 +102,24 @@ def parse_play_time(date_text: Column | str, time_text: Column | str, year: int
     hyphen before the day). The time, trimmed, is 'H:MM AM' or 'H:MM PM' with an
     optional space and any case; 12 AM is 00 and 12 PM is 12. An empty or blank
     time is midnight. Anything else, or a day that does not exist in ``year``,
-    gives NULL.
+    gives NULL. Each part is validated by one regular expression and then read
+    with substrings.
     """
     d = _col(date_text)
-    t = F.regexp_replace(_col(time_text), _EDGE_SPACE, "")
+    t = trim_unicode(_col(time_text))
     y = year if isinstance(year, Column) else F.lit(int(year))
-    date_parts = F.split(F.regexp_replace(d, _PLAY_DATE, "$1 $2"), " ")
-    date_ok = d.rlike(_PLAY_DATE)
-    time_parts = F.split(F.regexp_replace(t, _PLAY_TIME, "$1 $2 $3"), " ")
+    rest = F.substring_index(d, ", ", -1)
+    month = _month_number(F.substring(rest, 1, 3))
+    day = F.substring(rest, 5, 2).try_cast("int")
     blank = t == ""
-    time_ok = t.rlike(_PLAY_TIME)
-    hour12 = time_parts[0].try_cast("int")
-    pm = F.upper(time_parts[2]) == "PM"
+    hour12 = F.substring_index(t, ":", 1).try_cast("int")
+    minute = F.substring(F.substring_index(t, ":", -1), 1, 2).try_cast("int")
+    pm = F.upper(F.substring(t, -2, 2)) == "PM"
     hour24 = F.when(blank, 0).when(
         (hour12 >= 1) & (hour12 <= 12), (hour12 % 12) + F.when(pm, 12).otherwise(0)
     )
-    minute = F.when(blank, 0).otherwise(time_parts[1].try_cast("int"))
-    ts = F.try_make_timestamp_ntz(
-        y,
-        _month_number(date_parts[0]),
-        date_parts[1].try_cast("int"),
-        hour24,
-        minute,
-        F.lit(0),
-    )
-    return F.when(date_ok & (blank | time_ok), ts)
+    ts = F.try_make_timestamp_ntz(y, month, day, hour24, F.when(blank, 0).otherwise(minute), F.lit(0))
+    return F.when(d.rlike(_PLAY_DATE) & (blank | t.rlike(_PLAY_TIME)), ts)
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

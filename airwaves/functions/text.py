@@ -7,9 +7,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
-# Java regular expression: leading or trailing runs of Unicode white space
-# ((?U) makes \s follow the Unicode White_Space property).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: ASCII controls \t \n \v \f \r, space, next
+# line, no-break space, ogham space mark, the spaces U+2000-U+200A, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trim_unicode(col: Column | str) -> Column:
@@ -18,7 +23,7 @@ def trim_unicode(col: Column | str) -> Column:
     Spark's ``trim`` removes only the ASCII space.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _normal_form_one(value: str) -> str:

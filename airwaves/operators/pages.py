@@ -23,17 +23,10 @@ from typing import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
+from airwaves.functions.text import WHITE_SPACE
 from airwaves.schemas import TRACK_FIELDS
 from airwaves.session import ship_package
 
-# Unicode white space as trimmed from text pieces: ASCII controls \t \n \v \f \r,
-# space, NEL, no-break space and the Unicode space separators.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # Elements that never have content.
 _VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr keygen basefont bgsound frame".split()
