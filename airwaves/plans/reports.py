@@ -9,13 +9,14 @@ runs per (group, day) and stitches day boundaries from a per-day summary; see
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from airwaves.functions.convert import scan_zone_offset_minutes, utc_wall_clock, week_start
 from airwaves.functions.text import normal_form
 from airwaves.operators.airings import AIRING_KEY, consecutive_gaps
 from airwaves.operators.ids import assign_ids
-from airwaves.session import ship_package
+from airwaves.session import checkpoint, ship_package
 from airwaves.sources.playlog import is_corrupt, missing_key
 
 
@@ -226,57 +227,75 @@ def station_week_playlist_changes(airings: DataFrame) -> DataFrame:
     return per_week.where(F.col("songs") > 0)
 
 
-def station_overlap(airings: DataFrame, chunk: int = 128) -> DataFrame:
+def _station_bit_sums(words: int):
+    """Per batch of (idx_a, song bitmap words): per station a, how many of its songs each
+    station b also aired - numpy sums of the unpacked bitmaps, grouped by a."""
+    import numpy as np
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            order = np.argsort(pdf["idx_a"].to_numpy(), kind="stable")
+            a = pdf["idx_a"].to_numpy()[order]
+            bitmaps = np.stack([pdf[f"_w{w}"].to_numpy()[order] for w in range(words)], axis=1)
+            bits = np.unpackbits(bitmaps.astype("<i8").view(np.uint8), axis=1, bitorder="little")
+            starts = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
+            sums = np.add.reduceat(bits.astype(np.int64), starts, axis=0)
+            rows_a, rows_b = np.nonzero(sums)
+            station_a = a[starts][rows_a]
+            keep = rows_b > station_a
+            yield pd.DataFrame(
+                {
+                    "idx_a": station_a[keep].astype("int64"),
+                    "idx_b": rows_b[keep].astype("int64"),
+                    "shared": sums[rows_a, rows_b][keep].astype("int64"),
+                }
+            )
+
+    return run
+
+
+def station_overlap(airings: DataFrame) -> DataFrame:
     """Per pair of stations (a < b) sharing a song: shared songs, union size and Jaccard index.
 
     No pairs are formed within a song. Stations get dense indexes; each song
-    carries a bitmap of the stations that aired it (a grouped bit-or), and each
-    station sums, over its songs, one bit per other station - ``chunk`` stations
-    per pass - giving its shared counts with every station at once. Work grows
-    with (station, song) rows times the number of stations, whatever the skew.
+    carries a bitmap of the stations that aired it (a grouped bit-or, one long per
+    64 stations), and each (station, song) row adds its song's bitmap to its
+    station's counts - numpy sums inside each task, then one grouped sum across
+    tasks. Work grows with (station, song) rows times the number of stations,
+    whatever the skew; a task's output is bounded by stations squared.
     """
-    pairs = airings.select("station", "contentid").distinct()
+    ship_package(airings.sparkSession)
+    # Several jobs read the pairs (index, sizes, the sums): materialise them once.
+    pairs = checkpoint(airings.select("station", "contentid").distinct())
     stations = assign_ids(pairs.select("station").distinct(), ["station"], start=-1, id_col="idx")
     n = stations.count()
-    sizes = pairs.groupBy("station").agg(F.count(F.lit(1)).alias("_size"))
-    indexed = pairs.join(F.broadcast(stations), "station") if n <= 100000 else pairs.join(stations, "station")
-    words = (chunk + 63) // 64
-    results = []
-    for lo in range(0, n, chunk):
-        hi = min(lo + chunk, n)
-        in_chunk = (F.col("idx") >= lo) & (F.col("idx") < hi)
-        bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST((idx - {lo}) % 64 AS INT))")
-        song_bits = indexed.where(in_chunk).groupBy("contentid").agg(
-            *[
-                F.bit_or(F.when(((F.col("idx") - lo) / 64).cast("int") == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"_w{w}")
-                for w in range(words)
-            ]
-        )
-        joined = indexed.select(F.col("station").alias("station_a"), F.col("idx").alias("idx_a"), "contentid").join(
-            song_bits, "contentid"
-        )
-        sums = [
-            F.sum(F.shiftright(F.col(f"_w{(j - lo) // 64}"), (j - lo) % 64).bitwiseAND(F.lit(1))).alias(f"_s{j}")
-            for j in range(lo, hi)
-        ]
-        shared = joined.groupBy("station_a", "idx_a").agg(*sums)
-        stacked = shared.select(
-            "station_a", "idx_a",
-            F.explode(F.array(*[F.struct(F.lit(j).alias("idx_b"), F.col(f"_s{j}").alias("shared")) for j in range(lo, hi)])).alias("_p"),
-        ).select("station_a", "idx_a", "_p.idx_b", "_p.shared")
-        results.append(stacked.where((F.col("shared") > 0) & (F.col("idx_a") < F.col("idx_b"))))
-    if not results:
+    if n < 2:
         return airings.sparkSession.createDataFrame(
             [], "station_a string, station_b string, shared bigint, union_songs bigint, jaccard double"
         )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    names_b = stations.select(F.col("idx").alias("idx_b"), F.col("station").alias("station_b"))
-    out = out.join(F.broadcast(names_b) if n <= 100000 else names_b, "idx_b")
+    sizes = pairs.groupBy("station").agg(F.count(F.lit(1)).alias("_size"))
+    indexed = pairs.join(F.broadcast(stations) if n <= 100000 else stations, "station")
+    words = (n + 63) // 64
+    bit = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(idx % 64 AS INT))")
+    song_bits = indexed.groupBy("contentid").agg(
+        *[
+            F.bit_or(F.when((F.col("idx") / 64).cast("int") == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"_w{w}")
+            for w in range(words)
+        ]
+    )
+    rows = indexed.select(F.col("idx").alias("idx_a"), "contentid").join(song_bits, "contentid").drop("contentid")
+    schema = "idx_a bigint, idx_b bigint, shared bigint"
+    partial = rows.mapInPandas(_station_bit_sums(words), schema)
+    shared = partial.groupBy("idx_a", "idx_b").agg(F.sum("shared").alias("shared"))
+    names = F.broadcast(stations) if n <= 100000 else stations
+    named = shared.join(names.select(F.col("idx").alias("idx_a"), F.col("station").alias("station_a")), "idx_a").join(
+        names.select(F.col("idx").alias("idx_b"), F.col("station").alias("station_b")), "idx_b"
+    )
     size_a = sizes.select(F.col("station").alias("station_a"), F.col("_size").alias("_size_a"))
     size_b = sizes.select(F.col("station").alias("station_b"), F.col("_size").alias("_size_b"))
-    out = out.join(size_a, "station_a").join(size_b, "station_b")
+    out = named.join(size_a, "station_a").join(size_b, "station_b")
     union = F.col("_size_a") + F.col("_size_b") - F.col("shared")
     return out.select(
         "station_a", "station_b", F.col("shared").cast("long"), union.cast("long").alias("union_songs"),
