@@ -69,7 +69,17 @@ def decode_records(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "seq", "appended_at", "record",
         F.json_tuple("record", *keys).alias(*[f"_{c}" for c in TEXT_COLUMNS]),
     )
-    flagged = raw.withColumn("corrupt", is_corrupt("record"))
+    # json_tuple yields all NULLs for text it cannot parse, so only then is the
+    # record parsed a second time to tell a broken record from an object without
+    # any of the keys; ordinary records are parsed once.
+    no_values = F.coalesce(*[F.col(f"_{c}") for c in TEXT_COLUMNS]).isNull()
+    rec = F.col("record")
+    corrupt = (
+        rec.isNull()
+        | ~rec.rlike(_ONE_OBJECT)
+        | F.when(no_values, F.json_object_keys(rec).isNull()).otherwise(F.lit(False))
+    )
+    flagged = raw.withColumn("corrupt", corrupt)
     return flagged.select(
         "seq",
         *[
