@@ -427,3 +427,13 @@ def missing_artist_fill_report(raw: DataFrame, carried: DataFrame) -> DataFrame:
         n(F.col("_missing") & (F.col("_after") != "")).alias("filled"),
         n(F.col("_missing") & (F.col("_after") == "")).alias("left_empty"),
     )
+
+
+def list_log(decoded: DataFrame, columns: tuple[str, ...] = ("seq", "playdate", "playtime", "tracktitle")) -> tuple[DataFrame, int]:
+    """Decodable records in log order with the chosen columns, and how many there are.
+
+    The total is the true number of rows listed. The listing is a global sort,
+    which Spark runs as a range-partitioned sort, not in one task.
+    """
+    listing = decoded.where(~F.col("corrupt")).select(*columns).orderBy("seq")
+    return listing, decoded.where(~F.col("corrupt")).count()

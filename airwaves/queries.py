@@ -201,14 +201,14 @@ def play_with_song_details(spark: SparkSession, d: str) -> DataFrame:
 
 def list_plays(spark: SparkSession, d: str) -> DataFrame:
     """Decodable log records in seq order: seq, play date, play time, title."""
-    dec = decode_log(_log(spark, d)).where(~F.col("corrupt"))
-    return dec.select("seq", "playdate", "playtime", "tracktitle").orderBy("seq")
+    listing, _total = reports.list_log(decode_log(_log(spark, d)))
+    return listing
 
 
 def list_station_titles(spark: SparkSession, d: str) -> DataFrame:
     """Decodable log records in seq order: seq, station, title."""
-    dec = decode_log(_log(spark, d)).where(~F.col("corrupt"))
-    return dec.select("seq", "station", "tracktitle").orderBy("seq")
+    listing, _total = reports.list_log(decode_log(_log(spark, d)), ("seq", "station", "tracktitle"))
+    return listing
 
 
 # -- stations and pages -------------------------------------------------------------

@@ -90,3 +90,14 @@ def test_corrupt_and_repeated_rows(spark):
     assert (report.staged, report.rejected, report.plays_added) == (10, 2, 8)
     reasons = sorted((r.seq, r.reason) for r in store.quarantine().collect())
     assert reasons == [(9, "contentid"), (10, "corrupt")]
+
+
+def test_listing_total_counts_rows(spark):
+    from airwaves.plans.reports import list_log
+    from airwaves.sources.playlog import decode_log
+
+    at = dt.datetime(2017, 11, 27, 21, 45, tzinfo=dt.timezone.utc)
+    log = _log(spark, extra=[(10, at, "{oops")])  # a broken record, made up for the test
+    listing, total = list_log(decode_log(log))
+    assert total == 9 == listing.count()
+    assert [r.seq for r in listing.collect()] == list(range(1, 10))
