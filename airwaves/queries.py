@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airwaves.functions.text import normal_form
+from airwaves.functions.text import normal_form, trim_unicode
 from airwaves.operators import pages as pg
 from airwaves.operators import warehouse as wh
 from airwaves.operators.airings import airings_from_plays, good_plays
@@ -452,7 +452,7 @@ def artist_collaboration_components(spark: SparkSession, d: str) -> DataFrame:
     featured = names.where(F.col("node").contains(" feat. "))
     parts = featured.select(
         F.col("node").alias("src"), F.explode(F.split("node", " feat. ", -1)).alias("_part")
-    ).select("src", F.trim("_part").alias("dst"))
+    ).select("src", trim_unicode("_part").alias("dst"))
     edges = parts.where(F.col("dst") != "")
     cc = connected_components(names, edges)
     return cc.select(F.col("node").alias("name"), "component", "size")
