@@ -224,6 +224,19 @@ def extract_page(html: str | None, markup: Markup = DEFAULT_MARKUP, carry: bool
     return (page_play_date(root, markup) if rows else ""), rows
 
 
+def _spread(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Pages spread over at least the default parallelism, by their key.
+
+    Parsing is the expensive step; a small pages table read from one file
+    would otherwise be parsed by a single task. Inputs that already have enough
+    partitions are left as they are (no shuffle of the HTML).
+    """
+    want = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < want:
+        return pages.repartition(want, *keys)
+    return pages
+
+
 def _track_schema(pages: DataFrame, keys: list[str]) -> T.StructType:
     fields = [pages.schema[k] for k in keys]
     return T.StructType(fields + TRACK_FIELDS)
@@ -269,7 +282,7 @@ def extract_tracks(
             frame["pos"] = frame["pos"].astype("int32")
             yield frame
 
-    return pages.select(*cols).mapInPandas(run, schema)
+    return _spread(pages.select(*cols), keys).mapInPandas(run, schema)
 
 
 def extract_play_date(pages: DataFrame, keys: list[str] | None = None, markup: Markup = DEFAULT_MARKUP) -> DataFrame:
@@ -286,7 +299,7 @@ def extract_play_date(pages: DataFrame, keys: list[str] | None = None, markup: M
             ]
             yield pd.DataFrame(out, columns=schema.names)
 
-    return pages.select(*keys, "html").mapInPandas(run, schema)
+    return _spread(pages.select(*keys, "html"), keys).mapInPandas(run, schema)
 
 
 def carry_forward(tracks: DataFrame, page_key: list[str] | None = None) -> DataFrame:
@@ -323,4 +336,4 @@ def page_track_counts(pages: DataFrame, keys: list[str] | None = None, markup: M
             frame["tracks"] = frame["tracks"].astype("int64")
             yield frame
 
-    return pages.select(*keys, "html").mapInPandas(run, schema)
+    return _spread(pages.select(*keys, "html"), keys).mapInPandas(run, schema)
