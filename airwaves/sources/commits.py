@@ -10,8 +10,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+# Every field a commit row may carry; a fixed schema spares a schema-inference pass.
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("number", T.LongType()),
+        T.StructField("committed_at", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("artist", T.StringType()),
+        T.StructField("song", T.StringType()),
+        T.StructField("play", T.StringType()),
+        T.StructField("quarantine", T.StringType()),
+        T.StructField("play_id_high", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
 
 
 class CommitLog:
@@ -21,41 +37,44 @@ class CommitLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self._empty = new
+        self._rows: list[dict] | None = [] if new else None
 
     def entries(self) -> DataFrame | None:
         """All commit rows, or None before the first commit."""
         if self._empty:
             return None
         try:
-            return self.spark.read.json(self.path)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
         except AnalysisException:
             return None
 
+    def rows(self) -> list[dict]:
+        """The commit rows, read once and kept until the next commit through this object.
+
+        A commit log holds one small row per load or append, so it is read whole.
+        """
+        if self._rows is None:
+            e = self.entries()
+            self._rows = [] if e is None else [r.asDict() for r in e.collect()]
+        return self._rows
+
     def next_number(self) -> int:
-        e = self.entries()
-        if e is None or "number" not in e.columns:
-            return 1
-        row = e.agg(F.max("number").alias("m")).first()
-        return 1 if row["m"] is None else int(row["m"]) + 1
+        numbers = [r["number"] for r in self.rows() if r.get("number") is not None]
+        return max(numbers, default=0) + 1
 
     def commit(self, values: dict) -> int:
         """Append one commit row with ``values`` plus its number and time; returns the number."""
         number = self.next_number()
-        row = dict(values)
+        row = {f.name: None for f in COMMIT_SCHEMA.fields}
+        row.update(values)
         row["number"] = number
         row["committed_at"] = dt.datetime.now(dt.timezone.utc).isoformat()
-        self.spark.createDataFrame([row]).coalesce(1).write.mode("append").json(self.path)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.path)
         self._empty = False
+        self._rows = None
         return number
 
     def latest(self, **match) -> dict | None:
         """The highest-numbered commit row whose fields equal ``match``."""
-        e = self.entries()
-        if e is None:
-            return None
-        for k, v in match.items():
-            if k not in e.columns:
-                return None
-            e = e.where(F.col(k) == F.lit(v))
-        row = e.orderBy(F.col("number").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        found = [r for r in self.rows() if all(r.get(k) == v for k, v in match.items())]
+        return max(found, key=lambda r: r["number"]) if found else None

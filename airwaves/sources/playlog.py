@@ -122,10 +122,7 @@ class PlayLog:
         self.commits = CommitLog(spark, f"{self.path}/_commits", new=new)
 
     def _batches(self) -> DataFrame | None:
-        committed = self.commits.entries()
-        if committed is None:
-            return None
-        paths = [r["path"] for r in committed.select("path").collect()]
+        paths = [r["path"] for r in self.commits.rows() if r.get("path")]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
