@@ -171,16 +171,16 @@ def infer_missing_artists(plays: DataFrame, song: DataFrame, artist: DataFrame)
         .where(F.col("_artist").isNotNull() & (F.col("_artist") != ""))
         .select("contentid", "_artist", F.lit(1).cast("long").alias("_support"), F.lit(1.0).alias("_share"))
     )
-    titled = named.withColumn("_title", normal_form("tracktitle"))
-    by_station_title = winner(
-        titled.groupBy("station", "_title", F.col("trackartist").alias("_artist")).agg(F.count(F.lit(1)).alias("_n")),
-        ["station", "_title"],
+    # Count per raw title first and normalise the (much fewer) grouped titles.
+    raw_votes = named.groupBy("station", "tracktitle", F.col("trackartist").alias("_artist")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    by_title = winner(
-        titled.groupBy("_title", F.col("trackartist").alias("_artist")).agg(F.count(F.lit(1)).alias("_n")),
-        ["_title"],
+    titled = raw_votes.withColumn("_title", normal_form("tracktitle"))
+    by_station_title = winner(
+        titled.groupBy("station", "_title", "_artist").agg(F.sum("_n").alias("_n")), ["station", "_title"]
     )
-    b = blank.withColumn("_title", normal_form("tracktitle"))
+    by_title = winner(titled.groupBy("_title", "_artist").agg(F.sum("_n").alias("_n")), ["_title"])
+    b = blank.withColumn("_title", normal_form("tracktitle"))  # blank-artist records only
 
     def pick(df, src, keys, tag):
         return df.select(*keys, *[F.col(c).alias(f"{tag}{c}") for c in ("_artist", "_support", "_share")])

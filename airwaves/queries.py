@@ -16,7 +16,7 @@ from airwaves.operators.airings import airings_from_plays, good_plays
 from airwaves.operators.components import connected_components
 from airwaves.operators.staging import good_rows, type_staging
 from airwaves.plans import collect, load, reports
-from airwaves.session import work_dir
+from airwaves.session import checkpoint, work_dir
 from airwaves.sources import stations as st
 from airwaves.sources.playlog import PlayLog, decode_log
 from airwaves.tables import read_table
@@ -424,16 +424,19 @@ def artist_name_variants(spark: SparkSession, d: str) -> DataFrame:
 def song_identity_groups(spark: SparkSession, d: str) -> DataFrame:
     """Content ids connected through a shared normalised (title, artist) pair."""
     plays = _plays(spark, d)
-    keyed = plays.select(
+    # Normalise distinct (id, title, artist) triples, not every log row; the
+    # triples feed both the nodes and the edges, so they are materialised once.
+    triples = checkpoint(plays.select("contentid", "tracktitle", "trackartist").distinct())
+    keyed = triples.select(
         "contentid",
         normal_form("tracktitle").alias("_t"),
         normal_form("trackartist").alias("_a"),
     )
-    keyed = keyed.where((F.col("_t") != "") & (F.col("_a") != "")).select("contentid", "_t", "_a").distinct()
+    keyed = keyed.where((F.col("_t") != "") & (F.col("_a") != "")).distinct()
     # Link every id of a pair key to the key's smallest id: a star, not all pairs.
     hub = keyed.groupBy("_t", "_a").agg(F.min("contentid").alias("_hub"))
     edges = keyed.join(hub, ["_t", "_a"]).select(F.col("contentid").alias("src"), F.col("_hub").alias("dst"))
-    nodes = plays.select(F.col("contentid").alias("node")).distinct()
+    nodes = triples.select(F.col("contentid").alias("node")).distinct()
     cc = connected_components(nodes, edges)
     return cc.select(
         F.col("node").alias("contentid"), F.col("component").alias("group_id"), F.col("size").alias("group_size")

@@ -159,3 +159,9 @@ class PlayLog:
         )
         self.commits.commit({"path": batch})
         return batch
+
+
+def read_play_log(spark: SparkSession, path: str) -> DataFrame:
+    """A stored log table (``seq``, ``appended_at``, ``record``) at ``path``, decoded:
+    one row per seq with the seven text fields and the corrupt flag."""
+    return decode_log(spark.read.parquet(path).select("seq", "appended_at", "record"))

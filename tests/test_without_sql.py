@@ -170,3 +170,37 @@ def test_format_clusters_cover_each_station_once(spark, sf01):
     assert all(sizes[r.cluster] == r.cluster_size for r in out)
     plays = good_plays(q._good(spark, sf01))
     assert set(stations) == {r.station for r in plays.select("station").distinct().collect()}
+
+
+def test_song_identity_groups_brute_force(spark, odd):
+    plays = good_plays(q._good(spark, odd)).select("contentid", "tracktitle", "trackartist").collect()
+
+    def norm(v):
+        return " ".join(unicodedata.normalize("NFKC", v).casefold().split())
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_key = defaultdict(set)
+    for r in plays:
+        find(r.contentid)
+        t, a = norm(r.tracktitle), norm(r.trackartist)
+        if t and a:
+            by_key[(t, a)].add(r.contentid)
+    for ids in by_key.values():
+        ids = sorted(ids)
+        for other in ids[1:]:
+            x, y = find(ids[0]), find(other)
+            if x != y:
+                parent[max(x, y)] = min(x, y)
+    members = defaultdict(list)
+    for n in parent:
+        members[find(n)].append(n)
+    want = {n: (min(members[find(n)]), len(members[find(n)])) for n in parent}
+    got = {r.contentid: (r.group_id, r.group_size) for r in q.song_identity_groups(spark, odd).collect()}
+    assert got == want
