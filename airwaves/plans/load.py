@@ -155,12 +155,14 @@ def stage_play_log(
 ) -> tuple[int, int, DataFrame]:
     """Replace staging with the whole decoded log, one row per seq, corrupt records flagged.
 
-    Staging keeps the seven texts unchanged and, beside them, the raw record, the
-    typed values and the rejection reason, computed once here so that every load
-    step reads typed columns instead of parsing again. Returns (rows cleared, rows
+    Staging keeps the seven texts unchanged and, beside them, the typed values,
+    the rejection reason and, for rejected rows, the raw record - computed once
+    here so that every load step reads typed columns instead of parsing again. Returns (rows cleared, rows
     loaded, staging as written); :func:`staging_text` gives the text view.
     """
     typed = type_staging(decode_log(log, keep=("record",)), year)
+    # The raw text is only needed for rows the load rejects (the quarantine table).
+    typed = typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
     cleared, loaded, path = store.replace_staging(typed)
     return cleared, loaded, store.spark.read.parquet(path)
 
