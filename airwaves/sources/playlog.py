@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 from airwaves.schemas import LOG_KEYS, LOG_TABLE, TEXT_COLUMNS
 from airwaves.sources.commits import CommitLog
@@ -120,6 +120,7 @@ class PlayLog:
         self.path = path.rstrip("/")
         self.seed = seed
         self.commits = CommitLog(spark, f"{self.path}/_commits", new=new)
+        self._max_seq: int | None = None
 
     def _batches(self) -> DataFrame | None:
         paths = [r["path"] for r in self.commits.rows() if r.get("path")]
@@ -143,21 +144,30 @@ class PlayLog:
         return self.seed.select("seq", "appended_at", "record").unionByName(own)
 
     def max_seq(self) -> int:
-        row = self.read().agg(F.max("seq").alias("m")).first()
-        return int(row["m"]) if row and row["m"] is not None else 0
+        """Highest seq in the log (scanned once, then kept up to date by :meth:`append`)."""
+        if self._max_seq is None:
+            row = self.read().agg(F.max("seq").alias("m")).first()
+            self._max_seq = int(row["m"]) if row and row["m"] is not None else 0
+        return self._max_seq
 
     def append(self, records: DataFrame) -> str:
         """Append ``records`` (seq, record, page_id) as one batch, stamped with the commit time."""
         batch = f"{self.path}/batches/{uuid.uuid4().hex}"
+        obs = Observation("append")
         (
             records.select(
                 F.col("seq").cast("long"),
                 F.current_timestamp().alias("appended_at"),
                 F.col("record"),
                 F.col("page_id").cast("long"),
-            ).write.parquet(batch)
+            )
+            .observe(obs, F.max("seq").alias("m"))
+            .write.parquet(batch)
         )
         self.commits.commit({"path": batch})
+        top = obs.get.get("m")
+        if self._max_seq is not None and top is not None:
+            self._max_seq = max(self._max_seq, int(top))
         return batch
 
 

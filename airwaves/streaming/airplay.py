@@ -69,37 +69,48 @@ _FIRST_OUT = T.StructType(
     ]
 )
 _SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+_DAY_KEYS = T.StructType([T.StructField("keys", T.ArrayType(T.StringType()))])
+_DAY_MS = 86_400_000
 
 
-def _first_of_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _day_end_ms(pdf: pd.DataFrame) -> int:
+    return int(pd.Timestamp(pdf["event"].max()).floor("D").value // 1_000_000) + _DAY_MS
+
+
+def _first_of_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State per (station, play date): the airings already emitted that day."""
     if state.hasTimedOut:
         state.remove()
         return
-    if state.exists:
-        return  # already emitted; later rows are rescans or repeats
+    seen = set(state.get[0]) if state.exists else set()
     pdf = pd.concat(list(batches))
-    first = pdf.loc[pdf["seq"].idxmin()]
-    state.update((True,))
-    event_ms = int(pd.Timestamp(first["event"]).value // 1_000_000)
-    state.setTimeoutTimestamp(max(event_ms, state.getCurrentWatermarkMs()) + 1)
-    yield pd.DataFrame(
-        [[first["station"], first["contentid"], first["play_ts"], first["seq"], first["tracktitle"], first["trackartist"]]],
-        columns=_FIRST_OUT.names,
-    )
+    pdf["_k"] = pdf["contentid"].astype(str) + "|" + pdf["play_ts"].astype(str)
+    fresh = pdf[~pdf["_k"].isin(seen)]
+    if not fresh.empty:
+        first = fresh.sort_values("seq", kind="stable").drop_duplicates("_k")
+        seen.update(first["_k"].tolist())
+        out = first[["station", "contentid", "play_ts", "seq", "tracktitle", "trackartist"]]
+        yield out.rename(columns={"play_ts": "playtime"})
+    state.update((sorted(seen),))
+    state.setTimeoutTimestamp(max(_day_end_ms(pdf), state.getCurrentWatermarkMs() + 1))
 
 
 def first_airings(log_stream: DataFrame, lateness: str = "8 days", year: int = 2017) -> DataFrame:
     """Each airing (station, content id, play time) once, at its first good record.
 
     The stream arrives in seq order, so the first micro-batch that holds an airing
-    holds its smallest seq; the key is remembered until the watermark passes its
-    play time, then forgotten. Append mode: every row is final when emitted.
+    holds its smallest seq. State is kept per (station, play date): the airings
+    of that day already emitted, dropped once the watermark passes the day's end;
+    each call handles a whole station-day with pandas. Append mode: every row is
+    final when emitted.
     """
     ship_package(log_stream.sparkSession)
     good = good_stream(log_stream, year).withWatermark("event", lateness)
-    rows = good.select("station", "contentid", "play_ts", "seq", "tracktitle", "trackartist", "event")
-    return rows.groupBy("station", "contentid", "play_ts").applyInPandasWithState(
-        _first_of_key, _FIRST_OUT, _SEEN, "append", GroupStateTimeout.EventTimeTimeout
+    rows = good.select(
+        "station", F.to_date("play_ts").alias("_day"), "contentid", "play_ts", "seq", "tracktitle", "trackartist", "event"
+    )
+    return rows.groupBy("station", "_day").applyInPandasWithState(
+        _first_of_day, _FIRST_OUT, _DAY_KEYS, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -158,38 +169,48 @@ _HOURLY_STATE = T.StructType(
 )
 
 
-def _hourly_window(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    station, window_start = key
+def _hourly_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State per (station, play date): the day's airing keys and scan keys, by hour."""
+    station = key[0]
     if state.hasTimedOut:
         state.remove()
         return
     airings, scans = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
-    end_ms = 0
-    for pdf in batches:
-        airings.update(pdf["contentid"].astype(str) + "|" + pdf["play_ts"].astype(str))
-        scans.update(pdf["scan_ts"].astype(str))
-        end_ms = max(end_ms, int(pd.Timestamp(pdf["event"].max()).floor("h").value // 1_000_000) + 3_600_000)
+    pdf = pd.concat(list(batches))
+    hour_text = pdf["play_ts"].dt.floor("h").astype(str)
+    airings.update((hour_text + "|" + pdf["contentid"].astype(str) + "|" + pdf["play_ts"].astype(str)).tolist())
+    scans.update((hour_text + "|" + pdf["scan_ts"].astype(str)).tolist())
     state.update((sorted(airings), sorted(scans)))
-    state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([[station, window_start, len(airings), len(scans)]], columns=_HOURLY_OUT.names)
+    state.setTimeoutTimestamp(max(_day_end_ms(pdf), state.getCurrentWatermarkMs() + 1))
+    touched = sorted(set(hour_text.tolist()))
+    count_a = pd.Series([k.split("|", 1)[0] for k in airings]).value_counts()
+    count_s = pd.Series([k.split("|", 1)[0] for k in scans]).value_counts()
+    yield pd.DataFrame(
+        {
+            "station": [station] * len(touched),
+            "window_start": pd.to_datetime(touched),
+            "airings": [int(count_a.get(h, 0)) for h in touched],
+            "scans": [int(count_s.get(h, 0)) for h in touched],
+        }
+    )
 
 
 def hourly_airplay(log_stream: DataFrame, lateness: str = "8 days", year: int = 2017) -> DataFrame:
     """Per station and one-hour window of play time: distinct airings and distinct scans.
 
-    Repeated records and rescans change nothing (sets of keys). A window's state
-    is dropped once the watermark (largest play time minus ``lateness``) passes
-    its end. Update mode: each micro-batch emits the windows it changed, with
+    Repeated records and rescans change nothing (sets of keys). State is kept
+    per (station, play date) - one call per station-day handles its hours with
+    pandas - and dropped once the watermark (largest play time minus
+    ``lateness``) passes the day's end. Update mode: each micro-batch emits the windows it changed, with
     their counts so far; the last emission of a window is its final count.
     """
     ship_package(log_stream.sparkSession)
     good = good_stream(log_stream, year).withWatermark("event", lateness)
     rows = good.select(
-        "station", F.date_trunc("hour", F.col("play_ts")).alias("window_start"),
-        "contentid", "play_ts", "scan_ts", "event",
+        "station", F.to_date("play_ts").alias("_day"), "contentid", "play_ts", "scan_ts", "event",
     )
-    return rows.groupBy("station", "window_start").applyInPandasWithState(
-        _hourly_window, _HOURLY_OUT, _HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("station", "_day").applyInPandasWithState(
+        _hourly_day, _HOURLY_OUT, _HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
 
