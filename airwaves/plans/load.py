@@ -79,7 +79,11 @@ class WarehouseStore:
         """The newest committed artist, song and play tables."""
         latest = self.commits.latest(kind="warehouse")
         if latest is not None:
-            return {t: self.spark.read.parquet(latest[t]) for t in ("artist", "song", "play")}
+            return {
+                "artist": self.spark.read.parquet(latest["artist"]),
+                "song": self.spark.read.parquet(latest["song"]),
+                "play": self.spark.read.parquet(*latest["play"].split("\n")),
+            }
         if self.base is not None:
             return {
                 "artist": self.base["artist"].select(F.col("id").cast("long"), "name"),
@@ -124,6 +128,15 @@ class WarehouseStore:
     def new_version_folder(self) -> str:
         return f"{self.root}/tables/{uuid.uuid4().hex}"
 
+    def play_folders(self) -> list[str] | None:
+        """The folders of the newest published play table, or None before the first publish.
+
+        A published play table holds each (scan time, station, content id, play
+        time) once, so later loads can add new plays beside these folders.
+        """
+        latest = self.commits.latest(kind="warehouse")
+        return None if latest is None else latest["play"].split("\n")
+
     def play_id_high(self) -> int:
         """Highest play id ever assigned (ids removed as duplicates are not reused)."""
         latest = self.commits.latest(kind="warehouse")
@@ -131,14 +144,23 @@ class WarehouseStore:
         return max(recorded, wh.max_id(self.tables()["play"]))
 
     def publish(
-        self, folder: str, quarantine: str | None = None, play_id_high: int = 0, batch: int | None = None
+        self,
+        folder: str,
+        quarantine: str | None = None,
+        play_id_high: int = 0,
+        batch: int | None = None,
+        play_folders: list[str] | None = None,
     ) -> int:
-        """Commit the three tables written under ``folder`` as the newest version."""
+        """Commit the tables written under ``folder`` as the newest version.
+
+        ``play_folders`` lists the play table's folders when it is the previous
+        version's folders plus this load's new plays; by default ``folder/play``.
+        """
         row = {
             "kind": "warehouse",
             "artist": f"{folder}/artist",
             "song": f"{folder}/song",
-            "play": f"{folder}/play",
+            "play": "\n".join(play_folders or [f"{folder}/play"]),
             "quarantine": quarantine or "",
             "play_id_high": int(play_id_high),
         }
@@ -186,7 +208,9 @@ def refresh_warehouse(
 
     Steps, each seeing the previous ones: new artists, new songs, typed plays,
     artist backfill, then de-duplication of old plus new plays (lowest id per
-    scan time, station, content id and play time). ``on_error='fail'`` raises
+    scan time, station, content id and play time). When the old play table was
+    published by an earlier load (so already unique per key), only the new
+    plays are written and the new version reuses the old play files. ``on_error='fail'`` raises
     :class:`LoadRejected` before anything is published when a staged row cannot
     be converted; ``'quarantine'`` writes such rows to a rejects table and loads
     the rest. New play ids continue after the highest id ever assigned, like a
@@ -217,7 +241,19 @@ def refresh_warehouse(
     song_all = current["song"].unionByName(songs.select("title", "contentid", "artistid"))
     plays = wh.typed_plays(good, start=play_start)
     songs_final = wh.backfill_song_artists(song_all, good, artist_all)
-    play_final = wh.dedupe_plays(current["play"].unionByName(plays.drop("seq")))
+    previous_play = store.play_folders()
+    if previous_play is None:
+        # Tables from elsewhere may repeat a key: de-duplicate old and new together.
+        play_new = wh.dedupe_plays(current["play"].unionByName(plays.drop("seq")))
+        play_folders = [f"{folder}/play"]
+    else:
+        # A published play table is unique per key and its ids are all below the new
+        # ones, so the result is the old table plus the new plays whose key it lacks,
+        # one per key (lowest id). Only those are written, beside the old folders.
+        play_new = wh.dedupe_plays(plays.drop("seq")).join(
+            current["play"].select(*wh.PLAY_KEY), list(wh.PLAY_KEY), "left_anti"
+        ).select(*current["play"].columns)
+        play_folders = previous_play + [f"{folder}/play"]
 
     artist_all.write.parquet(f"{folder}/artist")
     song_obs = Observation("song")
@@ -227,12 +263,13 @@ def refresh_warehouse(
         .write.parquet(f"{folder}/song")
     )
     play_obs = Observation("play")
-    play_final.observe(play_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/play")
+    play_new.observe(play_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/play")
     plays_added = plays.count()
-    version = store.publish(folder, quarantine_path, play_start + plays_added, batch)
-
     old_plays = current["play"].count()
-    play_rows = int(play_obs.get["rows"])
+    version = store.publish(folder, quarantine_path, play_start + plays_added, batch, play_folders)
+
+    written = int(play_obs.get["rows"])
+    play_rows = written if previous_play is None else old_plays + written
     return LoadReport(
         staged=staged,
         rejected=rejected,
