@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from airwaves.functions.convert import parse_content_id, parse_play_time, parse_scan_time
-from airwaves.schemas import TEXT_COLUMNS
 
 
 def rejection_reason(typed: DataFrame) -> Column:
@@ -43,7 +42,3 @@ def type_staging(decoded: DataFrame, year: int | Column = 2017) -> DataFrame:
 def good_rows(typed: DataFrame) -> DataFrame:
     """Rows a load accepts: decoded, with a valid content id, scan time and play time."""
     return typed.where(F.col("reason").isNull())
-
-
-def text_columns() -> list[str]:
-    return list(TEXT_COLUMNS)
