@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airwaves.llm import personal_data, secret_scan, sharding, spans
+from airwaves.llm import language_id, personal_data, secret_scan, sharding, simhash, spans
 from airwaves.tables import read_table
 
 #: Shards of the training corpus.
 SHARDS = 16
+#: Near duplicates: words in a shingle, and bits in which linked fingerprints may differ.
+SHINGLE, RADIUS = 4, 4
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +47,19 @@ def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
         F.sha2(certain.cast("binary"), 256).alias("base_sha256"),
         spans.as_text(F.col("spans")).alias("spans"),
     )
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that state theirs."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    profiles = language_id.learn_profiles(docs.where(F.coalesce(~held_out, F.lit(True))))
+    return language_id.identify_languages(docs, profiles).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate group."""
+    groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), SHINGLE, RADIUS)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
