@@ -5,8 +5,8 @@ its edges and keeps the smallest label seen (a grouped minimum, combined before
 the shuffle), then jumps each label to its own label (pointer jumping), which
 shortens long chains so few rounds are needed. Every round is checkpointed, so
 lineage stays short and a lost executor recomputes one round only. The loop
-ends when a round changes no label; then every node holds the smallest node of
-its component. Labels may be numbers or strings (strings compare by code point).
+ends when a round changes no label, which must come as labels only fall; then every
+node holds the smallest node of its component. Labels may be numbers or strings (strings compare by code point).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from airwaves.session import checkpoint
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (``node``) and ``edges`` (``src``, ``dst``) to ``node``, ``component``, ``size``.
 
     ``component`` is the smallest node of the node's connected component and
@@ -35,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .distinct()
     )
     labels = checkpoint(all_nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         sent = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -53,7 +53,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
