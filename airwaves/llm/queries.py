@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from airwaves.llm import language_id, personal_data, secret_scan, sharding, simhash, spans
+from airwaves.llm import language_id, personal_data, secret_scan, sharding, simhash, spans, warc
+from airwaves.session import work_dir
 from airwaves.tables import read_table
 
 #: Shards of the training corpus.
@@ -63,3 +64,34 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), SHINGLE, RADIUS)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, and list what the archives hold, read back from their files."""
+    pages = read_table(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("id"), F.col("url").alias("uri"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    )
+    name = "urn:page:"
+    folder = work_dir(spark, "archives")
+    marked = warc.mark_revisits(pages)
+    warc.write_archives(
+        marked.select(
+            F.concat(F.lit(name), F.coalesce(F.col("id").cast("string"), F.lit(""))).alias("id"),
+            "uri",
+            "payload",
+            F.concat(F.lit(name), F.col("refers_to").cast("string")).alias("refers_to"),
+        ),
+        folder,
+    )
+
+    def page(record: str) -> Column:
+        return F.substring(record, len(name) + 1, 20).try_cast("long")
+
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+        "digests_hold",
+    )

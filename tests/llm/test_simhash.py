@@ -59,13 +59,12 @@ def test_large_groups_in_parts_lose_no_link(spark, monkeypatch):
     prints = {}
     for i in range(600):  # chains of neighbours in one corner of the space: few blocks tell them apart
         last = prints[rng.randrange(i)] if i % 20 else rng.getrandbits(64)
-        prints[i] = last ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64))
+        prints[i] = last ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64))
     monkeypatch.setattr(simhash, "PART", 16)
-    monkeypatch.setattr(simhash, "TILE", 8)
     df = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in prints.items()], "id long, fingerprint long")
     for blocks in (3, 4):
         links = simhash.find_links(df, 2, blocks).collect()
-            expected = plain_groups(prints, 2)
+        expected = plain_groups(prints, 2)
         assert all(expected[r["src"]] == expected[r["dst"]] for r in links)
         root = {i: i for i in prints}
         for _ in range(len(prints)):
@@ -77,7 +76,8 @@ def test_large_groups_in_parts_lose_no_link(spark, monkeypatch):
         assert root == expected
 
 
-def test_linked_positions_share_roots():
+def test_linked_positions_share_roots(monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 2)
     prints = np.array([0b1111, 0, 0b0111, 3 << 60, 0b0001, 1], np.uint64)
     roots = simhash.linked(prints, 1)
     assert roots[0] == roots[2] and len({roots[1], roots[4], roots[5]}) == 1 and roots[3] == 3
