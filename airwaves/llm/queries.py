@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from airwaves.llm import language_id, personal_data, secret_scan, sharding, simhash, spans, warc
+from airwaves.llm import decontamination, language_id, personal_data, secret_scan, sharding, simhash, spans, warc
 from airwaves.session import work_dir
 from airwaves.tables import read_table
 
@@ -95,3 +95,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         page("refers_to").alias("refers_to"),
         "digests_hold",
     )
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items found in documents, copied or reworded, one row per document and item."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
