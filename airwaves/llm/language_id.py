@@ -13,15 +13,17 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from airwaves.llm.documents import map_texts
 from airwaves.session import ship_package
 
 #: N-grams in a profile, and so the distance of one that a profile lacks.
 PROFILE = 300
+#: Texts in a learned language score 0.4 and more, also short or noisy ones.
+LEAST_SCORE = 0.2
 #: The language of a text that is null, has no letter, or meets no profile.
 UNKNOWN = "und"
 #: Stands for everything between words; no letter has this code point.
@@ -121,16 +123,29 @@ class Profiles:
         return self.langs[best], float(1 - apart[best] / (self.size * len(top)))
 
 
+def recognise(text: Column, profiles: dict[str, list[int]], size: int = PROFILE) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (0 to 1) for ``text``, from the text alone."""
+    known = Profiles(profiles, size)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def nearest(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([known.nearest(t) for t in texts], columns=["lang_pred", "score"])
+
+    return nearest(F.coalesce(text, F.lit("")))
+
+
 def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every row of ``docs``, from its text alone.
+    """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``.
 
     Texts that are null or have no letter are ``und`` with score 0, as are all texts
     when no language was learned. Repeated rows give repeated results.
     """
-    known = Profiles(profiles, size)
+    ship_package(docs.sparkSession)
+    found = docs.select("doc_id", recognise(F.col("text"), profiles, size).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
-    def work(texts: list[str]) -> list[pa.Array]:
-        found = [known.nearest(t) for t in texts]
-        return [pa.array([lang for lang, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
 
-    return map_texts(docs, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], work)
+def keep_recognised(docs: DataFrame, profiles: dict[str, list[int]], least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text has letters and is written like one of the learned languages."""
+    ship_package(docs.sparkSession)
+    return docs.where(recognise(F.col("text"), profiles)["score"] >= least)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from airwaves.llm import decontamination, language_id, personal_data, secret_scan, sharding, simhash, spans, warc
+from airwaves.llm import decontamination, language_id, mixing, personal_data, secret_scan, sharding, simhash, spans, warc
 from airwaves.session import work_dir
 from airwaves.tables import read_table
 
@@ -12,6 +12,8 @@ from airwaves.tables import read_table
 SHARDS = 16
 #: Near duplicates: words in a shingle, and bits in which linked fingerprints may differ.
 SHINGLE, RADIUS = 4, 4
+#: The share of training tokens that each domain of the labels table should have.
+TARGETS = {"good": 0.85, "poor": 0.1, "toxic": 0.05}
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +102,25 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items found in documents, copied or reworded, one row per document and item."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def label_domains(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``domain`` (a key of ``TARGETS``) from the quality and toxicity labels."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's domain posterior, and how often to read it so that domains meet their targets."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labelled = label_domains(read_table(spark, tables_dir, "labels"))
+    model = mixing.learn_domains(docs, labelled, list(TARGETS))
+    members = mixing.members(docs, model)
+    rates = mixing.rate(F.col("posterior"), mixing.fit_rates(members, list(TARGETS.values())))
+    return members.select(
+        "doc_id",
+        "tokens",
+        *[F.col("posterior")[k].alias(f"p_{domain}") for k, domain in enumerate(TARGETS)],
+        rates.alias("rate"),
+        mixing.copies(rates, F.col("doc_id")).alias("copies"),
+    )
