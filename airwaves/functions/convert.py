@@ -32,13 +32,14 @@ ZONE_ABBREVIATIONS = {
 SCAN_ZONE_OFFSETS = {"CDT": -300, "CST": -360}
 
 _ASCII_SPACE = r"[ \t\n\r\f\x0B]*"
-_CONTENT_ID = rf"^{_ASCII_SPACE}([+-]?[0-9]+){_ASCII_SPACE}$"
+# Patterns end with \z: a $ would also match before a final line break.
+_CONTENT_ID = rf"^{_ASCII_SPACE}([+-]?[0-9]+){_ASCII_SPACE}\z"
 # 'Monday, 27-Nov-17 15:10:00 CST': weekday, day, month, two-digit year, time, zone.
-_SCAN_TIME = r"^[A-Za-z]+, ([0-9]{2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (\S+)$"
+_SCAN_TIME = r"^[A-Za-z]+, ([0-9]{2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9]) (\S+)\z"
 # 'Monday, Nov 27' or 'Friday, nov-27': weekday, month, day.
-_PLAY_DATE = r"^[A-Za-z]+, ([A-Za-z]{3})[ -]([0-9]{1,2})$"
+_PLAY_DATE = r"^[A-Za-z]+, ([A-Za-z]{3})[ -]([0-9]{1,2})\z"
 # '3:04 PM', '3:04PM', '12:05 am', after trimming.
-_PLAY_TIME = r"^([0-9]{1,2}):([0-9]{2}) ?([AaPp][Mm])$"
+_PLAY_TIME = r"^([0-9]{1,2}):([0-9]{2}) ?([AaPp][Mm])\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

@@ -2,7 +2,7 @@
 
 The per-page work - building an element tree from the HTML and selecting the
 date header and the track containers - is a small pure-Python helper run in
-Arrow batches by ``mapInPandas``; everything around it (page metadata, scan
+Arrow batches by ``mapInArrow``; everything around it (page metadata, scan
 stamps, counting, sequence numbers) stays in Spark expressions.
 
 Selection rules:
@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from typing import Iterator
+from typing import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from airwaves.functions.text import WHITE_SPACE
 from airwaves.schemas import TRACK_FIELDS
@@ -110,7 +111,17 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser hands on text in pieces; what nothing separates is one text node.
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+
+    def handle_comment(self, data):
+        self.stack[-1].children.append(_Node("#comment", {}))
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
 
 def parse_html(html: str) -> _Node:
@@ -224,22 +235,28 @@ def extract_page(html: str | None, markup: Markup = DEFAULT_MARKUP, carry: bool
     return (page_play_date(root, markup) if rows else ""), rows
 
 
-def _spread(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """Pages spread over at least the default parallelism, by their key.
+def _parse_pages(pages: DataFrame, keys: list[str], results: list[T.StructField], parse: Callable) -> DataFrame:
+    """The rows that ``parse(html)`` gives for each page, each with the page's ``keys``.
 
-    Parsing is the expensive step; a small pages table read from one file
-    would otherwise be parsed by a single task. Inputs that already have enough
-    partitions are left as they are (no shuffle of the HTML).
+    Keys pass through Arrow unchanged; instants do so as microseconds, so no session
+    time zone touches them. Each partition of ``pages`` is parsed by one task.
     """
-    want = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < want:
-        return pages.repartition(want, *keys)
-    return pages
+    ship_package(pages.sparkSession)
+    instants = {k for k in keys if isinstance(pages.schema[k].dataType, T.TimestampType)}
+    sent = pages.select(*[F.unix_micros(k).alias(k) if k in instants else k for k in keys], "html")
+    schema = T.StructType([sent.schema[k] for k in keys] + results)
+    types = to_arrow_schema(schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(i, row) for i, html in enumerate(batch.column(len(keys)).to_pylist()) for row in parse(html)]
+            own = pa.array([i for i, _ in found], pa.int64())
+            columns = [batch.column(k).take(own) for k in range(len(keys))]
+            columns += [pa.array([row[j] for _, row in found], types.field(f.name).type) for j, f in enumerate(results)]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-def _track_schema(pages: DataFrame, keys: list[str]) -> T.StructType:
-    fields = [pages.schema[k] for k in keys]
-    return T.StructType(fields + TRACK_FIELDS)
+    parsed = sent.mapInArrow(run, schema)
+    return parsed.select(*[F.timestamp_micros(c).alias(c) if c in instants else c for c in schema.names])
 
 
 def extract_tracks(
@@ -256,50 +273,21 @@ def extract_tracks(
     fills them within the page in the same pass (no shuffle), as
     :func:`carry_forward` does with a window.
     """
-    keys = list(keys or ["page_id"])
-    ship_package(pages.sparkSession)
-    schema = _track_schema(pages, keys)
-    cols = keys + ["html"]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {k: [] for k in schema.names}
-            key_values = [pdf[k].tolist() for k in keys]
-            for i, html in enumerate(pdf["html"].tolist()):
-                playdate, rows = extract_page(html, markup, carry_forward)
-                for pos, (cid, title, artist, ptime) in enumerate(rows):
-                    for k, vals in zip(keys, key_values):
-                        out[k].append(vals[i])
-                    out["pos"].append(pos)
-                    out["playdate"].append(playdate)
-                    out["contentid"].append(cid)
-                    out["tracktitle"].append(title)
-                    out["trackartist"].append(artist)
-                    out["playtime"].append(ptime)
-            if not out["pos"]:
-                continue  # an all-empty batch has nothing to send back
-            frame = pd.DataFrame(out, columns=schema.names)
-            frame["pos"] = frame["pos"].astype("int32")
-            yield frame
-
-    return _spread(pages.select(*cols), keys).mapInPandas(run, schema)
+
+    def parse(html):
+        playdate, rows = extract_page(html, markup, carry_forward)
+        return [(pos, playdate, *row) for pos, row in enumerate(rows)]
+
+    return _parse_pages(pages, keys or ["page_id"], TRACK_FIELDS, parse)
 
 
 def extract_play_date(pages: DataFrame, keys: list[str] | None = None, markup: Markup = DEFAULT_MARKUP) -> DataFrame:
     """One row per page: ``keys`` and the text of the first span in the first date header, or ''."""
-    keys = list(keys or ["page_id"])
-    ship_package(pages.sparkSession)
-    schema = T.StructType([pages.schema[k] for k in keys] + [T.StructField("playdate", T.StringType())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {k: pdf[k].tolist() for k in keys}
-            out["playdate"] = [
-                page_play_date(parse_html(h), markup) if h else "" for h in pdf["html"].tolist()
-            ]
-            yield pd.DataFrame(out, columns=schema.names)
+    def parse(html):
+        return [(page_play_date(parse_html(html), markup) if html else "",)]
 
-    return _spread(pages.select(*keys, "html"), keys).mapInPandas(run, schema)
+    return _parse_pages(pages, keys or ["page_id"], [T.StructField("playdate", T.StringType())], parse)
 
 
 def carry_forward(tracks: DataFrame, page_key: list[str] | None = None) -> DataFrame:
@@ -318,22 +306,19 @@ def carry_forward(tracks: DataFrame, page_key: list[str] | None = None) -> DataF
 
 
 def page_track_counts(pages: DataFrame, keys: list[str] | None = None, markup: Markup = DEFAULT_MARKUP) -> DataFrame:
-    """One row per page: ``keys`` and ``tracks``, the number of rows extraction gives (0 allowed).
+    """One row per page: ``keys``, ``tracks`` (the number of rows extraction gives, 0 allowed),
+    ``titled`` (those with a title element) and ``empty`` (whether the page has no body).
 
-    Counted in the same Arrow pass as the parse, so no join back to the pages is needed.
+    All come from the one pass that parses the page, so no join back to the pages is needed.
     """
-    keys = list(keys or ["page_id"])
-    ship_package(pages.sparkSession)
-    schema = T.StructType([pages.schema[k] for k in keys] + [T.StructField("tracks", T.LongType())])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {k: pdf[k].tolist() for k in keys}
-            out["tracks"] = [
-                len(page_tracks(parse_html(h), markup)) if h else 0 for h in pdf["html"].tolist()
-            ]
-            frame = pd.DataFrame(out, columns=schema.names)
-            frame["tracks"] = frame["tracks"].astype("int64")
-            yield frame
-
-    return _spread(pages.select(*keys, "html"), keys).mapInPandas(run, schema)
+
+    def parse(html):
+        rows = page_tracks(parse_html(html), markup) if html else []
+        return [(len(rows), sum(title is not None for _, title, _, _ in rows), not html)]
+
+    results = [
+        T.StructField("tracks", T.LongType()),
+        T.StructField("titled", T.LongType()),
+        T.StructField("empty", T.BooleanType()),
+    ]
+    return _parse_pages(pages, keys or ["page_id"], results, parse)

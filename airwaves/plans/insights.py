@@ -14,29 +14,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window, functions as F
 
 from airwaves.functions.text import normal_form
-from airwaves.session import ship_package
+from airwaves.session import checkpoint, ship_package
 
 
-def hourly_grid(counts: DataFrame, time_col: str, value_cols: list[str]) -> DataFrame:
-    """Fill missing station-hours with zeros between each station's first and last hour.
+def station_hour_activity(plays: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per station and hour (station's local scan clock) with any scan or fetch: airings
+    seen, scans, failed fetches and successful fetches whose page held no tracks.
 
-    ``counts`` has station, ``time_col`` (hour starts) and ``value_cols``. The grid has
-    one row per station per hour of its active span, so its size follows the time
-    span, not the data volume.
+    ``counts`` are page track counts keyed by page_id, station, fetched_at and status.
     """
-    span = counts.groupBy("station").agg(F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
-    grid = span.select(
-        "station", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias(time_col)
-    )
-    filled = grid.join(counts, ["station", time_col], "left")
-    return filled.select(
-        "station", time_col, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in value_cols]
-    )
-
-
-def station_hour_activity(plays: DataFrame, pages: DataFrame, page_tracks: DataFrame) -> DataFrame:
-    """Per station and hour (station's local scan clock) with any scan or fetch: airings
-    seen, scans, failed fetches and successful fetches whose page held no tracks."""
     from airwaves.functions.convert import utc_wall_clock
 
     hour = F.date_trunc("hour", F.col("scantime"))
@@ -46,12 +32,10 @@ def station_hour_activity(plays: DataFrame, pages: DataFrame, page_tracks: DataF
     )
     local = F.convert_timezone(F.lit("UTC"), F.lit("America/Chicago"), utc_wall_clock("fetched_at"))
     fetched = (
-        pages.select("page_id", "station", "status", "html", local.alias("_local"))
-        .join(page_tracks.select("page_id", "tracks"), "page_id", "left")
-        .groupBy("station", F.date_trunc("hour", "_local").alias("hour_start"))
+        counts.groupBy("station", F.date_trunc("hour", local).alias("hour_start"))
         .agg(
             F.sum(F.when(F.col("status").isNull() | (F.col("status") != 200), 1).otherwise(0)).alias("failed_fetches"),
-            F.sum(F.when((F.col("status") == 200) & (F.coalesce("tracks", F.lit(0)) == 0), 1).otherwise(0)).alias("empty_pages"),
+            F.sum(F.when((F.col("status") == 200) & (F.col("tracks") == 0), 1).otherwise(0)).alias("empty_pages"),
         )
     )
     both = seen.join(fetched, ["station", "hour_start"], "full")
@@ -106,35 +90,40 @@ def airplay_anomalies(activity: DataFrame, z: float = 3.5, gap_factor: float = 4
     ).where(F.col("reason").isNotNull())
 
 
-def forecast_hourly_spins(airings: DataFrame, days: int = 28, horizon_start=None) -> DataFrame:
-    """Next week's airings per station and hour: the station's mean airings at that hour
-    of day over the last ``days`` days.
+def forecast_hourly_spins(airings: DataFrame, half_life: float = 14.0, horizon_start=None) -> DataFrame:
+    """Next week's airings per station and hour: the station's mean airings at that hour of
+    day over its whole history, where a day counts half as much for each ``half_life`` days of age.
 
-    Hourly counts are filled with zeros first, so silent hours count. On logs
-    where airings are only seen when a page is scanned, the hour-of-day profile
-    of four weeks is steadier than four samples of each hour of the week.
-    ``horizon_start`` is the first day of the forecast week; by default the
-    Monday after the last play time.
+    Hours without airings count as zero from the station's first hour to the end of the log,
+    so a station that fell silent is forecast lower each week. On logs where airings are
+    only seen when a page is scanned, the hour-of-day profile is steadier than
+    an hour-of-week one. ``horizon_start`` is the first day of the forecast week; by
+    default the Monday after the last play time.
     """
-    counts = airings.groupBy("station", F.date_trunc("hour", "playtime").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("spins")
-    )
-    grid = hourly_grid(counts, "hour_start", ["spins"])
+    hour = F.date_trunc("hour", "playtime")
+    counts = airings.groupBy("station", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("spins"))
     if horizon_start is None:
-        last = grid.agg(F.max("hour_start").alias("m")).first()["m"]
+        last = counts.agg(F.max("hour_start").alias("m")).first()["m"]
+        if last is None:
+            return counts.selectExpr("station", "hour_start", "double(spins) forecast_spins", "spins days_used").limit(0)
         horizon = last.date() - dt.timedelta(days=last.weekday()) + dt.timedelta(days=7)
     else:
         horizon = horizon_start
     start = F.lit(horizon).cast("timestamp_ntz")
-    recent = grid.where((F.col("hour_start") < start) & (F.col("hour_start") >= F.date_sub(F.lit(horizon), days).cast("timestamp_ntz")))
-    profile = recent.groupBy("station", F.hour("hour_start").alias("_h")).agg(
-        F.avg("spins").alias("forecast_spins"), F.count(F.lit(1)).alias("days_used")
-    )
-    week = profile.select("station").distinct().select(
-        "station", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_k")
-    ).select("station", F.timestamp_add("HOUR", F.col("_k"), start).alias("hour_start"))
-    return week.withColumn("_h", F.hour("hour_start")).join(profile, ["station", "_h"]).select(
-        "station", "hour_start", "forecast_spins", "days_used"
+    known = counts.where(F.col("hour_start") < start)
+    # The weights of silent days follow from the first hour alone, so zeros need no rows.
+    age = F.datediff(start, "hour_start") - 1
+    weight = F.pow(F.lit(0.5), age / F.lit(half_life))
+    seen = known.groupBy("station", F.hour("hour_start").alias("_h")).agg(F.sum(F.col("spins") * weight).alias("_spins"))
+    decay = 0.5 ** (1 / half_life)
+    days = F.datediff(start, F.min("hour_start")).cast("long")
+    span = known.groupBy("station").agg(days.alias("days_used"))
+    total = (1 - F.pow(F.lit(decay), F.col("days_used"))) / F.lit(1 - decay)
+    week = span.select(
+        "station", "days_used", total.alias("_total"), F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_k")
+    ).withColumn("hour_start", F.timestamp_add("HOUR", F.col("_k"), start))
+    return week.withColumn("_h", F.hour("hour_start")).join(seen, ["station", "_h"], "left").select(
+        "station", "hour_start", (F.coalesce("_spins", F.lit(0.0)) / F.col("_total")).alias("forecast_spins"), "days_used"
     )
 
 
@@ -175,7 +164,7 @@ def infer_missing_artists(plays: DataFrame, song: DataFrame, artist: DataFrame)
     raw_votes = named.groupBy("station", "tracktitle", F.col("trackartist").alias("_artist")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    titled = raw_votes.withColumn("_title", normal_form("tracktitle"))
+    titled = raw_votes.withColumn("_title", normal_form("tracktitle")).where(F.col("_title") != "")  # no title is no evidence
     by_station_title = winner(
         titled.groupBy("station", "_title", "_artist").agg(F.sum("_n").alias("_n")), ["station", "_title"]
     )
@@ -204,36 +193,37 @@ def infer_missing_artists(plays: DataFrame, song: DataFrame, artist: DataFrame)
     )
 
 
-def station_format_clusters(plays: DataFrame, k: int | None = None, buckets: int = 512, seed: int = 7) -> DataFrame:
-    """Cluster stations by what they air, with k-means on artist and song airplay shares.
+def station_format_clusters(plays: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
+    """Cluster stations by what they air, with k-means on their likeness to each other.
 
-    Each station becomes a fixed-size vector: the airplay share of each artist and
-    of each song is hashed into ``buckets`` slots (so the vector size does not grow
-    with the catalogue) and the vector is scaled to unit length, making k-means
-    compare stations by cosine similarity. ``k`` defaults to about sqrt(stations / 2).
+    A station is described by its cosine similarity to every station, over airplay counts
+    of artists and of songs. So no two artists or songs are ever mixed up, and the
+    description is as long as there are stations, however large the catalogue grows.
+    ``k`` defaults to about sqrt(stations / 2).
     Output: station, cluster, cluster_size, top_artist (the station's most aired artist).
     """
-    keyed = plays.where(F.col("trackartist") != "").select(
-        "station",
-        F.concat(F.lit("a:"), F.col("trackartist")).alias("_f"),
-    ).unionByName(plays.select("station", F.concat(F.lit("s:"), F.col("contentid").cast("string")).alias("_f")))
-    slot = F.pmod(F.xxhash64("_f"), F.lit(buckets)).cast("int")
-    weights = keyed.groupBy("station", slot.alias("_slot")).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    per_station = weights.groupBy("station").agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_w"))).alias("_m"))
-    dense = per_station.select(
-        "station",
-        F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))).alias("_v"),
-    )
-    norm = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x * x))
-    unit = dense.select("station", F.transform("_v", lambda x: x / F.greatest(norm, F.lit(1e-12))).alias("_v"))
-    vectors = unit.select("station", array_to_vector("_v").alias("features"))
-    n = vectors.count()
-    kk = k or max(2, int(round((n / 2) ** 0.5)))
-    kk = max(1, min(kk, n))
+    songs = plays.groupBy("station", F.concat(F.lit("s:"), F.col("contentid").cast("string")).alias("_f"))
+    named = plays.where(F.col("trackartist") != "")
+    artists = named.groupBy("station", F.concat(F.lit("a:"), F.col("trackartist")).alias("_f"))
+    n = F.count(F.lit(1)).cast("double").alias("_n")
+    counts = checkpoint(songs.agg(n).unionByName(artists.agg(n)))
+    norms = counts.groupBy("station").agg(F.sqrt(F.sum(F.col("_n") * F.col("_n"))).alias("_norm"))
+    unit = counts.join(norms, "station").select("station", "_f", (F.col("_n") / F.col("_norm")).alias("_w"))
+    # A feature is shared by at most all stations, so its pairs are bounded by the station list.
+    other = unit.select(F.col("station").alias("_other"), "_f", F.col("_w").alias("_v"))
+    alike = unit.join(other, "_f").groupBy("station", "_other").agg(F.sum(F.col("_w") * F.col("_v")).alias("_s"))
+    stations = sorted(r["station"] for r in norms.select("station").collect())
+    if not stations:
+        return plays.selectExpr("station", "0 cluster", "0L cluster_size", "trackartist top_artist").limit(0)
+    per_station = alike.groupBy("station").agg(F.map_from_entries(F.collect_list(F.struct("_other", "_s"))).alias("_m"))
+    listed = F.array(*[F.lit(s) for s in stations])
+    likeness = F.transform(listed, lambda s: F.coalesce(F.try_element_at("_m", s), F.lit(0.0)))
+    vectors = per_station.select("station", array_to_vector(likeness).alias("features"))
+    kk = max(1, min(k or max(2, round((len(stations) / 2) ** 0.5)), len(stations)))
     model = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("station", F.col("cluster").cast("int"))
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    top = plays.where(F.col("trackartist") != "").groupBy("station", "trackartist").agg(F.count(F.lit(1)).alias("_n"))
+    top = named.groupBy("station", "trackartist").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("station").orderBy(F.col("_n").desc(), F.col("trackartist"))
     top1 = top.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "station", F.col("trackartist").alias("top_artist")

@@ -10,7 +10,7 @@ runs per (group, day) and stitches day boundaries from a per-day summary; see
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 from airwaves.functions.convert import scan_zone_offset_minutes, utc_wall_clock, week_start
 from airwaves.functions.text import normal_form
@@ -241,7 +241,7 @@ def _station_bit_sums(words: int):
             bitmaps = np.stack([pdf[f"_w{w}"].to_numpy()[order] for w in range(words)], axis=1)
             bits = np.unpackbits(bitmaps.astype("<i8").view(np.uint8), axis=1, bitorder="little")
             starts = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
-            sums = np.add.reduceat(bits.astype(np.int64), starts, axis=0)
+            sums = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
             rows_a, rows_b = np.nonzero(sums)
             station_a = a[starts][rows_a]
             keep = rows_b > station_a
@@ -276,7 +276,7 @@ def station_overlap(airings: DataFrame) -> DataFrame:
             [], "station_a string, station_b string, shared bigint, union_songs bigint, jaccard double"
         )
     sizes = pairs.groupBy("station").agg(F.count(F.lit(1)).alias("_size"))
-    indexed = pairs.join(F.broadcast(stations) if n <= 100000 else stations, "station")
+    indexed = pairs.join(stations, "station")
     words = (n + 63) // 64
     bit = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(idx % 64 AS INT))")
     song_bits = indexed.groupBy("contentid").agg(
@@ -289,9 +289,8 @@ def station_overlap(airings: DataFrame) -> DataFrame:
     schema = "idx_a bigint, idx_b bigint, shared bigint"
     partial = rows.mapInPandas(_station_bit_sums(words), schema)
     shared = partial.groupBy("idx_a", "idx_b").agg(F.sum("shared").alias("shared"))
-    names = F.broadcast(stations) if n <= 100000 else stations
-    named = shared.join(names.select(F.col("idx").alias("idx_a"), F.col("station").alias("station_a")), "idx_a").join(
-        names.select(F.col("idx").alias("idx_b"), F.col("station").alias("station_b")), "idx_b"
+    named = shared.join(stations.select(F.col("idx").alias("idx_a"), F.col("station").alias("station_a")), "idx_a").join(
+        stations.select(F.col("idx").alias("idx_b"), F.col("station").alias("station_b")), "idx_b"
     )
     size_a = sizes.select(F.col("station").alias("station_a"), F.col("_size").alias("_size_a"))
     size_b = sizes.select(F.col("station").alias("station_b"), F.col("_size").alias("_size_b"))
@@ -388,52 +387,52 @@ def artist_name_variants(artist: DataFrame) -> DataFrame:
     )
 
 
-def page_fetch_health(pages: DataFrame, track_counts: DataFrame) -> DataFrame:
+def page_fetch_health(counts: DataFrame) -> DataFrame:
     """Per station text: fetches, successes, HTTP and transport errors, empty bodies,
-    pages without tracks and the last successful fetch."""
-    p = pages.select("page_id", "station", "fetched_at", "status", "html").join(
-        track_counts.select("page_id", "tracks"), "page_id", "left"
-    )
+    pages without tracks and the last successful fetch.
+
+    ``counts`` are page track counts keyed by page_id, station, fetched_at and status.
+    """
     ok = F.col("status") == 200
-    empty = F.col("html").isNull() | (F.col("html") == "")
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
-    return p.groupBy("station").agg(
+    return counts.groupBy("station").agg(
         F.count(F.lit(1)).alias("fetches"),
         n(ok).alias("ok"),
         n(F.col("status").isNotNull() & (F.col("status") != 200)).alias("http_error"),
         n(F.col("status").isNull()).alias("transport_error"),
-        n(ok & empty).alias("empty_body"),
-        n(ok & ~empty & (F.coalesce("tracks", F.lit(0)) == 0)).alias("no_tracks"),
+        n(ok & F.col("empty")).alias("empty_body"),
+        n(ok & ~F.col("empty") & (F.col("tracks") == 0)).alias("no_tracks"),
         F.max(F.when(ok, F.col("fetched_at"))).alias("last_ok_at"),
     )
 
 
-def missing_artist_fill_report(raw: DataFrame, carried: DataFrame) -> DataFrame:
-    """Per station: tracks, tracks without an artist element, and of those how many the
-    carry-forward rule filled or left empty. ``raw`` and ``carried`` are keyed by (page_id, pos)."""
-    joined = raw.select("page_id", "pos", "station", F.col("trackartist").isNull().alias("_missing")).join(
-        carried.select("page_id", "pos", F.col("trackartist").alias("_after")), ["page_id", "pos"]
-    )
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+def station_page_drift(counts: DataFrame) -> DataFrame:
+    """Per station text: pages with tracks, those that have drifted (no track has a title element
+    any more, as after a redesign), the first of these, and the last page with a title.
 
-    return joined.groupBy("station").agg(
-        F.count(F.lit(1)).alias("tracks"),
-        n(F.col("_missing")).alias("no_artist"),
-        n(F.col("_missing") & (F.col("_after") != "")).alias("filled"),
-        n(F.col("_missing") & (F.col("_after") == "")).alias("left_empty"),
+    ``counts`` are page track counts keyed by page_id, station and fetched_at.
+    """
+    drifted = (F.col("tracks") > 0) & (F.col("titled") == 0)
+    return counts.groupBy("station").agg(
+        F.count_if(F.col("tracks") > 0).alias("pages"),
+        F.count_if(drifted).alias("drifted"),
+        F.min(F.when(drifted, F.col("fetched_at"))).alias("first_drift_at"),
+        F.max(F.when(F.col("titled") > 0, F.col("fetched_at"))).alias("last_match_at"),
     )
 
 
-def list_log(decoded: DataFrame, columns: tuple[str, ...] = ("seq", "playdate", "playtime", "tracktitle")) -> tuple[DataFrame, int]:
-    """Decodable records in log order with the chosen columns, and how many there are.
+def list_log(
+    decoded: DataFrame, path: str, columns: tuple[str, ...] = ("seq", "playdate", "playtime", "tracktitle")
+) -> tuple[DataFrame, int]:
+    """Write decodable records in log order to ``path``; the listing, read back in order, and its length.
 
-    The total is the true number of rows listed. The listing is a global sort,
-    which Spark runs as a range-partitioned sort, not in one task.
+    The listing is a range-partitioned sort, not one task's work. The log is decoded
+    once, and the rows are counted as they are written.
     """
-    listing = decoded.where(~F.col("corrupt")).select(*columns).orderBy("seq")
-    return listing, decoded.where(~F.col("corrupt")).count()
+    written = Observation("listing")
+    listed = decoded.where(~F.col("corrupt")).select(*columns)
+    listed.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return decoded.sparkSession.read.parquet(path).orderBy("seq"), int(written.get["rows"])

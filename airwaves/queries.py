@@ -7,6 +7,8 @@ session's checkpoint folder, never next to the inputs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from airwaves.functions.text import normal_form, trim_unicode
@@ -21,6 +23,8 @@ from airwaves.sources import stations as st
 from airwaves.sources.playlog import PlayLog, decode_log
 from airwaves.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def _log(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "play_log")
@@ -199,16 +203,20 @@ def play_with_song_details(spark: SparkSession, d: str) -> DataFrame:
 
 # -- listings --------------------------------------------------------------------
 
+def _listing(spark: SparkSession, d: str, columns: tuple[str, ...]) -> DataFrame:
+    listing, total = reports.list_log(decode_log(_log(spark, d)), work_dir(spark, "listing"), columns)
+    logger.info("%d records listed", total)
+    return listing
+
+
 def list_plays(spark: SparkSession, d: str) -> DataFrame:
     """Decodable log records in seq order: seq, play date, play time, title."""
-    listing, _total = reports.list_log(decode_log(_log(spark, d)))
-    return listing
+    return _listing(spark, d, ("seq", "playdate", "playtime", "tracktitle"))
 
 
 def list_station_titles(spark: SparkSession, d: str) -> DataFrame:
     """Decodable log records in seq order: seq, station, title."""
-    listing, _total = reports.list_log(decode_log(_log(spark, d)), ("seq", "station", "tracktitle"))
-    return listing
+    return _listing(spark, d, ("seq", "station", "tracktitle"))
 
 
 # -- stations and pages -------------------------------------------------------------
@@ -224,8 +232,17 @@ def build_station_urls(spark: SparkSession, d: str) -> DataFrame:
     return st.station_urls(stations).select("line_no", "station", "url")
 
 
-def _pages(spark: SparkSession, d: str) -> DataFrame:
-    return read_table(spark, d, "fetched_pages")
+def _pages(spark: SparkSession, d: str, table: str = "fetched_pages") -> DataFrame:
+    return read_table(spark, d, table)
+
+
+def _bodies(spark: SparkSession, d: str, table: str = "fetched_pages") -> DataFrame:
+    """Pages to be parsed. Parsing costs far more than moving a page, so they are dealt out evenly."""
+    return _pages(spark, d, table).repartition("page_id")
+
+
+def _page_counts(spark: SparkSession, d: str, table: str = "fetched_pages") -> DataFrame:
+    return pg.page_track_counts(_bodies(spark, d, table), keys=["page_id", "station", "fetched_at", "status"])
 
 
 def stamp_scan_time(spark: SparkSession, d: str) -> DataFrame:
@@ -235,27 +252,27 @@ def stamp_scan_time(spark: SparkSession, d: str) -> DataFrame:
 
 def extract_play_date(spark: SparkSession, d: str) -> DataFrame:
     """Each page's play date: first span of the first date header, or ''."""
-    return pg.extract_play_date(_pages(spark, d))
+    return pg.extract_play_date(_bodies(spark, d))
 
 
 def extract_page_tracks(spark: SparkSession, d: str) -> DataFrame:
     """One row per track container of each page, raw (NULL where an element is missing)."""
-    return pg.extract_tracks(_pages(spark, d))
+    return pg.extract_tracks(_bodies(spark, d))
 
 
 def carry_forward_track_fields(spark: SparkSession, d: str) -> DataFrame:
     """Extracted tracks with missing title, artist and time carried forward within the page."""
-    return pg.carry_forward(pg.extract_tracks(_pages(spark, d)))
+    return pg.carry_forward(pg.extract_tracks(_bodies(spark, d)))
 
 
 def count_tracks_per_page(spark: SparkSession, d: str) -> DataFrame:
     """Per stored page: station, status and the number of tracks extracted (0 allowed)."""
-    return pg.page_track_counts(_pages(spark, d), keys=["page_id", "station", "status"])
+    return _page_counts(spark, d).select("page_id", "station", "status", "tracks")
 
 
 def missing_artist_fill_report(spark: SparkSession, d: str) -> DataFrame:
     """Per station: tracks without an artist element and what carrying forward made of them."""
-    raw = pg.extract_tracks(_pages(spark, d), keys=["page_id", "station"])
+    raw = pg.extract_tracks(_bodies(spark, d), keys=["page_id", "station"])
     flagged = raw.withColumn("_missing", F.col("trackartist").isNull())
     carried = pg.carry_forward(flagged)
 
@@ -272,8 +289,13 @@ def missing_artist_fill_report(spark: SparkSession, d: str) -> DataFrame:
 
 def page_fetch_health(spark: SparkSession, d: str) -> DataFrame:
     """Per station: fetch outcomes, empty bodies, pages without tracks, last success."""
-    pages = _pages(spark, d)
-    return reports.page_fetch_health(pages, pg.page_track_counts(pages))
+    return reports.page_fetch_health(_page_counts(spark, d))
+
+
+def station_page_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Per station: pages whose tracks all lack a title, as after a redesign of the station's page."""
+    pages = _bodies(spark, d).unionByName(_bodies(spark, d, "later_pages"))
+    return reports.station_page_drift(pg.page_track_counts(pages, keys=["page_id", "station", "fetched_at"]))
 
 
 def _scratch_log(spark: SparkSession, d: str, name: str) -> PlayLog:
@@ -454,7 +476,7 @@ def artist_collaboration_components(spark: SparkSession, d: str) -> DataFrame:
     )
     featured = names.where(F.col("node").contains(" feat. "))
     parts = featured.select(
-        F.col("node").alias("src"), F.explode(F.split("node", " feat. ", -1)).alias("_part")
+        F.col("node").alias("src"), F.explode(F.split("node", r" feat\. ", -1)).alias("_part")
     ).select("src", trim_unicode("_part").alias("dst"))
     edges = parts.where(F.col("dst") != "")
     cc = connected_components(names, edges)
@@ -467,9 +489,7 @@ def airplay_anomaly_detection(spark: SparkSession, d: str) -> DataFrame:
     """Station-hours whose airings or scans stray from the station's usual level, or whose fetches failed."""
     from airwaves.plans import insights
 
-    pages = _pages(spark, d)
-    activity = insights.station_hour_activity(_plays(spark, d), pages, pg.page_track_counts(pages))
-    return insights.airplay_anomalies(activity)
+    return insights.airplay_anomalies(insights.station_hour_activity(_plays(spark, d), _page_counts(spark, d)))
 
 
 def forecast_station_hourly_spins(spark: SparkSession, d: str) -> DataFrame:

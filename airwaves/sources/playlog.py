@@ -16,7 +16,7 @@ from airwaves.schemas import LOG_KEYS, LOG_TABLE, TEXT_COLUMNS
 from airwaves.sources.commits import CommitLog
 
 # A record is one JSON object: after optional white space it opens with '{' and closes with '}'.
-_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*\z"
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
@@ -30,10 +30,21 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.select("seq", "appended_at", "record").distinct()
 
 
+def _more_than_one(rec: Column) -> Column:
+    """True when something follows the first JSON object of ``rec``.
+
+    Mostly the first '}' is also the last character, and nothing can follow. Only
+    otherwise is the text parsed again, as the one element of an array.
+    """
+    ends_first = F.instr(rec, "}") == F.char_length(F.rtrim(rec))
+    elements = F.json_array_length(F.concat(F.lit("["), rec, F.lit("]")))
+    return ~ends_first & (F.coalesce(elements, F.lit(0)) != 1)
+
+
 def is_corrupt(record: Column | str) -> Column:
     """True when the text is not a single JSON object (NULL, torn, an array, trailing text...)."""
     rec = F.col(record) if isinstance(record, str) else record
-    return rec.isNull() | F.json_object_keys(rec).isNull() | ~rec.rlike(_ONE_OBJECT)
+    return rec.isNull() | F.json_object_keys(rec).isNull() | ~rec.rlike(_ONE_OBJECT) | _more_than_one(rec)
 
 
 def missing_key(record: Column | str) -> Column:
@@ -77,6 +88,7 @@ def decode_records(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     corrupt = (
         rec.isNull()
         | ~rec.rlike(_ONE_OBJECT)
+        | _more_than_one(rec)
         | F.when(no_values, F.json_object_keys(rec).isNull()).otherwise(F.lit(False))
     )
     flagged = raw.withColumn("corrupt", corrupt)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -12,6 +13,10 @@ import duckdb
 TABLES = ("station_list", "fetched_pages", "play_log", "warehouse_artist", "warehouse_song", "warehouse_play")
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -12,12 +12,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path[:0] = [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.path.dirname(os.path.abspath(__file__))]
 
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+from compare import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -23,7 +23,7 @@ def test_content_ids(spark):
     cases = {
         "007": 7, " 12 ": 12, "+5": 5, "-3": -3, "\t42\n": 42, "2147483647": 2147483647,
         "": None, "abc": None, "1.5": None, "1e3": None, "2147483648": None, "4294967296": None,
-        "1 2": None, "ad-0171": None, " 12": None,
+        "1 2": None, "12\u0085": None, "12\u2028": None, "ad-0171": None, " 12": None,
     }
     rows = [(k,) for k in cases]
     got = {
@@ -92,3 +92,12 @@ def test_scan_time_text_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == "Monday, 27-Nov-17 15:10:00 CST"
+
+
+def test_a_final_line_break_or_second_60_is_no_time(spark):
+    good, date, time = "Monday, 27-Nov-17 15:10:59 CST", "Monday, Nov 27", "3:04 PM"
+    rows = [(good, date), (good.replace(":59", ":60"), date), (good + "\n", date + "\n"), (good, date + "\u0085")]
+    df = spark.createDataFrame(rows, "scan string, date string")
+    got = df.select(parse_scan_time("scan"), parse_play_time("date", F.lit(time))).collect()
+    assert [r[0] for r in got] == [dt.datetime(2017, 11, 27, 15, 10, 59), None, None, dt.datetime(2017, 11, 27, 15, 10, 59)]
+    assert [r[1] for r in got] == [dt.datetime(2017, 11, 27, 15, 4), dt.datetime(2017, 11, 27, 15, 4), None, None]

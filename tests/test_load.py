@@ -92,12 +92,28 @@ def test_corrupt_and_repeated_rows(spark):
     assert reasons == [(9, "contentid"), (10, "corrupt")]
 
 
-def test_listing_total_counts_rows(spark):
+def test_listing_total_counts_rows(spark, tmp_path):
     from airwaves.plans.reports import list_log
     from airwaves.sources.playlog import decode_log
 
     at = dt.datetime(2017, 11, 27, 21, 45, tzinfo=dt.timezone.utc)
     log = _log(spark, extra=[(10, at, "{oops")])  # a broken record, made up for the test
-    listing, total = list_log(decode_log(log))
+    listing, total = list_log(decode_log(log), f"{tmp_path}/listing")
     assert total == 9 == listing.count()
     assert [r.seq for r in listing.collect()] == list(range(1, 10))
+
+
+def test_only_a_single_object_decodes(spark):
+    from airwaves.sources.playlog import decode_log, is_corrupt
+
+    one = '{"Station":"st1","TrackTitle":"a } b"}'
+    cases = {  # deliberately broken records, made up for the test
+        one: False, one + " \n": False, "{}": False, '{"Station":"x"}': False,
+        one + one: True, one + "}": True, one + " junk }": True, one + "," + one: True,
+        '{"Station":"x"}{"Station":"y"}': True, "[" + one + "]": True, one[:-3]: True, "": True, "null": True,
+    }
+    at = dt.datetime(2017, 11, 27, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(i, at, r) for i, r in enumerate(cases)], "seq long, appended_at timestamp, record string")
+    got = {r.seq: r.corrupt for r in decode_log(log).collect()}
+    assert got == dict(enumerate(cases.values()))
+    assert {r.seq: r.c for r in log.select("seq", is_corrupt("record").alias("c")).collect()} == got

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import html as htmllib
 import random
 
+from airwaves import queries
 from airwaves.operators.pages import carry_forward, extract_page, extract_play_date, extract_tracks, page_track_counts
 
 EXAMPLE = """<div class="playlist-date-header"><span>Monday, Nov 27</span></div>
@@ -79,6 +81,49 @@ def test_values_never_cross_pages(spark):
     assert in_pass == carried
 
 
+def test_text_is_split_only_where_something_stands_between():
+    title = lambda t: extract_page(f'<div class="playlist-track-container"><a class="track-title">{t}</a></div>')[1][0][1]
+    assert title("I <3 You") == "I <3 You"
+    assert title("foo</b>bar") == "foobar"
+    assert title("R&amp;B &lt; x") == "R&B < x"
+    assert title("foo<!-- note -->bar") == "foo bar"
+    assert title("foo<br>bar<i> baz</i>") == "foo bar baz"
+
+
+TRACKS = '<div class="playlist-track-container"><a class="track-title">T</a><a class="track-artist">A</a></div>'
+NO_ARTIST = '<div class="playlist-track-container"><a class="track-title">T</a></div>'
+REDESIGNED = '<div class="playlist-track-container"><a class="song-title">T</a></div>'
+
+
+def test_reports_on_pages(spark, tmp_path):
+    at = [dt.datetime(2017, 11, 1, h, tzinfo=dt.timezone.utc) for h in range(8)]
+    rows = [
+        (1, "a", "u", at[0], 200, TRACKS + NO_ARTIST, None),
+        (2, "a", "u", at[1], 404, "gone", None),
+        (3, "a", "u", at[2], None, None, "timeout"),
+        (4, "a", "u", at[3], 200, "", None),
+        (5, "a", "u", at[4], 200, "<p>quiet", None),
+        (6, "b", "u", at[5], 200, NO_ARTIST + TRACKS + NO_ARTIST, None),
+    ]
+    schema = "page_id long, station string, url string, fetched_at timestamp, status int, html string, error string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/fetched_pages.parquet")
+    later = [(7, "a", "u", at[6], 200, REDESIGNED * 2, None), (8, "c", "u", at[7], 503, REDESIGNED, None)]
+    spark.createDataFrame(later, schema).write.parquet(f"{tmp_path}/later_pages.parquet")
+
+    as_dict = lambda df: {r[0]: tuple(r)[1:] for r in df.collect()}
+    local = lambda t: t.astimezone().replace(tzinfo=None)
+    health = as_dict(queries.page_fetch_health(spark, str(tmp_path)))
+    assert health == {"a": (5, 3, 1, 1, 1, 1, local(at[4])), "b": (1, 1, 0, 0, 0, 0, local(at[5]))}
+    fills = as_dict(queries.missing_artist_fill_report(spark, str(tmp_path)))
+    assert fills == {"a": (2, 1, 1, 0), "b": (3, 2, 1, 1)}
+    drift = as_dict(queries.station_page_drift(spark, str(tmp_path)))
+    assert drift == {
+        "a": (2, 1, local(at[6]), local(at[0])),
+        "b": (1, 0, None, local(at[5])),
+        "c": (1, 1, local(at[7]), None),
+    }
+
+
 def _render(tracks, date):
     """A page in the stations' markup; None leaves the element out."""
     out = []

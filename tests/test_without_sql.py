@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -146,8 +148,6 @@ def test_forecast_beats_zero_on_held_out_week(spark, sf01):
     airings = q.airings_from_log(spark, sf01)
     last = airings.agg(F.max("playtime")).first()[0]
     # Forecast the last complete week from the weeks before it.
-    import datetime as dt
-
     monday = (last - dt.timedelta(days=last.weekday() + 7)).replace(hour=0, minute=0, second=0, microsecond=0)
     fc = insights.forecast_hourly_spins(airings, horizon_start=monday.date())
     actual = (
@@ -172,6 +172,53 @@ def test_format_clusters_cover_each_station_once(spark, sf01):
     assert set(stations) == {r.station for r in plays.select("station").distinct().collect()}
 
 
+def _plays_of(spark, rows):
+    return spark.createDataFrame(rows, "station string, contentid int, trackartist string")
+
+
+def test_format_clusters_separate_two_planted_formats(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in range(16):  # two catalogues of 3000 songs; a few songs are on every station
+        first = 3000 * (n % 2)
+        rows += [(f"st{n}", c, f"artist {c // 5}") for c in rng.sample(range(first, first + 3000), 900)]
+        rows += [(f"st{n}", 9000 + i, "everywhere") for i in range(20)]
+    got = {r.station: r.cluster for r in insights.station_format_clusters(_plays_of(spark, rows), k=2).collect()}
+    assert len({got[f"st{n}"] for n in range(0, 16, 2)}) == 1
+    assert len({got[f"st{n}"] for n in range(1, 16, 2)}) == 1
+    assert got["st0"] != got["st1"]
+
+
+def test_forecast_covers_a_station_silent_for_two_months(spark):
+    rows = [("on", dt.datetime(2017, 9, 4) + dt.timedelta(days=d, hours=7), 1) for d in range(90)]
+    rows += [("off", dt.datetime(2017, 9, 4) + dt.timedelta(days=d, hours=7), 1) for d in range(28)]
+    airings = spark.createDataFrame(rows, "station string, playtime timestamp_ntz, contentid int")
+    start = dt.date(2017, 12, 4)
+    got = insights.forecast_hourly_spins(airings, half_life=14, horizon_start=start).collect()
+    assert len(got) == 2 * 168
+    at_seven = {r.station: r.forecast_spins for r in got if r.hour_start.hour == 7}
+    age = lambda d: (start - dt.date(2017, 9, 4)).days - d - 1
+    total = sum(0.5 ** (a / 14) for a in range(91))
+    assert abs(at_seven["on"] - sum(0.5 ** (age(d) / 14) for d in range(90)) / total) < 1e-9
+    assert abs(at_seven["off"] - sum(0.5 ** (age(d) / 14) for d in range(28)) / total) < 1e-9
+    assert all(r.forecast_spins == 0 for r in got if r.hour_start.hour != 7)
+
+
+def test_anomalies_name_a_planted_outage_and_a_broken_scrape(spark):
+    hour = lambda n: dt.datetime(2017, 10, 2) + dt.timedelta(hours=n)
+    rows = [("a", hour(n), 10, 1, 0, 0) for n in range(100) if not 40 <= n < 60]  # silent from hour 40 to 60
+    rows += [("b", hour(n), 10, 1, 0, int(n == 30)) for n in range(100)]  # one page without tracks
+    rows += [("c", hour(n), 90 if n == 50 else 10, 1, int(n == 70), 0) for n in range(100)]
+    schema = "station string, hour_start timestamp_ntz, airings long, scans long, failed_fetches long, empty_pages long"
+    got = {(r.station, r.hour_start, r.reason) for r in insights.airplay_anomalies(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {
+        ("a", hour(60), "outage_before"),
+        ("b", hour(30), "empty_pages"),
+        ("c", hour(50), "many_airings"),
+        ("c", hour(70), "failed_fetches"),
+    }
+
+
 def test_song_identity_groups_brute_force(spark, odd):
     plays = good_plays(q._good(spark, odd)).select("contentid", "tracktitle", "trackartist").collect()
 
