@@ -193,6 +193,40 @@ def infer_missing_artists(plays: DataFrame, song: DataFrame, artist: DataFrame)
     )
 
 
+def station_likeness(counts: DataFrame) -> DataFrame:
+    """Cosine similarity ``_s`` of each ``station`` to each ``_other`` that shares a feature with it.
+
+    ``counts`` has each station's features (``_f``) and how often it airs them (``_n``). A feature
+    is shared by at most all stations, so its pairs are bounded by the station list.
+    """
+    norms = counts.groupBy("station").agg(F.sqrt(F.sum(F.pow("_n", F.lit(2)))).alias("_norm"))
+    unit = counts.join(norms, "station").select("station", "_f", (F.col("_n") / F.col("_norm")).alias("_w"))
+    other = unit.select(F.col("station").alias("_other"), "_f", F.col("_w").alias("_v"))
+    return unit.join(other, "_f").groupBy("station", "_other").agg(F.sum(F.col("_w") * F.col("_v")).alias("_s"))
+
+
+def recommend_songs(airings: DataFrame, neighbours: int = 10, songs: int = 20) -> DataFrame:
+    """For each station the ``songs`` best songs it has not aired, by what its ``neighbours`` most similar stations air.
+
+    A song's score is the sum over those stations of their likeness times the song's share of
+    their airings. Output: station, rank, contentid, score, aired_by (similar stations airing it).
+    """
+    counts = checkpoint(airings.groupBy("station", F.col("contentid").alias("_f")).agg(F.count(F.lit(1)).alias("_n")))
+    alike = station_likeness(counts).where(F.col("station") != F.col("_other"))
+    nearest = F.row_number().over(Window.partitionBy("station").orderBy(F.desc("_s"), "_other"))
+    near = alike.withColumn("_r", nearest).where(F.col("_r") <= neighbours).drop("_r")
+    total = counts.groupBy("station").agg(F.sum("_n").alias("_all"))
+    share = counts.join(total, "station").select(F.col("station").alias("_other"), "_f", (F.col("_n") / F.col("_all")).alias("_share"))
+    scored = near.join(share, "_other").groupBy("station", "_f").agg(
+        F.sum(F.col("_s") * F.col("_share")).alias("score"), F.count(F.lit(1)).alias("aired_by")
+    )
+    fresh = scored.join(counts.select("station", "_f"), ["station", "_f"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("station").orderBy(F.desc("score"), "_f"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= songs).select(
+        "station", "rank", F.col("_f").alias("contentid"), "score", "aired_by"
+    )
+
+
 def station_format_clusters(plays: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
     """Cluster stations by what they air, with k-means on their likeness to each other.
 
@@ -205,14 +239,9 @@ def station_format_clusters(plays: DataFrame, k: int | None = None, seed: int =
     songs = plays.groupBy("station", F.concat(F.lit("s:"), F.col("contentid").cast("string")).alias("_f"))
     named = plays.where(F.col("trackartist") != "")
     artists = named.groupBy("station", F.concat(F.lit("a:"), F.col("trackartist")).alias("_f"))
-    n = F.count(F.lit(1)).cast("double").alias("_n")
-    counts = checkpoint(songs.agg(n).unionByName(artists.agg(n)))
-    norms = counts.groupBy("station").agg(F.sqrt(F.sum(F.col("_n") * F.col("_n"))).alias("_norm"))
-    unit = counts.join(norms, "station").select("station", "_f", (F.col("_n") / F.col("_norm")).alias("_w"))
-    # A feature is shared by at most all stations, so its pairs are bounded by the station list.
-    other = unit.select(F.col("station").alias("_other"), "_f", F.col("_w").alias("_v"))
-    alike = unit.join(other, "_f").groupBy("station", "_other").agg(F.sum(F.col("_w") * F.col("_v")).alias("_s"))
-    stations = sorted(r["station"] for r in norms.select("station").collect())
+    n = F.count(F.lit(1)).alias("_n")
+    alike = checkpoint(station_likeness(checkpoint(songs.agg(n).unionByName(artists.agg(n)))))
+    stations = sorted(r["station"] for r in alike.select("station").distinct().collect())
     if not stations:
         return plays.selectExpr("station", "0 cluster", "0L cluster_size", "trackartist top_artist").limit(0)
     per_station = alike.groupBy("station").agg(F.map_from_entries(F.collect_list(F.struct("_other", "_s"))).alias("_m"))

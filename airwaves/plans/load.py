@@ -69,21 +69,43 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self.base = base
         self.commits = CommitLog(spark, f"{self.root}/_commits", new=new)
+        self.made: set[str] = set()  # folders that this object has written
 
     # -- reading -----------------------------------------------------------
+    def versions(self) -> list[dict]:
+        """The commit rows of the versions that upkeep has kept, newest first.
+
+        A version may be committed again when its files are merged; its last row counts.
+        """
+        rows = sorted(self.commits.rows(), key=lambda r: r["number"])
+        oldest = max((r["version"] for r in rows if r["kind"] == "upkeep"), default=0)
+        found = {r["version"]: r for r in rows if r["kind"] == "warehouse" and r["version"] >= oldest}
+        return [found[v] for v in sorted(found, reverse=True)]
+
+    def newest(self) -> dict | None:
+        return next(iter(self.versions()), None)
+
     def version(self) -> int | None:
-        latest = self.commits.latest(kind="warehouse")
-        return None if latest is None else int(latest["number"])
+        newest = self.newest()
+        return None if newest is None else int(newest["version"])
+
+    def listed_folders(self, row: dict) -> list[str]:
+        """The folders of a version's play table, from the list beside its tables."""
+        return [r["value"] for r in self.spark.read.text(row["play"]).collect()]
+
+    def tables_of(self, row: dict) -> dict[str, DataFrame]:
+        """The artist, song and play tables of one version."""
+        return {
+            "artist": self.spark.read.parquet(row["artist"]),
+            "song": self.spark.read.parquet(row["song"]),
+            "play": self.spark.read.parquet(*self.listed_folders(row)),
+        }
 
     def tables(self) -> dict[str, DataFrame]:
         """The newest committed artist, song and play tables."""
-        latest = self.commits.latest(kind="warehouse")
-        if latest is not None:
-            return {
-                "artist": self.spark.read.parquet(latest["artist"]),
-                "song": self.spark.read.parquet(latest["song"]),
-                "play": self.spark.read.parquet(*latest["play"].split("\n")),
-            }
+        newest = self.newest()
+        if newest is not None:
+            return self.tables_of(newest)
         if self.base is not None:
             return {
                 "artist": self.base["artist"].select(F.col("id").cast("long"), "name"),
@@ -109,24 +131,30 @@ class WarehouseStore:
         return None if latest is None else self.spark.read.parquet(latest["path"])
 
     def quarantine(self) -> DataFrame | None:
-        latest = self.commits.latest(kind="warehouse")
+        latest = self.newest()
         if latest is None or not latest.get("quarantine"):
             return None
         return self.spark.read.parquet(latest["quarantine"])
 
     # -- writing -----------------------------------------------------------
     def replace_staging(self, decoded: DataFrame) -> tuple[int, int, str]:
-        """Make ``decoded`` the staging table; returns (rows cleared, rows loaded, path)."""
+        """Make ``decoded`` the staging table; returns (rows cleared, rows loaded, path).
+
+        The commit row keeps the highest ``seq`` staged, which tells a stream where to go on.
+        """
         previous = self.staging()
         cleared = 0 if previous is None else previous.count()
         path = f"{self.root}/staging/{uuid.uuid4().hex}"
         obs = Observation("staging")
-        decoded.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        self.commits.commit({"kind": "staging", "path": path})
+        self.made.add(path)
+        decoded.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("seq").alias("high")).write.parquet(path)
+        self.commits.commit({"kind": "staging", "path": path, "seq_high": obs.get["high"]})
         return cleared, int(obs.get["rows"]), path
 
     def new_version_folder(self) -> str:
-        return f"{self.root}/tables/{uuid.uuid4().hex}"
+        folder = f"{self.root}/tables/{uuid.uuid4().hex}"
+        self.made.add(folder)
+        return folder
 
     def play_folders(self) -> list[str] | None:
         """The folders of the newest published play table, or None before the first publish.
@@ -134,12 +162,16 @@ class WarehouseStore:
         A published play table holds each (scan time, station, content id, play
         time) once, so later loads can add new plays beside these folders.
         """
-        latest = self.commits.latest(kind="warehouse")
-        return None if latest is None else latest["play"].split("\n")
+        newest = self.newest()
+        return None if newest is None else self.listed_folders(newest)
+
+    def seq_high(self) -> int:
+        """The highest ``seq`` that a published version has loaded, 0 before the first."""
+        return max((r["seq_high"] or 0 for r in self.versions()), default=0)
 
     def play_id_high(self) -> int:
         """Highest play id ever assigned (ids removed as duplicates are not reused)."""
-        latest = self.commits.latest(kind="warehouse")
+        latest = self.newest()
         recorded = 0 if latest is None or latest.get("play_id_high") is None else int(latest["play_id_high"])
         return max(recorded, wh.max_id(self.tables()["play"]))
 
@@ -151,25 +183,45 @@ class WarehouseStore:
         batch: int | None = None,
         play_folders: list[str] | None = None,
     ) -> int:
-        """Commit the tables written under ``folder`` as the newest version.
+        """Commit the tables written under ``folder`` as the newest version; returns its number.
 
         ``play_folders`` lists the play table's folders when it is the previous
-        version's folders plus this load's new plays; by default ``folder/play``.
+        version's folders plus this load's new plays; by default ``folder/play``. The
+        list is a file of its own, so commit rows stay small however many loads there were.
         """
-        row = {
-            "kind": "warehouse",
-            "artist": f"{folder}/artist",
-            "song": f"{folder}/song",
-            "play": "\n".join(play_folders or [f"{folder}/play"]),
-            "quarantine": quarantine or "",
-            "play_id_high": int(play_id_high),
-        }
-        if batch is not None:
-            row["batch"] = int(batch)
-        return self.commits.commit(row)
+        staged = self.commits.latest(kind="staging") or {}
+        version = (self.version() or 0) + 1
+        self.commits.commit(
+            {
+                "kind": "warehouse",
+                "version": version,
+                "artist": f"{folder}/artist",
+                "song": f"{folder}/song",
+                "play": self.write_folder_list(folder, play_folders or [f"{folder}/play"]),
+                "quarantine": quarantine or "",
+                "play_id_high": int(play_id_high),
+                "batch": batch,
+                "seq_high": max(self.seq_high(), staged.get("seq_high") or 0),
+            }
+        )
+        return version
+
+    def write_folder_list(self, folder: str, play_folders: list[str]) -> str:
+        path = f"{folder}/play_folders"
+        self.spark.createDataFrame([(f,) for f in play_folders], "value string").coalesce(1).write.text(path)
+        return path
+
 
+def publish_tables(store: WarehouseStore, tables: dict[str, DataFrame]) -> int:
+    """Write ``tables`` (``artist``, ``song``, ``play``) as the newest version; returns its number.
 
-STAGING_TEXT = ["seq", "scantime", "station", "playdate", "playtime", "tracktitle", "trackartist", "contentid", "corrupt"]
+    Repeated plays are removed, as every published version has each play once.
+    """
+    folder = store.new_version_folder()
+    tables["artist"].write.parquet(f"{folder}/artist")
+    tables["song"].write.parquet(f"{folder}/song")
+    wh.dedupe_plays(tables["play"]).write.parquet(f"{folder}/play")
+    return store.publish(folder, play_id_high=max(store.play_id_high(), wh.max_id(tables["play"])))
 
 
 def stage_play_log(

@@ -436,3 +436,47 @@ def list_log(
     listed = decoded.where(~F.col("corrupt")).select(*columns)
     listed.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return decoded.sparkSession.read.parquet(path).orderBy("seq"), int(written.get["rows"])
+
+
+def weekly_airplay_chart(airings: DataFrame) -> DataFrame:
+    """Per week and song aired in it: rank over all stations (most airings, then most stations, then
+    the smaller content id), last week's rank, best rank so far and weeks on the chart.
+
+    Songs are ranked by one distributed numbering of all weeks, less what earlier weeks hold.
+    """
+    counts = airings.groupBy(week_start("playtime").alias("week_start"), "contentid").agg(
+        F.count(F.lit(1)).alias("spins"), F.count_distinct("station").alias("stations")
+    )
+    order = ["week_start", F.desc("spins"), F.desc("stations"), "contentid"]
+    numbered = checkpoint(assign_ids(checkpoint(counts), order, id_col="_n"))
+    first = numbered.groupBy("week_start").agg(F.min("_n").alias("_first"))
+    ranked = numbered.join(first, "week_start").withColumn("rank", (F.col("_n") - F.col("_first") + 1).cast("int"))
+    weeks = Window.partitionBy("contentid").orderBy("week_start")
+    so_far = weeks.rowsBetween(Window.unboundedPreceding, 0)
+    follows = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
+    return ranked.select(
+        "week_start", "contentid", "rank", "spins", "stations",
+        F.when(follows, F.lag("rank").over(weeks)).alias("last_week_rank"),
+        F.min("rank").over(so_far).alias("peak_rank"),
+        F.count(F.lit(1)).over(so_far).alias("weeks_on_chart"),
+    )
+
+
+LOAD_STEPS = (
+    "staged", "rejected", "artists_added", "songs_added",
+    "plays_added", "artist_ids_filled", "duplicates_removed", "play_rows",
+)
+
+
+def load_history(commits: DataFrame) -> DataFrame:
+    """Per load version: the row count of each step, and when it was published.
+
+    A step written more than once counts by its last entry; a step without entry is NULL.
+    """
+
+    def last(value: str, step: str):
+        return F.max_by(value, F.when(F.col("step") == step, F.col("commit_id")))
+
+    return commits.groupBy("version").agg(
+        last("written_at", "published").alias("published_at"), *[last("rows", step).alias(step) for step in LOAD_STEPS]
+    )

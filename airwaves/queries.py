@@ -8,18 +8,23 @@ session's checkpoint folder, never next to the inputs.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from airwaves.functions.convert import utc_wall_clock
 from airwaves.functions.text import normal_form, trim_unicode
 from airwaves.operators import pages as pg
 from airwaves.operators import warehouse as wh
 from airwaves.operators.airings import airings_from_plays, good_plays
 from airwaves.operators.components import connected_components
 from airwaves.operators.staging import good_rows, type_staging
-from airwaves.plans import collect, load, reports
+from airwaves.plans import collect, load, repairs, reports, upkeep
+from airwaves.schemas import TEXT_COLUMNS
 from airwaves.session import checkpoint, work_dir
 from airwaves.sources import stations as st
+from airwaves.sources.pages import fetch_pages, http_get, store_pages
 from airwaves.sources.playlog import PlayLog, decode_log
 from airwaves.tables import read_table
 
@@ -521,8 +526,126 @@ def fetch_station_pages(spark: SparkSession, d: str) -> DataFrame:
     Each row records the HTTP status and body, or the transport error; a failed
     fetch does not stop the others.
     """
-    from airwaves.sources.pages import fetch_pages, http_get, store_pages
-
     urls = st.station_urls(st.read_station_list(read_table(spark, d, "station_list")))
     fetched = fetch_pages(urls, fetch=lambda u: http_get(u, timeout=10.0))
     return store_pages(fetched, work_dir(spark, "pages"))
+
+
+# -- the whole run, and upkeep -------------------------------------------------------------------
+
+def _stored_responses(spark: SparkSession, d: str):
+    """A transport that answers each URL with its latest stored page."""
+    pages = _pages(spark, d)
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_last")).select("_last.page_id")
+
+    def fetch(urls: DataFrame) -> DataFrame:
+        return pages.drop("station").join(latest, "page_id", "left_semi").join(urls, "url")
+
+    return fetch
+
+
+def collect_and_load_stations(spark: SparkSession, d: str) -> DataFrame:
+    """The whole run from station list to warehouse, with stored pages as the network; one row per URL."""
+    log = _scratch_log(spark, d, "log-run")
+    lines = read_table(spark, d, "station_list")
+    pages, report = collect.collect_stations(lines, log, fetch=_stored_responses(spark, d))
+    store = _store(spark, d, "load-run")
+    first_id = store.play_id_high()
+    load.refresh_warehouse(log.read(), store)
+    records = log.appended().select("seq", "page_id")
+    rejected = store.quarantine().select("seq", F.lit(1).alias("_rejected"))
+    kept = store.tables()["play"].select("id", F.lit(1).alias("_kept"))
+    ids = wh.typed_plays(good_rows(store.staging()), first_id).select("seq", "id").join(kept, "id")
+    fates = records.join(rejected, "seq", "left").join(ids, "seq", "left").groupBy("page_id").agg(
+        F.count("_rejected").alias("rejected"), F.count("_kept").alias("plays_kept")
+    )
+    urls = st.station_urls(st.read_station_list(lines)).select("url", "station").distinct()
+    fetched = pages.select("url", "page_id").join(report.drop("station"), "page_id").join(fates, "page_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tracks", "rejected", "plays_kept")]
+    return urls.join(fetched, "url", "left").select(
+        "url", "station", "page_id", "status", counts[0], "first_seq", "last_seq", *counts[1:]
+    )
+
+
+def maintain_warehouse(spark: SparkSession, d: str, keep: int = 2) -> DataFrame:
+    """Load the log month by month, then merge files and drop old versions; the plays of those kept."""
+    store = load.WarehouseStore(spark, work_dir(spark, "upkeep"), new=True)
+    load.publish_tables(store, _warehouse_base(spark, d))
+    log = _log(spark, d).withColumn("_month", F.date_trunc("month", utc_wall_clock("appended_at")))
+    for month in sorted(r["_month"] for r in log.select("_month").distinct().collect()):
+        load.refresh_warehouse(log.where(F.col("_month") == F.lit(month).cast("timestamp_ntz")).drop("_month"), store)
+    logger.info("%s", upkeep.maintain_warehouse(store, keep))
+    plays = [store.tables_of(row)["play"].withColumn("age", F.lit(age)) for age, row in enumerate(store.versions())]
+    return reduce(DataFrame.unionByName, plays).select("age", "scantime", "station", "contentid", "playtime")
+
+
+# -- repairs ---------------------------------------------------------------------------------------
+
+def _publish(spark: SparkSession, d: str, name: str, **changed: DataFrame) -> load.WarehouseStore:
+    """A new warehouse version of the stored tables with some of them ``changed``."""
+    store = _store(spark, d, name)
+    load.publish_tables(store, store.tables() | changed)
+    return store
+
+
+def artist_merge_candidates_by_play(spark: SparkSession, d: str) -> DataFrame:
+    """Artists whose names differ only in case or spacing, with the plays each would absorb if merged."""
+    return repairs.merge_candidates(*_warehouse_base(spark, d).values())
+
+
+def merge_duplicate_artists(spark: SparkSession, d: str) -> DataFrame:
+    """Merge artists whose names differ only in case or spacing; the artists that are left."""
+    artist, song, play = _warehouse_base(spark, d).values()
+    merged = checkpoint(repairs.surviving_artists(artist, song, play))
+    kept = artist.select("id", "name").join(merged.select("id"), "id", "left_anti")
+    store = _publish(spark, d, "merge", artist=kept, song=repairs.point_to_survivors(song, merged))
+    return repairs.artist_summary(store.tables()["artist"], store.tables()["song"], play, merged)
+
+
+def consolidate_song_table(spark: SparkSession, d: str) -> DataFrame:
+    """One song row per content id, with the title most often aired."""
+    songs = repairs.unique_songs(_loaded(spark, d)["song"], _plays(spark, d))
+    _publish(spark, d, "songs", song=songs.select("title", "contentid", "artistid"))
+    return songs
+
+
+def repair_misdated_plays(spark: SparkSession, d: str) -> DataFrame:
+    """Stored plays with those dated after their own scan moved back by whole days."""
+    play = read_table(spark, d, "warehouse_play")
+    repaired = checkpoint(repairs.redate_plays(play))
+    _publish(spark, d, "dates", play=repaired.drop("days_moved"))
+    moved = repaired.where("days_moved > 0").count()
+    logger.info("%d plays moved, %d duplicates removed", moved, play.count() - repaired.count())
+    return repaired
+
+
+def recover_drifted_tracks(
+    spark: SparkSession, d: str, title: str = "song-title", artist: str = "song-artist"
+) -> DataFrame:
+    """Extract the tracks of redesigned pages with their new classes, and append them to the log."""
+    pages = _bodies(spark, d, "later_pages")
+    counts = pg.page_track_counts(pages)
+    drifted = checkpoint(pages.join(counts.where("tracks > 0 AND titled = 0").select("page_id"), "page_id", "left_semi"))
+    markup = replace(pg.DEFAULT_MARKUP, title=title, artist=artist)
+    found = pg.page_track_counts(drifted, markup=markup).where("titled > 0").select("page_id")
+    readable = drifted.join(found, "page_id", "left_semi")
+    logger.info("%d drifted pages not recovered", drifted.count() - readable.count())
+    records = collect.append_pages(readable, _scratch_log(spark, d, "log-recover"), markup=markup)
+    return records.select("page_id", "pos", "seq", *TEXT_COLUMNS)
+
+
+def weekly_airplay_chart(spark: SparkSession, d: str) -> DataFrame:
+    """Every song's rank per week over all stations, with last week's rank, peak and weeks on the chart."""
+    return reports.weekly_airplay_chart(_airings(spark, d))
+
+
+def recommend_songs_to_station(spark: SparkSession, d: str) -> DataFrame:
+    """Songs that stations like this one air and this one has not aired yet, best first."""
+    from airwaves.plans import insights
+
+    return insights.recommend_songs(_airings(spark, d))
+
+
+def load_history_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per load version: the row count of each step, and when it was published."""
+    return reports.load_history(read_table(spark, d, "load_commits"))

@@ -26,6 +26,12 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("quarantine", T.StringType()),
         T.StructField("play_id_high", T.LongType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("seq_high", T.LongType()),
+        # The last page, in order of fetch time and id, whose records are in the log.
+        T.StructField("page_time", T.LongType()),
+        T.StructField("page_id", T.LongType()),
     ]
 )
 

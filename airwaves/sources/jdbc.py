@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, functions as F
 
-STAGING_TEXT_COLUMNS = ["scantime", "station", "playdate", "playtime", "tracktitle", "trackartist", "contentid"]
+from airwaves.schemas import TEXT_COLUMNS
 
 
 def export_staging_jdbc(
@@ -21,7 +21,7 @@ def export_staging_jdbc(
     caller. JDBC commits per partition, so a failure part-way leaves a partly
     filled table; re-running the export replaces it again.
     """
-    out = staging.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in STAGING_TEXT_COLUMNS])
+    out = staging.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS])
     if partitions:
         out = out.repartition(partitions)
     obs = Observation("jdbc_export")

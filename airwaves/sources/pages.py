@@ -20,6 +20,7 @@ from airwaves.session import ship_package
 
 FETCHED = T.StructType(
     [
+        T.StructField("page_id", T.LongType()),
         T.StructField("station", T.StringType()),
         T.StructField("url", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()),
@@ -49,34 +50,38 @@ def http_get(url: str, timeout: float = 30.0) -> tuple:
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def fetch_pages(urls: DataFrame, fetch: Transport | None = None, parallelism: int | None = None) -> DataFrame:
-    """One GET per row of ``urls`` (``station``, ``url``), spread over ``parallelism`` tasks.
+def fetch_pages(
+    urls: DataFrame, fetch: Transport | None = None, parallelism: int | None = None, after: int = 0
+) -> DataFrame:
+    """One GET per distinct row of ``urls`` (``station``, ``url``), spread over ``parallelism`` tasks.
 
     Records status, body and transport error per fetch and carries on after a
-    failure. The result is lazy: write it (see :func:`store_pages`) before use.
+    failure. Pages are numbered from ``after`` + 1 by URL before anything is fetched,
+    so the result needs no second pass. It is lazy: write it (see
+    :func:`store_pages`) before use.
     """
     ship_package(urls.sparkSession)
     transport = fetch or http_get
     n = parallelism or urls.sparkSession.sparkContext.defaultParallelism
+    numbered = assign_ids(urls.select("station", "url").distinct(), ["url", "station"], start=after, id_col="page_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for station, url in zip(pdf["station"].tolist(), pdf["url"].tolist()):
+            for page_id, station, url in pdf.itertuples(index=False):
                 at = dt.datetime.now(dt.timezone.utc)
                 status, body, error = transport(url)
-                rows.append((station, url, at, status, body, error))
+                rows.append((page_id, station, url, at, status, body, error))
             frame = pd.DataFrame(rows, columns=FETCHED.names)
             frame["status"] = frame["status"].astype("Int32")
             yield frame
 
-    return urls.select("station", "url").repartition(n).mapInPandas(run, FETCHED)
+    return numbered.select("page_id", "station", "url").repartition(n).mapInPandas(run, FETCHED)
 
 
 def store_pages(pages: DataFrame, path: str) -> DataFrame:
-    """Give fetched pages ids in fetch order, write them once to ``path`` and read them back."""
-    numbered = assign_ids(pages, ["fetched_at", "station", "url"], id_col="page_id")
-    numbered.select("page_id", *FETCHED.names).write.parquet(path)
+    """Write fetched pages once to ``path`` and read them back."""
+    pages.select(*FETCHED.names).write.parquet(path)
     return pages.sparkSession.read.parquet(path)
 
 
@@ -94,4 +99,4 @@ def read_saved_pages(spark: SparkSession, path: str, station: str = "test") -> D
         F.col("value").alias("html"),
         F.lit(None).cast("string").alias("error"),
     )
-    return assign_ids(raw, ["fetched_at", "url"], id_col="page_id").select("page_id", *FETCHED.names)
+    return assign_ids(raw, ["fetched_at", "url"], id_col="page_id").select(*FETCHED.names)

@@ -123,8 +123,8 @@ class PlayLog:
     behind that readers can see. ``seed`` is an existing log table (the same
     columns) that this log continues.
 
-    Batches also keep the ``page_id`` their records came from, so a restarted
-    collect run can tell which pages are already in the log.
+    Batches also keep the ``page_id`` their records came from, and the commit row
+    names the run and the last page it has appended, where a restarted run goes on.
     """
 
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None, new: bool = False):
@@ -134,19 +134,13 @@ class PlayLog:
         self.commits = CommitLog(spark, f"{self.path}/_commits", new=new)
         self._max_seq: int | None = None
 
-    def _batches(self) -> DataFrame | None:
-        paths = [r["path"] for r in self.commits.rows() if r.get("path")]
+    def appended(self, run: str | None = None) -> DataFrame:
+        """Committed batches written through this log, or those of one run: seq, appended_at, record, page_id."""
+        paths = [r["path"] for r in self.commits.rows() if r["kind"] == "append" and run in (None, r["run"])]
         if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def appended(self) -> DataFrame:
-        """Committed batches written through this log: seq, appended_at, record, page_id."""
-        batches = self._batches()
-        if batches is None:
             schema = T.StructType(list(LOG_TABLE.fields) + [T.StructField("page_id", T.LongType())])
             return self.spark.createDataFrame([], schema)
-        return batches
+        return self.spark.read.parquet(*paths)
 
     def read(self) -> DataFrame:
         """The whole log: the seed table plus every committed batch."""
@@ -162,8 +156,11 @@ class PlayLog:
             self._max_seq = int(row["m"]) if row and row["m"] is not None else 0
         return self._max_seq
 
-    def append(self, records: DataFrame) -> str:
-        """Append ``records`` (seq, record, page_id) as one batch, stamped with the commit time."""
+    def append(self, records: DataFrame, **marks) -> str:
+        """Append ``records`` (seq, record, page_id) as one batch, stamped with the commit time.
+
+        ``marks`` are further fields of the commit row, such as the ``run`` that appends.
+        """
         batch = f"{self.path}/batches/{uuid.uuid4().hex}"
         obs = Observation("append")
         (
@@ -176,7 +173,7 @@ class PlayLog:
             .observe(obs, F.max("seq").alias("m"))
             .write.parquet(batch)
         )
-        self.commits.commit({"path": batch})
+        self.commits.commit({"kind": "append", "path": batch, **marks})
         top = obs.get.get("m")
         if self._max_seq is not None and top is not None:
             self._max_seq = max(self._max_seq, int(top))

@@ -360,6 +360,50 @@ SELECT station, scantime, count(DISTINCT appended_at) AS commits, count(*) AS re
   min(seq) AS first_seq, max(seq) AS last_seq
 FROM decoded WHERE NOT corrupt GROUP BY station, scantime HAVING count(DISTINCT appended_at) >= 2
 """
+WEEKLY_AIRPLAY_CHART = LOG_PRELUDE + """,
+weeks AS (
+  SELECT date_trunc('week', playtime)::DATE AS week_start, contentid, count(*) AS spins, count(DISTINCT station) AS stations
+  FROM airings GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY spins DESC, stations DESC, contentid)::INTEGER AS rank
+  FROM weeks
+)
+SELECT r.week_start, r.contentid, r.rank, r.spins, r.stations, b.rank AS last_week_rank,
+  (SELECT min(e.rank) FROM ranked e WHERE e.contentid = r.contentid AND e.week_start <= r.week_start) AS peak_rank,
+  (SELECT count(*) FROM ranked e WHERE e.contentid = r.contentid AND e.week_start <= r.week_start) AS weeks_on_chart
+FROM ranked r LEFT JOIN ranked b ON b.contentid = r.contentid AND b.week_start = r.week_start - 7
+"""
+CONSOLIDATE_SONG_TABLE = LOAD_PRELUDE + rf""",
+votes AS (SELECT cid, tracktitle, count(*) AS n FROM good GROUP BY ALL),
+titles AS (
+  SELECT s.contentid, s.title, coalesce(max(v.n), 0) AS n
+  FROM l_song s LEFT JOIN votes v ON v.cid = s.contentid AND v.tracktitle = s.title
+  WHERE regexp_replace(s.title, '{_WS}', '', 'g') <> '' GROUP BY ALL
+)
+SELECT s.contentid,
+  (SELECT t.title FROM titles t WHERE t.contentid = s.contentid ORDER BY t.n DESC, t.title LIMIT 1) AS title,
+  min(s.artistid) AS artistid, count(*) AS song_rows
+FROM l_song s GROUP BY s.contentid
+"""
+REPAIR_MISDATED_PLAYS = """
+WITH late AS (
+  SELECT *, CASE WHEN playtime > scantime
+    THEN ceil(epoch_us(playtime) / 86400e6 - epoch_us(scantime) / 86400e6)::INTEGER ELSE 0 END AS days_moved
+  FROM warehouse_play
+),
+moved AS (SELECT * REPLACE (playtime - to_days(days_moved) AS playtime) FROM late)
+SELECT min(id) AS id, scantime, station, contentid, playtime, arg_min(days_moved, id) AS days_moved
+FROM moved GROUP BY scantime, station, contentid, playtime
+"""
+LOAD_HISTORY_REPORT = """
+WITH last AS (
+  SELECT * FROM load_commits QUALIFY row_number() OVER (PARTITION BY version, step ORDER BY commit_id DESC) = 1
+)
+SELECT version, max(written_at) FILTER (step = 'published') AS published_at,
+""" + ",\n".join(f"  max(rows) FILTER (step = '{step}') AS {step}" for step in _COUNTS.split(", ")) + """
+FROM last GROUP BY version
+"""
 
 
 def oracle_queries() -> dict[str, str]:
@@ -375,6 +419,7 @@ def oracle_queries() -> dict[str, str]:
         "artist_spin_share", "song_title_variants", "song_artist_conflicts", "rescanned_airings_report",
         "scan_gaps_per_station", "rotation_intervals", "first_airing_per_song", "new_songs_per_week",
         "hourly_airplay_profile", "station_overlap", "station_week_playlist_changes", "log_ingest_lag",
-        "corrupt_record_report", "duplicate_scan_report",
+        "corrupt_record_report", "duplicate_scan_report", "weekly_airplay_chart", "consolidate_song_table",
+        "repair_misdated_plays", "load_history_report",
     ]
     return {n: globals()[n.upper()] for n in names}

@@ -130,8 +130,8 @@ _ALERT_OUT = T.StructType(
 def _alert_once(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    pdf = pd.concat(list(batches))
-    first = pdf.loc[pdf["seq"].idxmin()]
+    # Only the earliest record so far is held, however many a popular new song has.
+    first = min((pdf.loc[pdf["seq"].idxmin()] for pdf in batches if len(pdf)), key=lambda r: r["seq"])
     state.update((True,))
     yield pd.DataFrame(
         [[first["contentid"], first["seq"], first["station"], first["tracktitle"], first["trackartist"]]],
@@ -284,14 +284,17 @@ def load_log_stream(log_stream: DataFrame, store, checkpoint: str, year: int = 2
 
     Each batch runs the whole load (quarantine, artists, songs, plays, backfill,
     de-duplication). A batch already published (its id is in the store's commit
-    log) is skipped on replay, so a restart loads no record twice.
+    log) is skipped on replay. The log arrives in ``seq`` order, so a row at or below the
+    highest ``seq`` loaded is a repeated one and is passed over: plays and their ids
+    are those of one load of the whole log.
     """
     from airwaves.plans.load import refresh_warehouse
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if store.commits.latest(kind="warehouse", batch=batch_id) is not None:
             return
-        refresh_warehouse(batch, store, year=year, on_error="quarantine", batch=batch_id)
+        fresh = batch.where(F.col("seq") > store.seq_high())
+        refresh_warehouse(fresh, store, year=year, on_error="quarantine", batch=batch_id)
 
     query = (
         log_stream.writeStream.option("checkpointLocation", checkpoint)
@@ -306,15 +309,14 @@ def load_log_stream(log_stream: DataFrame, store, checkpoint: str, year: int = 2
 def collect_page_stream(page_stream: DataFrame, log, checkpoint: str, zone: str = "America/Chicago"):
     """Append the tracks of every micro-batch of fetched pages to ``log`` in one commit.
 
-    Pages already in the log are skipped, so a replayed batch appends nothing twice;
-    seq numbers continue after the log's highest in (fetched_at, page_id, pos) order.
+    The commit names the stream (by its checkpoint) and the batch, so a replayed batch appends
+    nothing twice; seq numbers continue after the log's highest in (fetched_at, page_id, pos) order.
     """
     from airwaves.plans.collect import append_pages
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        done = log.appended().select("page_id").distinct()
-        todo = batch.join(done, "page_id", "left_anti")
-        append_pages(todo, log, zone)
+        if log.commits.latest(kind="append", run=checkpoint, batch=batch_id) is None:
+            append_pages(batch, log, zone, run=checkpoint, batch=batch_id)
 
     query = (
         page_stream.writeStream.option("checkpointLocation", checkpoint)

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("station_list", "fetched_pages", "play_log", "warehouse_artist", "warehouse_song", "warehouse_play")
+TABLES = ("station_list", "fetched_pages", "play_log", "warehouse_artist", "warehouse_song", "warehouse_play", "load_commits")
 
 
 def data_dir(name: str) -> str:
