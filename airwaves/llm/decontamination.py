@@ -25,10 +25,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from airwaves.session import ship_package
 
-#: Words in a block; windows are runs of 3, 6 and 12 blocks, and start at every block.
-BLOCK, WINDOWS = 8, (3, 6, 12)
 #: Words in a passage of a long item, and in one for which document frequencies are counted.
 PASSAGE = 64
+#: Words in a block. Windows start at every block; short ones suit short items, and the longest hold a passage.
+BLOCK, WINDOWS = 8, (3, PASSAGE // 8)
 #: Dimensions of the latent space, and further ones that make the decomposition accurate.
 RANK, SPARE = 128, 16
 LEAST_COSINE = 0.7
@@ -49,16 +49,20 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def common_order(a: list[int], b: list[int]) -> int:
-    """The length of the longest common subsequence, by bit-parallel rows."""
-    places: dict[int, int] = {}
-    for i, w in enumerate(a):
-        places[w] = places.get(w, 0) | 1 << i
-    full = row = (1 << len(a)) - 1
-    for w in b:
-        if match := places.get(w):
+class Sequence:
+    """Words that are looked for in order: ``places`` has a bit for each place of a word."""
+
+    def __init__(self, sought: list[int]) -> None:
+        self.length, self.places = len(sought), dict.fromkeys(sought, 0)
+        for i, w in enumerate(sought):
+            self.places[w] |= 1 << i
+
+    def share_in(self, read: list[int]) -> float:
+        """The longest common subsequence with ``read``, by bit-parallel rows, as a share of the words."""
+        full = row = (1 << self.length) - 1
+        for match in filter(None, map(self.places.get, read)):
             row = (row + (row & match) | row & ~match) & full
-    return len(a) - row.bit_count()
+        return 1 - row.bit_count() / self.length
 
 
 class Terms:
@@ -139,6 +143,13 @@ def latent_space(benchmark: DataFrame, terms: Terms, weights: np.ndarray, rank:
     return basis[:, :rank]
 
 
+def _running(rows: np.ndarray) -> np.ndarray:
+    """The sums of the first 0, 1, 2, ... rows."""
+    sums = np.zeros((len(rows) + 1, rows.shape[1]), rows.dtype)
+    np.cumsum(rows, axis=0, out=sums[1:])
+    return sums
+
+
 class Index:
     """The benchmark's items, ready to be looked up in documents."""
 
@@ -146,14 +157,15 @@ class Index:
         self.telling = weights > -np.log(FREQUENT)
         self.lengths = [len(i) for i in items]
         self.whole = [int(self.telling[i].sum()) < FEWEST for i in items]
-        self.items = [(i if whole else i[self.telling[i]]).tolist() for i, whole in zip(items, self.whole)]
+        self.items = [i if whole else Sequence(i[self.telling[i]].tolist()) for i, whole in zip(items, self.whole)]
         ends = [i[-max(1, round(len(i) * ANSWER_PART)) :] for i in items]
-        self.answers = [end[self.telling[end]].tolist() or item[-1:] for end, item in zip(ends, self.items)]
+        self.answers = [Sequence(end[self.telling[end]].tolist() or i[self.telling[i]][-1:].tolist()) for end, i in zip(ends, items)]
         parts = [(k, item[at : at + PASSAGE]) for k, item in enumerate(items) for at in range(0, len(item), PASSAGE)]
         self.owner = np.array([k for k, _ in parts], np.int64)
         latent = _weighted([p for _, p in parts], weights, basis)
-        self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).T.astype(np.float32)
-        self.space = (weights[:, None] * basis).astype(np.float32)
+        self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).T.astype(np.float32, order="C")
+        self.space = np.ascontiguousarray(weights[:, None] * basis, np.float32)  # rows are read, so they lie together
+        self.ones = np.ones((1, BLOCK), np.float32)
         self.unknown = len(weights) - 1
 
     def candidates(self, read: np.ndarray) -> dict[int, tuple[float, list[int]]]:
@@ -163,24 +175,26 @@ class Index:
         for at in range(0, len(read), PIECE):
             piece = read[at : at + PIECE + reach]
             padded = np.concatenate([piece, np.full(-len(piece) % BLOCK + reach, self.unknown, np.int32)])
-            blocks = self.space[padded].reshape(-1, BLOCK, self.space.shape[1]).sum(axis=1)
-            sums = np.concatenate([np.zeros_like(blocks[:1]), blocks.cumsum(axis=0)])
+            terms = self.space.take(padded, axis=0).reshape(-1, BLOCK, self.space.shape[1])
+            blocks = (self.ones @ terms)[:, 0]
+            # A window's product with an item is the sum of its blocks', so blocks are multiplied once.
+            sums, products = _running(blocks), _running(blocks @ self.latent)
             for size in WINDOWS:
                 window = sums[size:] - sums[:-size]
-                window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-6)
-                cosine = window @ self.latent
-                for start, part in zip(*np.nonzero(cosine >= LEAST_COSINE)):
+                length = np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-6)
+                product = products[size:] - products[:-size]
+                near = np.flatnonzero(product >= LEAST_COSINE * length[:, None])
+                for start, part in zip(*np.divmod(near, len(self.owner))):
                     item = int(self.owner[part])
                     best, starts = found.get(item, (0.0, []))
                     starts.append(at // BLOCK + int(start))
-                    found[item] = max(best, float(cosine[start, part])), starts
+                    found[item] = max(best, float(product[start, part] / length[start])), starts
         return found
 
     def matches(self, read: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
         """Confirmed items: (item, cosine, share of its words in order, share of its answer)."""
         for item, (cosine, starts) in self.candidates(read).items():
             wanted, length = self.items[item], self.lengths[item]
-            answer = self.answers[item]
             best, last = (0.0, 0.0), -1
             for start in sorted(set(starts)):
                 if start < last:
@@ -193,9 +207,9 @@ class Index:
                     share = float((runs == wanted).all(axis=1).any())
                 else:
                     around = around[self.telling[around]].tolist()
-                    share = common_order(wanted, around) / len(wanted)
+                    share = wanted.share_in(around)
                 if share > best[0]:
-                    best = share, 1.0 if self.whole[item] else common_order(answer, around) / len(answer)
+                    best = share, 1.0 if self.whole[item] else self.answers[item].share_in(around)
             if best[0] >= COPY or best[0] >= PARAPHRASE and best[1] >= ANSWER:
                 yield item, cosine, *best
 

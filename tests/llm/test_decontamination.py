@@ -19,7 +19,7 @@ def test_common_order_equals_the_usual_table():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
-        assert dec.common_order(a, b) == table[-1][-1]
+        assert round(dec.Sequence(a).share_in(b) * len(a)) == table[-1][-1]
 
 
 def test_hidden_items_are_found_and_clean_documents_left_alone(spark):
