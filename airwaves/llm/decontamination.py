@@ -16,6 +16,7 @@ Latent semantic retrieval proposes places, word order confirms them:
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,16 +82,15 @@ def rarity(docs: DataFrame, terms: Terms) -> np.ndarray:
     """Each term's weight, log(passages / passages that have it), over all passages of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, passages = np.zeros(terms.unknown + 1, np.int64), 0
+        known, having, passages = frozenset(terms.number), Counter(), 0
         for batch in batches:
             for text in batch.column(0):
-                read = terms.read(text.as_py())
-                part = np.arange(len(read)) // PASSAGE
-                once = np.unique(part * (terms.unknown + 1) + read)
-                found += np.bincount(once % (terms.unknown + 1), minlength=len(found))
+                read = words(text.as_py())
+                for at in range(0, len(read), PASSAGE):
+                    having.update(known.intersection(read[at : at + PASSAGE]))
                 passages += -(-len(read) // PASSAGE)
-        found[terms.unknown] = passages
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["term", "n"])
+        found = [*map(having.__getitem__, terms.number), passages]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(found))), pa.array(found)], ["term", "n"])
 
     rows = docs.select("text").where(F.col("text").isNotNull()).mapInArrow(count, "term long, n long")
     total = np.zeros(terms.unknown + 1)
