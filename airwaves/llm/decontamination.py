@@ -1,13 +1,15 @@
 """Finding benchmark items in documents, also where they were reworded.
 
-Latent semantic retrieval proposes places, word order confirms them:
+Latent semantic retrieval and exact word runs propose places, word order confirms them:
 
 1. Terms are the words of the benchmark, weighted by how rare they are in the passages
    of all documents. A randomised singular value decomposition of the benchmark's
    weighted passages gives the directions in which its items differ.
 2. Every document is read as overlapping windows. A window whose direction is near that
    of an item (cosine) is a candidate.
-3. The longest common subsequence of the item's words and those around the window tells
+3. The words around a short copy can turn a window away from its item. So every place that
+   has one of an item's rarest word runs is a candidate too, and no full copy is passed over.
+4. The longest common subsequence of the item's words and those around the window tells
    how much of the item stands there in order. Nearly all of it is a copy; a good part
    is a paraphrase if the item's answer, its last words, is there too. Words that stand
    in most passages prove nothing, so they are passed over.
@@ -33,6 +35,8 @@ BLOCK, WINDOWS = 8, (3, PASSAGE // 8)
 #: Dimensions of the latent space, and further ones that make the decomposition accurate.
 RANK, SPARE = 128, 16
 LEAST_COSINE = 0.7
+#: Words in a run that is looked up as it is, and words of an item among which its rarest run is chosen.
+RUN, STRETCH = 5, 16
 #: Shares of an item's words, in order, in a copy, in a paraphrase, and of its answer in a paraphrase.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 #: The answer is this share of an item at its end.
@@ -150,6 +154,40 @@ def _running(rows: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _hashes(names: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of all runs of 1, 2, ... ``longest`` words, given a random number for each word."""
+    runs = names
+    for length in range(1, min(longest, len(names)) + 1):
+        if length > 1:
+            runs = runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + names[length - 1 :]
+        yield runs
+
+
+class Runs:
+    """The rarest word run of every stretch of every item, to be looked up in documents."""
+
+    def __init__(self, items: list[np.ndarray], weights: np.ndarray) -> None:
+        self.names = np.random.default_rng(0).integers(0, 1 << 64, len(weights), np.uint64)
+        self.places: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(RUN)]
+        for k, item in enumerate(items):
+            length = min(RUN, len(item))
+            *_, hashes = _hashes(self.names[item], length)
+            rare = np.convolve(weights[item], np.ones(length), "valid")
+            for at in range(0, len(rare), STRETCH):
+                start = at + int(rare[at : at + max(1, STRETCH - length + 1)].argmax())
+                self.places[length - 1].setdefault(int(hashes[start]), []).append((k, start))
+        # The last key stands for no run; it keeps the search within bounds.
+        self.keys = [np.array([*sorted(p), (1 << 64) - 1], np.uint64) for p in self.places]
+
+    def find(self, read: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Where runs stand in ``read``: (place, item, the run's place in the item)."""
+        for keys, places, hashes in zip(self.keys, self.places, _hashes(self.names[read], RUN)):
+            if places:
+                for at in np.flatnonzero(keys[np.searchsorted(keys, hashes)] == hashes).tolist():
+                    for item, start in places.get(int(hashes[at]), ()):
+                        yield at, item, start
+
+
 class Index:
     """The benchmark's items, ready to be looked up in documents."""
 
@@ -162,6 +200,8 @@ class Index:
         self.answers = [Sequence(end[self.telling[end]].tolist() or i[self.telling[i]][-1:].tolist()) for end, i in zip(ends, items)]
         parts = [(k, item[at : at + PASSAGE]) for k, item in enumerate(items) for at in range(0, len(item), PASSAGE)]
         self.owner = np.array([k for k, _ in parts], np.int64)
+        self.first = np.searchsorted(self.owner, np.arange(len(items)))  # each item's first passage
+        self.runs = Runs(items, weights)
         latent = _weighted([p for _, p in parts], weights, basis)
         self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).T.astype(np.float32, order="C")
         self.space = np.ascontiguousarray(weights[:, None] * basis, np.float32)  # rows are read, so they lie together
@@ -169,7 +209,7 @@ class Index:
         self.unknown = len(weights) - 1
 
     def candidates(self, read: np.ndarray) -> dict[int, tuple[float, list[int]]]:
-        """Items near some window of a document, each with its best cosine and the blocks where such windows start."""
+        """Items near some window of a document or with a run in it, each with its best cosine and the blocks where these start."""
         found: dict[int, tuple[float, list[int]]] = {}
         reach = BLOCK * max(WINDOWS)
         for at in range(0, len(read), PIECE):
@@ -179,12 +219,13 @@ class Index:
             blocks = (self.ones @ terms)[:, 0]
             # A window's product with an item is the sum of its blocks', so blocks are multiplied once.
             sums, products = _running(blocks), _running(blocks @ self.latent)
+            copied = [(place // BLOCK, self.first[item] + start // PASSAGE) for place, item, start in self.runs.find(piece)]
             for size in WINDOWS:
                 window = sums[size:] - sums[:-size]
                 length = np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-6)
                 product = products[size:] - products[:-size]
                 near = np.flatnonzero(product >= LEAST_COSINE * length[:, None])
-                for start, part in zip(*np.divmod(near, len(self.owner))):
+                for start, part in [*zip(*np.divmod(near, len(self.owner))), *copied]:
                     item = int(self.owner[part])
                     best, starts = found.get(item, (0.0, []))
                     starts.append(at // BLOCK + int(start))

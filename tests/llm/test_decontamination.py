@@ -50,6 +50,16 @@ def test_hidden_items_are_found_and_clean_documents_left_alone(spark):
     assert dec.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_copies_are_found_among_words_of_a_large_benchmark(spark):
+    rng = random.Random(5)
+    prose = lambda n: [f"word{int(1500 * rng.random() ** 2)}" for _ in range(n)]
+    items = [prose(rng.choice([3, 10, 14, 20])) for _ in range(1500)]
+    rows = [(i, " ".join(prose(rng.randint(20, 90)) + item + prose(rng.randint(20, 90)))) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in dec.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert {(i, i) for i in range(len(items))} <= got and len(got) < 1.1 * len(items)
+
+
 def test_the_basis_spans_the_strongest_directions(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"t{w}" for w in rng.integers(0, 90, 40) // (1 + i % 3)) for i in range(80)]
