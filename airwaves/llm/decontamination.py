@@ -9,6 +9,7 @@ Latent semantic retrieval and exact word runs propose places, word order confirm
    of an item (cosine) is a candidate.
 3. The words around a short copy can turn a window away from its item. So every place that
    has one of an item's rarest word runs is a candidate too, and no full copy is passed over.
+   Where many words follow each other as in the item, that alone makes an excerpt.
 4. The longest common subsequence of the item's words and those around the window tells
    how much of the item stands there in order. Nearly all of it is a copy; a good part
    is a paraphrase if the item's answer, its last words, is there too. Words that stand
@@ -37,6 +38,8 @@ RANK, SPARE = 128, 16
 LEAST_COSINE = 0.7
 #: Words in a run that is looked up as it is, and words of an item among which its rarest run is chosen.
 RUN, STRETCH = 5, 16
+#: Words of an item that follow each other unbroken in an excerpt. Twice a stretch, so that one lies within.
+EXCERPT = 2 * STRETCH
 #: Shares of an item's words, in order, in a copy, in a paraphrase, and of its answer in a paraphrase.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 #: The answer is this share of an item at its end.
@@ -176,18 +179,29 @@ class Runs:
             for at in range(0, len(rare), STRETCH):
                 start = at + int(rare[at : at + max(1, STRETCH - length + 1)].argmax())
                 self.places[length - 1].setdefault(int(hashes[start]), []).append((k, start))
-        # The last key stands for no run; it keeps the search within bounds.
-        self.keys = [np.array([*sorted(p), (1 << 64) - 1], np.uint64) for p in self.places]
+        # Most hashes are ruled out by their first bits.
+        self.starts = np.zeros((RUN, 1 << 18), bool)
+        for seen, places in zip(self.starts, self.places):
+            seen[[h >> 46 for h in places]] = True
 
     def find(self, read: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Where runs stand in ``read``: (place, item, the run's place in the item)."""
-        for keys, places, hashes in zip(self.keys, self.places, _hashes(self.names[read], RUN)):
+        for seen, places, hashes in zip(self.starts, self.places, _hashes(self.names[read], RUN)):
             if places:
-                for at in np.flatnonzero(keys[np.searchsorted(keys, hashes)] == hashes).tolist():
+                for at in np.flatnonzero(seen[hashes >> np.uint64(46)]).tolist():
                     for item, start in places.get(int(hashes[at]), ()):
                         yield at, item, start
 
 
+def unbroken(item: np.ndarray, read: np.ndarray, start: int, place: int) -> slice:
+    """The words of ``item`` around ``start`` that stand unbroken in ``read`` around ``place``."""
+    before = min(start, place)
+    same = item[start - before : start + len(read) - place] == read[place - before : place + len(item) - start]
+    breaks = np.concatenate([[-1], np.flatnonzero(~same), [len(same)]]) + start - before
+    k = int(np.searchsorted(breaks, start))
+    return slice(int(breaks[k - 1]) + 1, int(breaks[k]))
+
+
 class Index:
     """The benchmark's items, ready to be looked up in documents."""
 
@@ -201,7 +215,7 @@ class Index:
         parts = [(k, item[at : at + PASSAGE]) for k, item in enumerate(items) for at in range(0, len(item), PASSAGE)]
         self.owner = np.array([k for k, _ in parts], np.int64)
         self.first = np.searchsorted(self.owner, np.arange(len(items)))  # each item's first passage
-        self.runs = Runs(items, weights)
+        self.runs, self.plain = Runs(items, weights), items
         latent = _weighted([p for _, p in parts], weights, basis)
         self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).T.astype(np.float32, order="C")
         self.space = np.ascontiguousarray(weights[:, None] * basis, np.float32)  # rows are read, so they lie together
@@ -232,9 +246,21 @@ class Index:
                     found[item] = max(best, float(product[start, part] / length[start])), starts
         return found
 
+    def excerpts(self, read: np.ndarray) -> set[int]:
+        """Items of which a long part stands unbroken in a document."""
+        found: set[int] = set()
+        for place, item, start in self.runs.find(read):
+            if item not in found and self.lengths[item] >= EXCERPT and not self.whole[item]:
+                part = self.plain[item][unbroken(self.plain[item], read, start, place)]
+                if len(part) >= EXCERPT and self.telling[part].sum() >= FEWEST:
+                    found.add(item)
+        return found
+
     def matches(self, read: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
         """Confirmed items: (item, cosine, share of its words in order, share of its answer)."""
-        for item, (cosine, starts) in self.candidates(read).items():
+        candidates = self.candidates(read)
+        excerpts = self.excerpts(read) if candidates else ()
+        for item, (cosine, starts) in candidates.items():
             wanted, length = self.items[item], self.lengths[item]
             best, last = (0.0, 0.0), -1
             for start in sorted(set(starts)):
@@ -251,7 +277,7 @@ class Index:
                     share = wanted.share_in(around)
                 if share > best[0]:
                     best = share, 1.0 if self.whole[item] else self.answers[item].share_in(around)
-            if best[0] >= COPY or best[0] >= PARAPHRASE and best[1] >= ANSWER:
+            if best[0] >= COPY or best[0] >= PARAPHRASE and best[1] >= ANSWER or item in excerpts:
                 yield item, cosine, *best
 
 

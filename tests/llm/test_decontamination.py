@@ -60,6 +60,17 @@ def test_short_copies_are_found_among_words_of_a_large_benchmark(spark):
     assert {(i, i) for i in range(len(items))} <= got and len(got) < 1.1 * len(items)
 
 
+def test_long_excerpts_are_found_without_the_answer(spark):
+    rng = random.Random(8)
+    prose = lambda n: [f"word{rng.randrange(3000)}" for _ in range(n)]
+    items = [prose(500) for _ in range(20)]
+    parts = [item[at : at + n] for item, (at, n) in zip(items, [(0, 350), (100, 200), (0, dec.EXCERPT), (37, dec.EXCERPT), (490, 8)] * 4)]
+    docs = spark.createDataFrame([(i, " ".join(prose(90) + part + prose(90))) for i, part in enumerate(parts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"]) for r in dec.find_leaks(docs, benchmark).collect())
+    assert got == [(i, i) for i in range(20) if i % 5 < 4]
+
+
 def test_the_basis_spans_the_strongest_directions(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"t{w}" for w in rng.integers(0, 90, 40) // (1 + i % 3)) for i in range(80)]
