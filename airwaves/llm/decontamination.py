@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ ANSWER_PART = 0.2
 FREQUENT, FEWEST = 0.2, 4
 #: Words of a document looked at together, which bounds the memory for long texts.
 PIECE = 1 << 14
+#: Passages of the benchmark looked for together, which bounds the memory for large benchmarks.
+PASSAGES = 1 << 11
 
 _WORD = re.compile(r"\w+")
 
@@ -281,32 +284,52 @@ class Index:
                 yield item, cosine, *best
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The benchmark items that documents hold: ``doc_id``, ``item_id``, ``cosine``, ``in_order``, ``answer``.
+def _groups(benchmark: DataFrame) -> Iterator[list[tuple]]:
+    """The items (``item_id``, ``text``) that have words, in groups of ``PASSAGES`` passages; the last item may exceed that."""
+    group, passages = [], 0
+    for item_id, text in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
+        if length := len(words(text)):
+            group.append((item_id, text))
+            passages += -(-length // PASSAGE)
+        if passages >= PASSAGES:
+            yield group
+            group, passages = [], 0
+    if group:
+        yield group
 
-    ``in_order`` is the share of the item's words found in order, ``answer`` that of its
-    answer. One row per row of ``docs`` and item; documents without a match have none.
-    Null and empty texts and items match nothing. The benchmark, which a person could
-    read, is held by the driver and every worker; documents are only streamed.
-    """
-    ship_package(docs.sparkSession)
-    listed = [(r["item_id"], words(r["text"])) for r in benchmark.select("item_id", "text").where("text is not null").collect()]
-    listed = [(i, w) for i, w in listed if w]
-    schema = StructType(
-        [docs.schema["doc_id"], benchmark.schema["item_id"], *[StructField(n, DoubleType()) for n in ("cosine", "in_order", "answer")]]
-    )
-    if not listed:
-        return docs.sparkSession.createDataFrame([], schema)
-    terms = Terms([w for _, w in listed])
+
+def _find_group(docs: DataFrame, group: list[tuple], item_schema: StructType, schema: StructType) -> DataFrame:
+    """``find_leaks`` for one group of items."""
+    terms = Terms([words(text) for _, text in group])
     weights = rarity(docs, terms)
-    index = Index([terms.read(" ".join(w)) for _, w in listed], weights, latent_space(benchmark, terms, weights))
+    basis = latent_space(docs.sparkSession.createDataFrame(group, item_schema), terms, weights)
+    index = Index([terms.read(text) for _, text in group], weights, basis)
+    item_ids = [item_id for item_id, _ in group]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(row, *match) for row, text in enumerate(batch.column(1)) for match in index.matches(terms.read(text.as_py()))]
             if found:
                 rows, items, *shares = zip(*found)
-                ids = pa.array([listed[i][0] for i in items])
+                ids = pa.array([item_ids[i] for i in items])
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), ids, *map(pa.array, shares)], schema.names)
 
     return docs.select("doc_id", "text").where(F.col("text").isNotNull()).mapInArrow(search, schema)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The benchmark items that documents hold: ``doc_id``, ``item_id``, ``cosine``, ``in_order``, ``answer``.
+
+    ``in_order`` is the share of the item's words found in order, ``answer`` that of its
+    answer. One row per row of ``docs`` and item; documents without a match have none.
+    Null and empty texts and items match nothing. Items are looked for in groups of
+    bounded size, each of which reads the documents anew, so the memory of the driver and
+    the workers does not grow with the benchmark.
+    """
+    ship_package(docs.sparkSession)
+    schema = StructType(
+        [docs.schema["doc_id"], benchmark.schema["item_id"], *[StructField(n, DoubleType()) for n in ("cosine", "in_order", "answer")]]
+    )
+    item_schema = benchmark.select("item_id", "text").schema
+    found = [_find_group(docs, group, item_schema, schema) for group in _groups(benchmark)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)

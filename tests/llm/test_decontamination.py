@@ -71,6 +71,18 @@ def test_long_excerpts_are_found_without_the_answer(spark):
     assert got == [(i, i) for i in range(20) if i % 5 < 4]
 
 
+def test_large_benchmarks_are_searched_in_groups_of_bounded_size(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [[f"word{rng.randrange(2000)}" for _ in range(rng.choice([20, 150]))] for _ in range(50)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "id long, text string").repartition(3)
+    sizes, build = [], dec.Index.__init__
+    monkeypatch.setattr(dec.Index, "__init__", lambda self, *parts: (build(self, *parts), sizes.append(len(self.owner)))[0])
+    monkeypatch.setattr(dec, "PASSAGES", 40)
+    found = dec.find_leaks(table.withColumnRenamed("id", "doc_id"), table.withColumnRenamed("id", "item_id"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(50)]
+    assert len(sizes) > 1 and max(sizes) < 40 + 3
+
+
 def test_the_basis_spans_the_strongest_directions(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"t{w}" for w in rng.integers(0, 90, 40) // (1 + i % 3)) for i in range(80)]
