@@ -76,6 +76,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back.
+
+    Like a checkpoint this cuts the lineage. Spark also learns the table's real size, by which it
+    chooses joins; after a checkpoint it goes on with estimates, which self-joins in a loop blow up.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate tables, inside the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
