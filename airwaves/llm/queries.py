@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from airwaves.llm import decontamination, language_id, mixing, personal_data, secret_scan, sharding, simhash, spans, warc
+from airwaves.llm import decontamination, language_id, maxent, mixing, personal_data, secret_scan, sharding, simhash, spans, warc
 from airwaves.session import work_dir
 from airwaves.tables import read_table
 
@@ -124,3 +124,13 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         rates.alias("rate"),
         mixing.copies(rates, F.col("doc_id")).alias("copies"),
     )
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is, by a language model learned from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model, counts = maxent.train(docs.where(~held_out))
+    return maxent.score(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
