@@ -1,8 +1,8 @@
 """Scoring texts with a maximum-entropy language model over hashed features.
 
 A word's probability after the words before it is that of its class times that of the word within
-its class. The class softmax has a weight vector for every hashed feature: the last word, the two
-before it each on their own (skips), the last two together, and the classes of the last three.
+its class. The class softmax has a weight vector for every hashed feature: the last word, the one before
+it on its own (a skip), both together, and the classes of the last three.
 Within a class the softmax has a bias per word, and its best fit is the word's share of the
 class, with one count for every word and for the unseen.
 
@@ -16,12 +16,14 @@ documents, and the steps are averaged per feature.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from airwaves.session import ship_package, store
@@ -32,8 +34,10 @@ CLASSES = 16
 #: Buckets of each feature, of word endings, and of neighbours on one side.
 BUCKETS, ENDINGS, NEIGHBOURS = 1 << 14, 1 << 12, 64
 #: Tokens in a gradient step, and its size.
-STEP, RATE = 2048, 0.3
-FEATURES = 5
+STEP, RATE = 8192, 0.3
+FEATURES = 4
+#: Bytes of text that a worker takes apart at once, and distinct words that it counts before passing them on.
+PIECE, COUNTED = 1 << 22, 1 << 18
 #: Closes every text. No word holds a line break.
 END = b"\n"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -58,20 +62,21 @@ def _hash(values: np.ndarray, seed: int, buckets: int) -> np.ndarray:
 
 
 class _Tokens:
-    """The tokens of one batch of texts: positions in ``unique``, and the text and place of each."""
-
-    def __init__(self, texts: list[bytes]):
-        words, sizes = [], []
-        for text in texts:
-            found = text.lower().split()
-            words += found
-            words.append(END)
-            sizes.append(len(found) + 1)
-        coded = pa.array(words, pa.large_binary()).dictionary_encode()
-        self.ids = coded.indices.to_numpy()
-        self.unique = coded.dictionary.to_pylist()
-        self.text = np.repeat(np.arange(len(sizes)), sizes)
-        self.place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    """The tokens of some texts: positions in ``unique``, and the text and place of each."""
+
+    def __init__(self, texts: pa.Array):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = split.flatten()
+        filled = pc.binary_length(words).to_numpy() > 0  # white space at either end of a text leaves an empty word
+        text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[filled]
+        coded = words.filter(pa.array(filled)).dictionary_encode()
+        self.unique = [*coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), END]
+        sizes = np.bincount(text, minlength=len(texts)) + 1
+        ends = np.cumsum(sizes)
+        self.ids = np.full(len(text) + len(texts), len(self.unique) - 1)
+        self.ids[np.arange(len(text)) + text] = coded.indices.to_numpy()
+        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.place = np.arange(len(self.ids)) - np.repeat(ends - sizes, sizes)
         self.hashes = np.array([zlib.crc32(w) for w in self.unique], np.uint64)
 
     def before(self, values: np.ndarray, lag: int, start: int, end: int) -> np.ndarray:
@@ -86,10 +91,10 @@ def word_classes(words: list[bytes], model: Model) -> np.ndarray:
 
 
 def _features(tokens: _Tokens, classes: np.ndarray, start: int, end: int) -> list[np.ndarray]:
-    one, two, three = (tokens.before(tokens.hashes, lag, start, end) for lag in (1, 2, 3))
+    one, two = (tokens.before(tokens.hashes, lag, start, end) for lag in (1, 2))
     kinds = sum(tokens.before(classes + 1, lag, start, end) * (CLASSES + 1) ** (lag - 1) for lag in (1, 2, 3))
     pair = one * np.uint64(31) + two
-    return [_hash(v, seed, BUCKETS) for seed, v in enumerate((one, two, three, pair, kinds), 1)]
+    return [_hash(v, seed, BUCKETS) for seed, v in enumerate((one, two, pair, kinds), 1)]
 
 
 def _class_chances(model: Model, features: list[np.ndarray]) -> np.ndarray:
@@ -102,16 +107,35 @@ def _class_chances(model: Model, features: list[np.ndarray]) -> np.ndarray:
 
 
 def _texts(docs: DataFrame, *keep: str) -> DataFrame:
-    return docs.select(*keep, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Tokens]]:
+    """Batches cut to about ``PIECE`` bytes of text (the last column), with their tokens."""
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1)
+        part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // PIECE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-2))
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            yield batch.slice(start, end - start), _Tokens(texts.slice(start, end - start))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all texts of ``docs``; every text adds one ``END``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = _Tokens(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.unique, pa.binary()), pa.array(np.bincount(tokens.ids), pa.int64())], ["word", "n"])
+        counts = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+        for _, tokens in _pieces(batches):
+            for word, n in zip(tokens.unique, np.bincount(tokens.ids, minlength=len(tokens.unique)).tolist()):
+                counts[word] += n
+            if len(counts) > COUNTED:
+                yield counted()
+                counts.clear()
+        yield counted()
 
     return _texts(docs).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -125,7 +149,7 @@ def _sum_over_tasks(docs: DataFrame, work: Callable[[Iterator[_Tokens]], tuple[n
     names = [f"v{k}" for k in range(CLASSES)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, vectors = work(_Tokens(b.column(0).to_pylist()) for b in batches)
+        rows, vectors = work(tokens for _, tokens in _pieces(batches))
         columns = [pa.array(np.ascontiguousarray(v), pa.float32()) for v in vectors.T]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *columns], ["row", *names])
 
@@ -249,8 +273,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, texts = _Tokens(batch.column(2).to_pylist()), batch.num_rows
+        for batch, tokens in _pieces(batches):
+            texts = batch.num_rows
             classes = word_classes(tokens.unique, model)
             seen = np.array([model.counts.get(w, 0) for w in tokens.unique])
             known = seen > 0
