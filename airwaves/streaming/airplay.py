@@ -12,7 +12,7 @@ allowance has passed:
 * :func:`load_log_stream` - every micro-batch merged into the warehouse as one new version;
 * :func:`collect_page_stream` - every micro-batch of pages appended to the log in one commit.
 
-The per-key logic of the first three is a small pandas function run by
+The per-key logic of the first two is a small pandas function run by
 ``applyInPandasWithState``; windows and de-duplication of repeated rows are
 Spark's own streaming operators.
 """
@@ -156,64 +156,45 @@ def new_song_alerts(log_stream: DataFrame, song: DataFrame, year: int = 2017) ->
 
 # -- hourly airplay -------------------------------------------------------------------------
 
-_HOURLY_OUT = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("airings", T.LongType()),
-        T.StructField("scans", T.LongType()),
-    ]
-)
-_HOURLY_STATE = T.StructType(
-    [T.StructField("airings", T.ArrayType(T.StringType())), T.StructField("scans", T.ArrayType(T.StringType()))]
-)
-
-
-def _hourly_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per (station, play date): the day's airing keys and scan keys, by hour."""
-    station = key[0]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    airings, scans = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
-    pdf = pd.concat(list(batches))
-    hour_text = pdf["play_ts"].dt.floor("h").astype(str)
-    airings.update((hour_text + "|" + pdf["contentid"].astype(str) + "|" + pdf["play_ts"].astype(str)).tolist())
-    scans.update((hour_text + "|" + pdf["scan_ts"].astype(str)).tolist())
-    state.update((sorted(airings), sorted(scans)))
-    state.setTimeoutTimestamp(max(_day_end_ms(pdf), state.getCurrentWatermarkMs() + 1))
-    touched = sorted(set(hour_text.tolist()))
-    count_a = pd.Series([k.split("|", 1)[0] for k in airings]).value_counts()
-    count_s = pd.Series([k.split("|", 1)[0] for k in scans]).value_counts()
-    yield pd.DataFrame(
-        {
-            "station": [station] * len(touched),
-            "window_start": pd.to_datetime(touched),
-            "airings": [int(count_a.get(h, 0)) for h in touched],
-            "scans": [int(count_s.get(h, 0)) for h in touched],
-        }
-    )
-
-
-def hourly_airplay(log_stream: DataFrame, lateness: str = "8 days", year: int = 2017) -> DataFrame:
+def hourly_airplay(log_stream: DataFrame, closings: DataFrame | None = None, lateness: str = "8 days", year: int = 2017) -> DataFrame:
     """Per station and one-hour window of play time: distinct airings and distinct scans.
 
-    Repeated records and rescans change nothing (sets of keys). State is kept
-    per (station, play date) - one call per station-day handles its hours with
-    pandas - and dropped once the watermark (largest play time minus
-    ``lateness``) passes the day's end. Update mode: each micro-batch emits the windows it changed, with
-    their counts so far; the last emission of a window is its final count.
+    Append mode: a window comes out once, when the watermark (largest play time minus ``lateness``) has
+    passed its end, and its state goes then. Until then it keeps its airings and scans as sets, so repeated records
+    and rescans change nothing. The last windows of a finite stream never get there; a row in ``closings``
+    (see :func:`read_closings`) closes them.
     """
-    ship_package(log_stream.sparkSession)
-    good = good_stream(log_stream, year).withWatermark("event", lateness)
-    rows = good.select(
-        "station", F.to_date("play_ts").alias("_day"), "contentid", "play_ts", "scan_ts", "event",
+    rows = good_stream(log_stream, year).select("event", "station", "contentid", "play_ts", "scan_ts")
+    if closings is not None:
+        rows = rows.unionByName(closings.select("event"), allowMissingColumns=True)
+    counted = (
+        rows.withWatermark("event", lateness)
+        .groupBy("station", F.window("event", "1 hour").alias("w"))
+        .agg(F.collect_set(F.struct("contentid", "play_ts")).alias("airings"), F.collect_set("scan_ts").alias("scans"))
     )
-    return rows.groupBy("station", "_day").applyInPandasWithState(
-        _hourly_day, _HOURLY_OUT, _HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    # Closing rows have no scan. A condition on the station would remove them before they move the watermark.
+    return counted.where(F.size("scans") > 0).select(
+        "station",
+        F.timestamp_add("SECOND", F.unix_seconds("w.start"), F.expr(_EPOCH_NTZ)).alias("window_start"),
+        F.size("airings").cast("long").alias("airings"),
+        F.size("scans").cast("long").alias("scans"),
     )
 
 
+_CLOSING = T.StructType([T.StructField("event", T.TimestampType())])
+
+
+def read_closings(spark: SparkSession, path: str) -> DataFrame:
+    """The folder ``path`` as a stream of closing rows; it is made if :func:`close_windows` has not been there yet."""
+    spark.createDataFrame([], _CLOSING).write.mode("append").parquet(path)
+    return spark.readStream.schema(_CLOSING).parquet(path)
+
+
+def close_windows(spark: SparkSession, path: str) -> None:
+    """Announce the end of a stream: once its query has read this row, no window stays open, and later rows are too late."""
+    spark.sql("SELECT TIMESTAMP'9999-12-01 00:00:00Z' AS event").write.mode("append").parquet(path)
+
+
 # -- ingest lag --------------------------------------------------------------------------
 
 def ingest_lag_windows(log_stream: DataFrame, lateness: str = "1 day") -> DataFrame:
