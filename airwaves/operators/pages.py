@@ -239,9 +239,12 @@ def _parse_pages(pages: DataFrame, keys: list[str], results: list[T.StructField]
     """The rows that ``parse(html)`` gives for each page, each with the page's ``keys``.
 
     Keys pass through Arrow unchanged; instants do so as microseconds, so no session
-    time zone touches them. Each partition of ``pages`` is parsed by one task.
+    time zone touches them. Parsing a page costs far more than moving it, so pages are first dealt out
+    evenly to as many tasks as shuffles have.
     """
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     instants = {k for k in keys if isinstance(pages.schema[k].dataType, T.TimestampType)}
     sent = pages.select(*[F.unix_micros(k).alias(k) if k in instants else k for k in keys], "html")
     schema = T.StructType([sent.schema[k] for k in keys] + results)
@@ -255,7 +258,7 @@ def _parse_pages(pages: DataFrame, keys: list[str], results: list[T.StructField]
             columns += [pa.array([row[j] for _, row in found], types.field(f.name).type) for j, f in enumerate(results)]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    parsed = sent.mapInArrow(run, schema)
+    parsed = sent.repartition(tasks).mapInArrow(run, schema)
     return parsed.select(*[F.timestamp_micros(c).alias(c) if c in instants else c for c in schema.names])
 
 

@@ -338,15 +338,15 @@ def log_ingest_lag(decoded: DataFrame) -> DataFrame:
 
 def corrupt_record_report(log: DataFrame) -> DataFrame:
     """Per UTC append day: records, corrupt ones, objects missing a key, and repeated rows."""
-    per_seq = log.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("record").alias("record"), F.min("appended_at").alias("appended_at")
-    )
     corrupt = is_corrupt("record")
+    # Copies of a record agree, so its flags are found before the rows are brought together.
+    per_seq = (
+        log.select("seq", "appended_at", corrupt.alias("_corrupt"), missing_key("record").alias("_lacks"))
+        .groupBy("seq")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("appended_at").alias("appended_at"), F.max("_corrupt").alias("_corrupt"), F.max("_lacks").alias("_lacks"))
+    )
     flagged = per_seq.select(
-        F.to_date(utc_wall_clock("appended_at")).alias("day"),
-        corrupt.alias("_corrupt"),
-        (~corrupt & missing_key("record")).alias("_missing"),
-        "_rows",
+        F.to_date(utc_wall_clock("appended_at")).alias("day"), "_corrupt", (~F.col("_corrupt") & F.col("_lacks")).alias("_missing"), "_rows"
     )
     return flagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),

@@ -25,7 +25,7 @@ from airwaves.schemas import TEXT_COLUMNS
 from airwaves.session import checkpoint, work_dir
 from airwaves.sources import stations as st
 from airwaves.sources.pages import fetch_pages, http_get, store_pages
-from airwaves.sources.playlog import PlayLog, decode_log
+from airwaves.sources.playlog import PlayLog, decode_log, decode_records
 from airwaves.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def _store(spark: SparkSession, d: str, name: str, empty: bool = False) -> load.
     return load.WarehouseStore(spark, work_dir(spark, name), base=base, new=True)
 
 
-def _typed(spark: SparkSession, d: str) -> DataFrame:
-    return type_staging(decode_log(_log(spark, d), keep=("appended_at", "record")))
+def _typed(spark: SparkSession, d: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return type_staging(decode_log(_log(spark, d), keep))
 
 
 def _good(spark: SparkSession, d: str) -> DataFrame:
@@ -88,8 +88,8 @@ def parse_play_times(spark: SparkSession, d: str, year: int = 2017) -> DataFrame
 
 def quarantine_bad_log_rows(spark: SparkSession, d: str) -> DataFrame:
     """Records a load would reject, with the raw text and the first fault found."""
-    t = _typed(spark, d)
-    return t.where(F.col("reason").isNotNull()).select("seq", "record", "reason")
+    rejected = type_staging(decode_records(_log(spark, d), keep=("record",))).where(F.col("reason").isNotNull())
+    return rejected.select("seq", "record", "reason").distinct()
 
 
 def stage_play_log(spark: SparkSession, d: str) -> DataFrame:
@@ -241,13 +241,8 @@ def _pages(spark: SparkSession, d: str, table: str = "fetched_pages") -> DataFra
     return read_table(spark, d, table)
 
 
-def _bodies(spark: SparkSession, d: str, table: str = "fetched_pages") -> DataFrame:
-    """Pages to be parsed. Parsing costs far more than moving a page, so they are dealt out evenly."""
-    return _pages(spark, d, table).repartition("page_id")
-
-
 def _page_counts(spark: SparkSession, d: str, table: str = "fetched_pages") -> DataFrame:
-    return pg.page_track_counts(_bodies(spark, d, table), keys=["page_id", "station", "fetched_at", "status"])
+    return pg.page_track_counts(_pages(spark, d, table), keys=["page_id", "station", "fetched_at", "status"])
 
 
 def stamp_scan_time(spark: SparkSession, d: str) -> DataFrame:
@@ -257,17 +252,17 @@ def stamp_scan_time(spark: SparkSession, d: str) -> DataFrame:
 
 def extract_play_date(spark: SparkSession, d: str) -> DataFrame:
     """Each page's play date: first span of the first date header, or ''."""
-    return pg.extract_play_date(_bodies(spark, d))
+    return pg.extract_play_date(_pages(spark, d))
 
 
 def extract_page_tracks(spark: SparkSession, d: str) -> DataFrame:
     """One row per track container of each page, raw (NULL where an element is missing)."""
-    return pg.extract_tracks(_bodies(spark, d))
+    return pg.extract_tracks(_pages(spark, d))
 
 
 def carry_forward_track_fields(spark: SparkSession, d: str) -> DataFrame:
     """Extracted tracks with missing title, artist and time carried forward within the page."""
-    return pg.carry_forward(pg.extract_tracks(_bodies(spark, d)))
+    return pg.carry_forward(pg.extract_tracks(_pages(spark, d)))
 
 
 def count_tracks_per_page(spark: SparkSession, d: str) -> DataFrame:
@@ -277,7 +272,7 @@ def count_tracks_per_page(spark: SparkSession, d: str) -> DataFrame:
 
 def missing_artist_fill_report(spark: SparkSession, d: str) -> DataFrame:
     """Per station: tracks without an artist element and what carrying forward made of them."""
-    raw = pg.extract_tracks(_bodies(spark, d), keys=["page_id", "station"])
+    raw = pg.extract_tracks(_pages(spark, d), keys=["page_id", "station"])
     flagged = raw.withColumn("_missing", F.col("trackartist").isNull())
     carried = pg.carry_forward(flagged)
 
@@ -299,7 +294,7 @@ def page_fetch_health(spark: SparkSession, d: str) -> DataFrame:
 
 def station_page_drift(spark: SparkSession, d: str) -> DataFrame:
     """Per station: pages whose tracks all lack a title, as after a redesign of the station's page."""
-    pages = _bodies(spark, d).unionByName(_bodies(spark, d, "later_pages"))
+    pages = _pages(spark, d).unionByName(_pages(spark, d, "later_pages"))
     return reports.station_page_drift(pg.page_track_counts(pages, keys=["page_id", "station", "fetched_at"]))
 
 
@@ -327,12 +322,14 @@ def _plays(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _airings(spark: SparkSession, d: str) -> DataFrame:
-    return airings_from_plays(_plays(spark, d))
+    """Airings without their number of records, which alone would change with repeated log rows."""
+    rows = good_rows(type_staging(decode_records(_log(spark, d))))
+    return airings_from_plays(good_plays(rows)).drop("records")
 
 
 def airings_from_log(spark: SparkSession, d: str) -> DataFrame:
     """One row per airing (station, content id, play time) with its scans and records."""
-    return _airings(spark, d)
+    return airings_from_plays(_plays(spark, d).drop("tracktitle", "trackartist"))
 
 
 def station_daily_spins(spark: SparkSession, d: str) -> DataFrame:
@@ -623,7 +620,7 @@ def recover_drifted_tracks(
     spark: SparkSession, d: str, title: str = "song-title", artist: str = "song-artist"
 ) -> DataFrame:
     """Extract the tracks of redesigned pages with their new classes, and append them to the log."""
-    pages = _bodies(spark, d, "later_pages")
+    pages = _pages(spark, d, "later_pages")
     counts = pg.page_track_counts(pages)
     drifted = checkpoint(pages.join(counts.where("tracks > 0 AND titled = 0").select("page_id"), "page_id", "left_semi"))
     markup = replace(pg.DEFAULT_MARKUP, title=title, artist=artist)

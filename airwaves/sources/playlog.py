@@ -2,8 +2,7 @@
 
 Log rows are ``(seq, appended_at, record)``; ``record`` is a JSON object with the
 string keys of :data:`airwaves.schemas.LOG_KEYS`. Rows sharing a ``seq`` are copies
-of one record (a repeated write), so every reader first reduces the log to one
-row per ``seq``.
+of one record (a repeated write), and count once.
 """
 
 from __future__ import annotations
@@ -12,22 +11,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
-from airwaves.schemas import LOG_KEYS, LOG_TABLE, TEXT_COLUMNS
+from airwaves.schemas import LOG_KEYS, LOG_TABLE
 from airwaves.sources.commits import CommitLog
 
-# A record is one JSON object: after optional white space it opens with '{' and closes with '}'.
-_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*\z"
-
-
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per ``seq``.
-
-    Rows with equal ``seq`` are copies of one record, so a distinct over the whole
-    row leaves one per ``seq``; it runs as a hash aggregate on the row itself
-    (combined before the shuffle), where keeping "any one" per key would need a
-    sort-based aggregate over the record text.
-    """
-    return log.select("seq", "appended_at", "record").distinct()
+_OPENS = r"^\s*\{"
+# Standard JSON only: the parser would otherwise take single quotes and numbers such as NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+_FIELDS = T.StructType([T.StructField(k, T.StringType()) for k, _c in (*LOG_KEYS, ("_broken", ""))])
 
 
 def _more_than_one(rec: Column) -> Column:
@@ -41,10 +31,15 @@ def _more_than_one(rec: Column) -> Column:
     return ~ends_first & (F.coalesce(elements, F.lit(0)) != 1)
 
 
+def _is_broken(rec: Column, parsed: Column) -> Column:
+    """True unless ``rec``, which gave ``parsed``, is one JSON object and nothing else."""
+    return parsed.isNull() | parsed["_broken"].isNotNull() | ~rec.rlike(_OPENS) | _more_than_one(rec)
+
+
 def is_corrupt(record: Column | str) -> Column:
     """True when the text is not a single JSON object (NULL, torn, an array, trailing text...)."""
     rec = F.col(record) if isinstance(record, str) else record
-    return rec.isNull() | F.json_object_keys(rec).isNull() | ~rec.rlike(_ONE_OBJECT) | _more_than_one(rec)
+    return _is_broken(rec, F.from_json(rec, _FIELDS, _STRICT))
 
 
 def missing_key(record: Column | str) -> Column:
@@ -59,48 +54,25 @@ def decode_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every distinct ``seq`` of the log into ``seq``, the seven text fields, ``corrupt``.
 
     Keys are matched case-sensitively; a missing key or JSON null gives ''. A
-    corrupt record (not a single JSON object) gives '' in every field, so it can
+    corrupt record (not a single object in standard JSON) gives '' in every field, so it can
     never borrow values from another record. ``keep`` names extra log columns to
     carry along (``appended_at``, ``record``).
 
-    ``json_tuple`` parses each record once and yields the seven values as plain
-    columns, so later conversions and filters refer to those columns instead of
-    repeating the parse.
+    Rows with equal ``seq`` are copies of one record. They are removed after decoding, so
+    only the columns asked for are shuffled, and not the record text.
     """
-    return decode_records(distinct_records(log), keep)
+    return decode_records(log, keep).distinct()
 
 
 def decode_records(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode log rows as they are, one output row per input row (no reduction by ``seq``).
 
-    For streams, where repeated rows are removed by a bounded-state step instead.
+    For work that repeated rows do not change, and for streams, where a bounded-state step removes them.
     """
-    keys = [k for k, _c in LOG_KEYS]
-    raw = recs.select(
-        "seq", "appended_at", "record",
-        F.json_tuple("record", *keys).alias(*[f"_{c}" for c in TEXT_COLUMNS]),
-    )
-    # json_tuple yields all NULLs for text it cannot parse, so only then is the
-    # record parsed a second time to tell a broken record from an object without
-    # any of the keys; ordinary records are parsed once.
-    no_values = F.coalesce(*[F.col(f"_{c}") for c in TEXT_COLUMNS]).isNull()
-    rec = F.col("record")
-    corrupt = (
-        rec.isNull()
-        | ~rec.rlike(_ONE_OBJECT)
-        | _more_than_one(rec)
-        | F.when(no_values, F.json_object_keys(rec).isNull()).otherwise(F.lit(False))
-    )
-    flagged = raw.withColumn("corrupt", corrupt)
-    return flagged.select(
-        "seq",
-        *[
-            F.when(F.col("corrupt"), F.lit("")).otherwise(F.coalesce(F.col(f"_{c}"), F.lit(""))).alias(c)
-            for c in TEXT_COLUMNS
-        ],
-        "corrupt",
-        *keep,
-    )
+    rec, parsed = F.col("record"), F.col("_parsed")
+    flagged = recs.withColumn("_parsed", F.from_json(rec, _FIELDS, _STRICT)).withColumn("corrupt", _is_broken(rec, parsed))
+    texts = [F.when(F.col("corrupt"), "").otherwise(F.coalesce(parsed[k], F.lit(""))).alias(c) for k, c in LOG_KEYS]
+    return flagged.select("seq", *texts, "corrupt", *keep)
 
 
 def encode_record(df: DataFrame) -> Column:

@@ -111,9 +111,20 @@ def test_only_a_single_object_decodes(spark):
         one: False, one + " \n": False, "{}": False, '{"Station":"x"}': False,
         one + one: True, one + "}": True, one + " junk }": True, one + "," + one: True,
         '{"Station":"x"}{"Station":"y"}': True, "[" + one + "]": True, one[:-3]: True, "": True, "null": True,
+        "{'Station':'x'}": True, '{"Station":"a\tb"}': True, '{"Station":"a\\tb"}': False, '{"Station":NaN}': True,
+        '{"Station":"x","Station":"y"}': False, '{"Station":"x","Other":{"a":[1]}}': False, "{Station:1}": True,
     }
     at = dt.datetime(2017, 11, 27, tzinfo=dt.timezone.utc)
     log = spark.createDataFrame([(i, at, r) for i, r in enumerate(cases)], "seq long, appended_at timestamp, record string")
     got = {r.seq: r.corrupt for r in decode_log(log).collect()}
     assert got == dict(enumerate(cases.values()))
     assert {r.seq: r.c for r in log.select("seq", is_corrupt("record").alias("c")).collect()} == got
+
+
+def test_airings_are_counted_without_moving_record_texts(spark, sf001):
+    from airwaves import queries
+
+    plan = queries.station_daily_spins(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange") :]
+    assert "record#" in below and "record#" not in plan[: plan.rindex("Exchange")]
+    assert "tracktitle" not in plan[: plan.rindex("Exchange")]
