@@ -5,13 +5,15 @@ it is being read. So every load writes complete new artist, song and play tables
 into a fresh folder beside the previous version and then appends one commit row
 naming them; readers always take the newest committed version. A load that
 stops before its commit leaves the previous version readable and unchanged, and
-a restart simply loads again into another fresh folder.
+a restart simply loads again into another fresh folder. Loads may run at the same time: one that
+finds a newer version when it commits merges its staged rows again, into that one.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -19,9 +21,11 @@ from airwaves import schemas
 from airwaves.operators import warehouse as wh
 from airwaves.operators.staging import good_rows, type_staging
 from airwaves.session import checkpoint
-from airwaves.sources.commits import CommitLog
+from airwaves.sources.commits import CommitLog, Overtaken
 from airwaves.sources.playlog import decode_log
 
+logger = logging.getLogger(__name__)
+
 
 class LoadRejected(RuntimeError):
     """Raised in fail mode when the staged log holds rows a load cannot convert."""
@@ -59,7 +63,7 @@ class WarehouseStore:
 
     ``base`` holds the tables to start from (``artist``, ``song``, ``play``) while no
     version has been committed yet, e.g. tables produced by earlier loads elsewhere;
-    without it a store starts empty.
+    without it a store starts empty. Loads that run at the same time take an object each.
     """
 
     def __init__(
@@ -70,6 +74,7 @@ class WarehouseStore:
         self.base = base
         self.commits = CommitLog(spark, f"{self.root}/_commits", new=new)
         self.made: set[str] = set()  # folders that this object has written
+        self.staged_high = 0  # the highest seq that it has staged
 
     # -- reading -----------------------------------------------------------
     def versions(self) -> list[dict]:
@@ -85,6 +90,10 @@ class WarehouseStore:
     def newest(self) -> dict | None:
         return next(iter(self.versions()), None)
 
+    def newest_commit(self) -> int:
+        """The number of the last commit of tables, 0 before the first."""
+        return max((r["number"] for r in self.commits.rows() if r["kind"] == "warehouse"), default=0)
+
     def version(self) -> int | None:
         newest = self.newest()
         return None if newest is None else int(newest["version"])
@@ -148,6 +157,7 @@ class WarehouseStore:
         obs = Observation("staging")
         self.made.add(path)
         decoded.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("seq").alias("high")).write.parquet(path)
+        self.staged_high = max(self.staged_high, obs.get["high"] or 0)
         self.commits.commit({"kind": "staging", "path": path, "seq_high": obs.get["high"]})
         return cleared, int(obs.get["rows"]), path
 
@@ -182,14 +192,17 @@ class WarehouseStore:
         play_id_high: int = 0,
         batch: int | None = None,
         play_folders: list[str] | None = None,
+        after: int | None = None,
     ) -> int:
         """Commit the tables written under ``folder`` as the newest version; returns its number.
 
+        Raises ``Overtaken`` if there is a version that the tables were not built on: one committed after
+        number ``after``, by default after the newest that this object has seen.
+
         ``play_folders`` lists the play table's folders when it is the previous
         version's folders plus this load's new plays; by default ``folder/play``. The
         list is a file of its own, so commit rows stay small however many loads there were.
         """
-        staged = self.commits.latest(kind="staging") or {}
         version = (self.version() or 0) + 1
         self.commits.commit(
             {
@@ -201,8 +214,9 @@ class WarehouseStore:
                 "quarantine": quarantine or "",
                 "play_id_high": int(play_id_high),
                 "batch": batch,
-                "seq_high": max(self.seq_high(), staged.get("seq_high") or 0),
-            }
+                "seq_high": max(self.seq_high(), self.staged_high),
+            },
+            after=self.newest_commit() if after is None else after,
         )
         return version
 
@@ -270,22 +284,31 @@ def refresh_warehouse(
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    spark = log.sparkSession
-    current = store.tables()
-    play_start = store.play_id_high()
     cleared, staged, typed = stage_play_log(log, store, year)
     rejects = typed.where(F.col("reason").isNotNull()).select("seq", "record", "reason")
-    folder = store.new_version_folder()
     if on_error == "fail":
         if rejects.limit(1).count() > 0:
             raise LoadRejected("the staged log holds rows that cannot be converted")
         rejected, quarantine_path = 0, None
     else:
-        quarantine_path = f"{folder}/quarantine"
+        quarantine_path = f"{store.new_version_folder()}/quarantine"
         obs = Observation("quarantine")
         rejects.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(quarantine_path)
         rejected = int(obs.get["rows"])
-    good = good_rows(typed)
+    while True:
+        try:
+            report = _merge(good_rows(typed), store, quarantine_path, batch)
+            return replace(report, staged=staged, rejected=rejected, staging_rows_cleared=cleared)
+        except Overtaken as newer:
+            logger.info("Merging again: %s", newer)
+
+
+def _merge(good: DataFrame, store: WarehouseStore, quarantine_path: str | None, batch: int | None) -> LoadReport:
+    """Merge good staged rows into the newest tables and publish them; the counts of these steps."""
+    after = store.newest_commit()
+    current = store.tables()
+    play_start = store.play_id_high()
+    folder = store.new_version_folder()
 
     artists = wh.new_artists(good, current["artist"])
     artist_all = current["artist"].unionByName(artists.select("id", "name"))
@@ -318,13 +341,13 @@ def refresh_warehouse(
     play_new.observe(play_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/play")
     plays_added = plays.count()
     old_plays = current["play"].count()
-    version = store.publish(folder, quarantine_path, play_start + plays_added, batch, play_folders)
+    version = store.publish(folder, quarantine_path, play_start + plays_added, batch, play_folders, after)
 
     written = int(play_obs.get["rows"])
     play_rows = written if previous_play is None else old_plays + written
     return LoadReport(
-        staged=staged,
-        rejected=rejected,
+        staged=0,
+        rejected=0,
         artists_added=artists.count(),
         songs_added=songs.count(),
         plays_added=plays_added,
@@ -332,5 +355,4 @@ def refresh_warehouse(
         duplicates_removed=old_plays + plays_added - play_rows,
         play_rows=play_rows,
         version=version,
-        staging_rows_cleared=cleared,
     )

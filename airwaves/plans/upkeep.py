@@ -50,6 +50,8 @@ def maintain_warehouse(store: WarehouseStore, keep: int = 2) -> UpkeepReport:
     if old:
         store.commits.commit({"kind": "upkeep", "version": kept[-1]["version"]})
         report.dropped_versions = [r["version"] for r in old]
+    # Loads that committed meanwhile count; those still under way start again from the merged files.
+    store.commits.refresh()
     staging = store.commits.latest(kind="staging")
     needed = {path for row in store.versions() for path in _in_use(store, row)} | {staging["path"] if staging else ""}
 
@@ -71,7 +73,7 @@ def maintain_warehouse(store: WarehouseStore, keep: int = 2) -> UpkeepReport:
 def _written(store: WarehouseStore) -> set[str]:
     """The folders of all loads: one per staging copy, and one per version with a part for each table."""
     rows = store.commits.rows()
-    tables = {r["artist"].rpartition("/")[0] for r in rows if r["kind"] == "warehouse"}
+    tables = {path.rpartition("/")[0] for r in rows if r["kind"] == "warehouse" for path in (r["artist"], r["quarantine"]) if path}
     return tables | {r["path"] for r in rows if r["kind"] == "staging"} | store.made
 
 

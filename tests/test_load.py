@@ -128,3 +128,45 @@ def test_airings_are_counted_without_moving_record_texts(spark, sf001):
     below = plan[plan.rindex("Exchange") :]
     assert "record#" in below and "record#" not in plan[: plan.rindex("Exchange")]
     assert "tracktitle" not in plan[: plan.rindex("Exchange")]
+
+
+def test_loads_at_the_same_time_lose_nothing(spark):
+    from concurrent.futures import ThreadPoolExecutor
+    from threading import Barrier
+
+    from airwaves.plans import load
+
+    root = _store(spark).root
+    log, stores, ready = _log(spark), [WarehouseStore(spark, root) for _ in range(3)], Barrier(3)
+
+    def run(k):
+        stores[k].tables()  # all start from the same, empty state
+        ready.wait()
+        return load.refresh_warehouse(log.where(f"seq % 3 = {k}"), stores[k])
+
+    with ThreadPoolExecutor(3) as pool:
+        reports = list(pool.map(run, range(3)))
+    assert sorted(r.version for r in reports) == [1, 2, 3]
+    tables, once = WarehouseStore(spark, root).tables(), _store(spark)
+    refresh_warehouse(log, once)
+    for name, columns in (("artist", ["name"]), ("play", ["scantime", "station", "contentid", "playtime"])):
+        got, expected = (sorted(tuple(r) for r in t[name].select(columns).collect()) for t in (tables, once.tables()))
+        assert got == expected
+    ids = [r.id for r in tables["play"].collect()]
+    assert len(set(ids)) == len(ids)
+
+
+def test_a_commit_number_is_taken_once(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from airwaves.sources.commits import CommitLog, Overtaken
+
+    path = _store(spark).root
+    logs = [CommitLog(spark, path) for _ in range(6)]
+    with ThreadPoolExecutor(6) as pool:
+        numbers = list(pool.map(lambda c: [c.commit({"kind": "staging", "path": "x"}) for _ in range(3)], logs))
+    assert sorted(n for own in numbers for n in own) == list(range(1, 19))
+    late = CommitLog(spark, path)
+    assert late.commit({"kind": "warehouse"}, after=0) == 19
+    with pytest.raises(Overtaken):
+        logs[0].commit({"kind": "warehouse"}, after=0)
