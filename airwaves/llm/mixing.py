@@ -4,13 +4,14 @@ A classifier learned from a labelled table gives every document a posterior over
 domains. Each document then gets a rate, the number of times it should be read in
 training, such that the expected tokens of each domain meet its target share. The rates are
 found by least squares: projected gradient descent with momentum from rate 1, where
-rates stay between 0 and ``MOST``. The gradient needs only one total per domain, so
+no rate falls below 0. The gradient needs only one total per domain, so
 every round is one aggregation, and a document's rate follows from its posterior and
 the rounds' few numbers.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,14 +19,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from airwaves.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 #: Words that the classifier knows, chosen by how much their presence tells of the domain.
 TELLING = 150
 #: Labelled documents that the classifier learns from, at most; they are chosen by a hash of their id.
 LABELLED = 20_000
-#: Times that a document may be read. Repeating a few documents further would not mend a domain that is all but absent.
-MOST = 10.0
 #: Rounds of gradient descent at most, and the relative error at which it ends.
 ROUNDS, CLOSE = 60, 1e-4
+#: No limit on how often a document may be read.
+ANY = float("inf")
 
 
 def tokens(text: Column) -> Column:
@@ -128,12 +131,12 @@ def _descend(posterior: Column, steps: list[list[float]], most: float) -> Column
     return F.aggregate(F.array(*taken), start, step)
 
 
-def rate(posterior: Column, steps: list[list[float]], most: float = MOST) -> Column:
+def rate(posterior: Column, steps: list[list[float]], most: float = ANY) -> Column:
     """A document's rate after the given gradient ``steps``, each of one number per domain."""
     return _descend(posterior, steps, most)["rate"]
 
 
-def fit_rates(docs: DataFrame, targets: list[float], rounds: int = ROUNDS, most: float = MOST) -> list[list[float]]:
+def fit_rates(docs: DataFrame, targets: list[float], rounds: int = ROUNDS, most: float = ANY) -> list[list[float]]:
     """Gradient steps after which ``rate`` gives expected domain tokens in the proportions ``targets``.
 
     ``docs`` has ``tokens`` (a count) and ``posterior``, and is read once per round, so it should
@@ -166,6 +169,18 @@ def fit_rates(docs: DataFrame, targets: list[float], rounds: int = ROUNDS, most:
     return steps[: best[1]]
 
 
+def reached(docs: DataFrame, steps: list[list[float]], most: float = ANY) -> tuple[float, list[float]]:
+    """What the rates that ``steps`` lead to come to: how many times the tokens of ``docs`` are read, and the share of each domain.
+
+    A share stays short of its target where too few documents belong to the domain, or where ``most`` limits the
+    rates. Without any token it is (1, []).
+    """
+    at = docs.select("tokens", "posterior", (F.col("tokens") * rate(F.col("posterior"), steps, most)).alias("read"))
+    domains = len(steps[0]) if steps else 0
+    total, read, *sums = at.agg(F.sum("tokens"), F.sum("read"), *[F.sum(F.col("read") * F.col("posterior")[k]) for k in range(domains)]).first()
+    return (read / total, [s / read for s in sums]) if read else (1.0, [])
+
+
 def copies(rates: Column, key: Column) -> Column:
     """A whole number of copies whose mean is the rate: the fraction is rounded up for that share of keys."""
     draw = F.pmod(F.xxhash64(F.lit("copies"), key), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -182,10 +197,17 @@ def members(docs: DataFrame, model: Classifier) -> DataFrame:
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """``docs`` with each row as many times as its rate asks for, which may be none.
 
+    Where no rates meet the targets, the least error may take far more tokens than there are; all rates are then lowered
+    alike, which keeps the shares, until the amount of tokens is that of ``docs``. Null texts count as empty: they have no tokens to mix, and are read at the rate of a text without a telling word.
+    Repeated rows are mixed each on its own, though with the same rate. Rows may have further columns of any name.
+    An empty table stays empty.
     The posteriors are worked out twice, once to fit the rates and once to apply them,
     which is cheaper than to shuffle or store the texts.
     """
     model = learn_domains(docs, labelled, list(targets))
-    steps = fit_rates(members(docs, model), list(targets.values()))
-    times = copies(rate(model.posterior(tokens(F.col("text"))), steps), F.col("doc_id"))
+    known = members(docs, model)
+    steps = fit_rates(known, list(targets.values()))
+    growth, shares = reached(known, steps)
+    logger.info("Domain shares reached: %s, sought: %s", shares, targets)
+    times = copies(rate(model.posterior(tokens(F.col("text"))), steps) / max(growth, 1.0), F.col("doc_id"))
     return docs.select(F.struct("*").alias("row"), F.explode(F.array_repeat(F.lit(0), times))).select("row.*")

@@ -32,8 +32,9 @@ COMMON = (
 ).split()
 #: Content words in a chain, and words after the anchor in which they are sought.
 CHAIN, REACH = 2, 8
-#: Likeness under this counts as none.
-LEAST = 0.1
+#: Likeness under this counts as none. The default is under that of any two sets with something in common; whoever seeks
+#: close pairs only sets it higher, and length partitions then spare the comparison of all others.
+LEAST = 1e-9
 
 
 def signatures(text: Column) -> Column:

@@ -41,8 +41,8 @@ def test_rates_reach_the_least_squares_solution(spark):
         members = rng.dirichlet([0.4, 0.4, 0.4], 400)
         sizes = rng.integers(0, 900, 400)
         frame = spark.createDataFrame([(int(t), p.tolist(), "x") for t, p in zip(sizes, members)], "tokens long, posterior array<double>, rate string")
-        steps = mixing.fit_rates(frame, targets, most=1e9)
-        rates = np.array([r[0] for r in frame.select(mixing.rate(F.col("posterior"), steps, 1e9)).collect()])
+        steps = mixing.fit_rates(frame, targets)
+        rates = np.array([r[0] for r in frame.select(mixing.rate(F.col("posterior"), steps)).collect()])
         plain = np.ones(400)  # the same descent, over the whole matrix
         size = (members**2 * sizes[:, None]).sum(axis=0)
         error = lambda r: (((members.T @ (r * sizes) - np.array(targets) * sizes.sum()) ** 2) / size).sum() / sizes.sum()
@@ -52,6 +52,16 @@ def test_rates_reach_the_least_squares_solution(spark):
         assert (rates >= 0).all() and error(rates) <= error(plain) + 0.01 * error(np.ones(400))
 
 
+def test_a_small_domain_can_get_a_large_share(spark):
+    frame = spark.createDataFrame([(100, [0.01, 0.99] if i % 50 == 0 else [1.0, 0.0]) for i in range(1000)], "tokens long, posterior array<double>")
+    steps = mixing.fit_rates(frame, [0.5, 0.5])
+    growth, shares = mixing.reached(frame, steps)
+    assert np.allclose([growth, *shares], [1, 0.5, 0.5], atol=0.005)
+    limited = mixing.fit_rates(frame, [0.5, 0.5], most=10)
+    assert mixing.reached(frame, limited, most=10)[1][1] < 0.35
+    assert mixing.reached(frame.limit(0), steps) == (1, [])
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = spark.createDataFrame([(1, "good words", "x"), (2, "bad words", None), (3, None, None), (None, "", None)], "doc_id long, text string, domain string")
     labels = spark.createDataFrame([(1, "a"), (2, "b"), (None, "a"), (3, None), (1, "other")], "doc_id long, domain string")

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 from airwaves.llm import mixing
 from airwaves.llm.queries import label_domains
@@ -47,8 +49,12 @@ def test_stages_accept_odd_and_empty_tables(spark, stages):
     tables, _ = stages
     odd = documents(spark, [None, "", "!?", "the same few words here again", "the same few words here again", "x " * 60_000], extra="row shard found id")
     odd = odd.unionByName(odd.where("doc_id = 3")).unionByName(odd.selectExpr("null as doc_id", "text", "null as lang", "source", "n_chars", "row", "shard", "found", "id"))
+
+    def words(df):
+        return df.agg(F.sum(F.size(mixing.tokens(F.col("text"))))).first()[0]
+
     for _, stage in pipeline.STAGES:
-        assert stage(spark, odd, tables).count() <= mixing.MOST * odd.count()
+        assert words(stage(spark, odd, tables)) <= 1.5 * words(odd)
         empty = stage(spark, odd.limit(0), tables)
         assert empty.count() == 0 and empty.columns == odd.columns
     assert sorted(ids(pipeline.keep_one_of_near_duplicates(spark, odd.where("doc_id > 2"), tables))) == [3, 3, 5]

@@ -29,11 +29,18 @@ def test_likeness_equals_plain_jaccard(spark):
     texts = [None, "", "no anchor here", "the", "the the", "the of and"] + [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(150)]
     other = [texts[(i + 1) % len(texts)] if i % 2 else (t or "") + " the end of it" for i, t in enumerate(texts)]
     rows = spark.createDataFrame([(i, t, o, "x") for i, (t, o) in enumerate(zip(texts, other))], "doc_id long, text string, o string, places string")
-    for r in spotsigs.compare_versions(rows, {"other": "o"}).collect():
-        a, b = plain_spots(r["text"]), plain_spots(r["o"])
-        near = len(a & b) / len(a | b)
-        assert abs(r["near_other"] - (near if near >= spotsigs.LEAST else 0)) < 1e-9, (r["text"], r["o"])
-        assert len(r["fingerprint"]) == 8 * len(a)
+    for least in (spotsigs.LEAST, 0.1, 0.6):
+        for r in spotsigs.compare_versions(rows, {"other": "o"}, least).collect():
+            a, b = plain_spots(r["text"]), plain_spots(r["o"])
+            near = len(a & b) / len(a | b)
+            assert abs(r["near_other"] - (near if near >= least else 0)) < 1e-9, (r["text"], r["o"])
+            assert len(r["fingerprint"]) == 8 * len(a)
+
+
+def test_slight_likeness_is_reported(spark):
+    long, short = " ".join(f"the w{i} x{i}" for i in range(20)), "the w3 x3"
+    row = spark.createDataFrame([(1, long, short)], "doc_id long, text string, o string")
+    assert spotsigs.compare_versions(row, {"other": "o"}).first()["near_other"] == 1 / 20
 
 
 def test_equal_texts_have_equal_fingerprints_and_odd_rows_work(spark):
