@@ -303,6 +303,19 @@ def refresh_warehouse(
             logger.info("Merging again: %s", newer)
 
 
+def write_names(good: DataFrame, current: dict[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """Write the artist and song tables that good rows lead to; the artists and songs added, and the artist ids filled."""
+    artists = wh.new_artists(good, current["artist"])
+    artist_all = current["artist"].unionByName(artists.select("id", "name"))
+    songs = checkpoint(wh.new_songs(good, current["song"]))
+    song_all = current["song"].unionByName(songs.select("title", "contentid", "artistid"))
+    songs_final = wh.backfill_song_artists(song_all, good, artist_all)
+    artist_all.write.parquet(f"{folder}/artist")
+    obs = Observation("song")
+    songs_final.observe(obs, F.sum(F.col("filled").cast("long")).alias("filled")).drop("filled").write.parquet(f"{folder}/song")
+    return artists, songs, int(obs.get["filled"] or 0)
+
+
 def _merge(good: DataFrame, store: WarehouseStore, quarantine_path: str | None, batch: int | None) -> LoadReport:
     """Merge good staged rows into the newest tables and publish them; the counts of these steps."""
     after = store.newest_commit()
@@ -310,12 +323,8 @@ def _merge(good: DataFrame, store: WarehouseStore, quarantine_path: str | None,
     play_start = store.play_id_high()
     folder = store.new_version_folder()
 
-    artists = wh.new_artists(good, current["artist"])
-    artist_all = current["artist"].unionByName(artists.select("id", "name"))
-    songs = checkpoint(wh.new_songs(good, current["song"]))
-    song_all = current["song"].unionByName(songs.select("title", "contentid", "artistid"))
+    artists, songs, filled = write_names(good, current, folder)
     plays = wh.typed_plays(good, start=play_start)
-    songs_final = wh.backfill_song_artists(song_all, good, artist_all)
     previous_play = store.play_folders()
     if previous_play is None:
         # Tables from elsewhere may repeat a key: de-duplicate old and new together.
@@ -330,13 +339,6 @@ def _merge(good: DataFrame, store: WarehouseStore, quarantine_path: str | None,
         ).select(*current["play"].columns)
         play_folders = previous_play + [f"{folder}/play"]
 
-    artist_all.write.parquet(f"{folder}/artist")
-    song_obs = Observation("song")
-    (
-        songs_final.observe(song_obs, F.sum(F.col("filled").cast("long")).alias("filled"))
-        .drop("filled")
-        .write.parquet(f"{folder}/song")
-    )
     play_obs = Observation("play")
     play_new.observe(play_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/play")
     plays_added = plays.count()
@@ -351,7 +353,7 @@ def _merge(good: DataFrame, store: WarehouseStore, quarantine_path: str | None,
         artists_added=artists.count(),
         songs_added=songs.count(),
         plays_added=plays_added,
-        artist_ids_filled=int(song_obs.get["filled"] or 0),
+        artist_ids_filled=filled,
         duplicates_removed=old_plays + plays_added - play_rows,
         play_rows=play_rows,
         version=version,

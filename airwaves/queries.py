@@ -7,6 +7,7 @@ session's checkpoint folder, never next to the inputs.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import replace
 from functools import reduce
@@ -20,7 +21,7 @@ from airwaves.operators import warehouse as wh
 from airwaves.operators.airings import airings_from_plays, good_plays
 from airwaves.operators.components import connected_components
 from airwaves.operators.staging import good_rows, type_staging
-from airwaves.plans import collect, load, repairs, reports, upkeep
+from airwaves.plans import collect, load, reload, repairs, reports, upkeep
 from airwaves.schemas import TEXT_COLUMNS
 from airwaves.session import checkpoint, work_dir
 from airwaves.sources import stations as st
@@ -174,6 +175,15 @@ def repeat_load_idempotent(spark: SparkSession, d: str) -> DataFrame:
     return load.refresh_warehouse(log, store).to_frame(spark)
 
 
+def reload_scan_days(
+    spark: SparkSession, d: str, first: dt.date = dt.date(2017, 10, 25), last: dt.date = dt.date(2017, 10, 31)
+) -> DataFrame:
+    """The play table after the plays of some scan days were replaced by what the log holds for them."""
+    store = _store(spark, d, "reload")
+    logger.info("%s", reload.reload_scan_days(_log(spark, d), store, first, last))
+    return store.tables()["play"]
+
+
 # -- warehouse checks -------------------------------------------------------------
 
 def dedupe_play_facts(spark: SparkSession, d: str) -> DataFrame:
