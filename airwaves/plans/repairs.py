@@ -5,7 +5,7 @@ Plays are counted per content id first, so no step ever pairs plays with song ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from airwaves.functions.text import normal_form, trim_unicode
 from airwaves.operators.warehouse import dedupe_plays
@@ -75,13 +75,17 @@ def unique_songs(song: DataFrame, plays: DataFrame) -> DataFrame:
     return rows.join(best, "contentid", "left").select("contentid", "title", "artistid", "song_rows")
 
 
+def days_late(scantime: str, playtime: str) -> Column:
+    """The fewest whole days by which a play time must move back so that it is not after its scan."""
+    late = F.timestamp_diff("MICROSECOND", F.col(scantime), F.col(playtime))
+    return F.when(late > 0, F.ceil(late / F.lit(86_400_000_000))).otherwise(0).cast("int")
+
+
 def redate_plays(play: DataFrame) -> DataFrame:
     """Plays dated after their own scan, moved back by the fewest whole days; then each play once.
 
     A page dates all its tracks by its first header, so a track aired before midnight may be
     a day late. ``days_moved`` is 0 for plays that stay.
     """
-    late = F.timestamp_diff("MICROSECOND", F.col("scantime"), F.col("playtime"))
-    days = F.when(late > 0, F.ceil(late / F.lit(86_400_000_000))).otherwise(0).cast("int")
-    moved = play.withColumn("days_moved", days)
+    moved = play.withColumn("days_moved", days_late("scantime", "playtime"))
     return dedupe_plays(moved.withColumn("playtime", F.timestamp_add("DAY", -F.col("days_moved"), F.col("playtime"))))

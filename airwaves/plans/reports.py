@@ -81,6 +81,57 @@ def artist_spin_share(plays: DataFrame, airings_total: int) -> DataFrame:
     return spins.withColumn("share", F.col("spins") / F.lit(total))
 
 
+def artist_spin_momentum(plays: DataFrame) -> DataFrame:
+    """Each credited artist's airings per calendar month, and their change against the artist's usual month.
+
+    All months from the log's first airing to its last count, also those in which the artist was not aired; the
+    first has no change and is left out. ``rank`` orders a month's artists from growth to fall.
+    """
+    months = plays.agg(F.trunc(F.min("playtime"), "month").alias("first"), F.trunc(F.max("playtime"), "month").alias("last"))
+    every = months.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    listed = sorted(r["month"] for r in every.where("month IS NOT NULL").collect())  # one value per month of the log
+    credited = plays.where(F.col("trackartist") != "").select(*AIRING_KEY, F.col("trackartist").alias("artist")).distinct()
+    counts = [F.count_if(F.trunc("playtime", "month") == F.lit(m)) for m in listed]
+    spins = credited.groupBy("artist").agg(F.count(F.lit(1)).alias("_all"), F.array(*counts).cast("array<bigint>").alias("_spins"))
+    dated = F.array(*[F.lit(m) for m in listed]).cast("array<date>")
+    changes = F.transform(F.arrays_zip(dated.alias("month"), F.col("_spins").alias("spins")), lambda m, i: F.struct(
+        m["month"].alias("month"), m["spins"].alias("spins"),
+        F.when(i > 0, m["spins"] - F.get("_spins", i - 1)).alias("change"),
+    ))
+    rows = spins.select("artist", "_all", F.inline(changes)).where("change IS NOT NULL")
+    measured = rows.select(
+        "artist", "month", "spins", "change",
+        (F.col("_all") / len(listed) if listed else F.lit(None).cast("double")).alias("usual"),
+        (F.col("change") * len(listed) / F.col("_all")).alias("momentum"),
+    )
+    # A window over a month would hold all artists; places in one common order less those of earlier months do not.
+    ordered = assign_ids(measured, ["month", F.desc("momentum"), "artist"], id_col="_order")
+    starts = ordered.groupBy("month").agg(F.min("_order").alias("_start"))
+    return ordered.join(F.broadcast(starts), "month").select(
+        "artist", "month", "spins", "change", "usual", "momentum", (F.col("_order") - F.col("_start") + 1).cast("int").alias("rank")
+    )
+
+
+def stations_breaking_new_songs(airings: DataFrame, song: DataFrame) -> DataFrame:
+    """Per station, the songs new to the warehouse that it aired, how many of them first, and its mean delay.
+
+    ``followed`` counts its firsts that another station aired later. Stations that tie are all first.
+    """
+    own = airings.groupBy("station", "contentid").agg(F.min("playtime").alias("_first"), F.max("playtime").alias("_last"))
+    new = own.join(song.select("contentid"), "contentid", "left_anti")
+    stations = Window.partitionBy("contentid")  # one row per station
+    released = new.withColumn("_release", F.min("_first").over(stations)).withColumn("_again", F.col("_last") > F.col("_release"))
+    first = F.col("_first") == F.col("_release")
+    others = F.count_if("_again").over(stations) - F.col("_again").cast("int")
+    lag = F.timestamp_diff("SECOND", F.col("_release"), F.col("_first"))
+    return released.select("station", first.alias("_is_first"), (first & (others > 0)).alias("_followed"), lag.alias("_lag")).groupBy("station").agg(
+        F.count(F.lit(1)).alias("new_songs"),
+        F.count_if("_is_first").alias("firsts"),
+        F.count_if("_followed").alias("followed"),
+        (F.sum("_lag") / F.count(F.lit(1)) / 3600).alias("avg_lag_h"),
+    )
+
+
 def _variants(pairs: DataFrame, key: str, value: str, n_name: str, list_name: str) -> DataFrame:
     distinct = pairs.select(key, value).distinct()
     return (

@@ -21,9 +21,9 @@ from airwaves.operators import warehouse as wh
 from airwaves.operators.airings import airings_from_plays, good_plays
 from airwaves.operators.components import connected_components
 from airwaves.operators.staging import good_rows, type_staging
-from airwaves.plans import collect, load, reload, repairs, reports, upkeep
+from airwaves.plans import collect, load, reload, repairs, reports, timeline, typed, upkeep
 from airwaves.schemas import TEXT_COLUMNS
-from airwaves.session import checkpoint, work_dir
+from airwaves.session import checkpoint, store as stored, work_dir
 from airwaves.sources import stations as st
 from airwaves.sources.pages import fetch_pages, http_get, store_pages
 from airwaves.sources.playlog import PlayLog, decode_log, decode_records
@@ -373,6 +373,33 @@ def artist_spin_share(spark: SparkSession, d: str) -> DataFrame:
     return reports.artist_spin_share(_plays(spark, d), airings.count())
 
 
+def artist_spin_momentum(spark: SparkSession, d: str) -> DataFrame:
+    """Artists by how fast their monthly airings grow or fall, against their usual level."""
+    return reports.artist_spin_momentum(_plays(spark, d))
+
+
+def stations_breaking_new_songs(spark: SparkSession, d: str) -> DataFrame:
+    """Which stations air new songs before the others, and how far the rest lag behind."""
+    return reports.stations_breaking_new_songs(_airings(spark, d), read_table(spark, d, "warehouse_song"))
+
+
+def rebuild_station_timeline(spark: SparkSession, d: str) -> DataFrame:
+    """Each station's scans joined into one playlist, every airing once, with the holes marked."""
+    good = good_rows(type_staging(decode_log(_log(spark, d), keep=("appended_at",))))
+    playlist, aside = timeline.rebuild_timeline(good)
+    logger.info("%d tracks without a time were set aside", stored(aside, "timeline-aside").count())
+    return stored(playlist, "timeline")
+
+
+def load_typed_playlists(spark: SparkSession, d: str, most: int = 2) -> DataFrame:
+    """Find the songs that hand-typed playlists mean, and load them as plays; one row per line."""
+    tables = _warehouse_base(spark, d)
+    lines = typed.identify_songs(read_table(spark, d, "typed_playlists"), tables["artist"], tables["song"], most)
+    lines = stored(lines, "typed-lines")
+    logger.info("Lines without a play are in %s", typed.load_lines(lines, _store(spark, d, "typed")))
+    return lines.select("line_id", "contentid", "distance", "candidates")
+
+
 def song_title_variants(spark: SparkSession, d: str) -> DataFrame:
     """Content ids carrying two or more titles across the log and the song table."""
     return reports.song_title_variants(_plays(spark, d), read_table(spark, d, "warehouse_song"))

@@ -404,6 +404,66 @@ SELECT version, max(written_at) FILTER (step = 'published') AS published_at,
 """ + ",\n".join(f"  max(rows) FILTER (step = '{step}') AS {step}" for step in _COUNTS.split(", ")) + """
 FROM last GROUP BY version
 """
+ARTIST_SPIN_MOMENTUM = LOG_PRELUDE + """,
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(playtime)), max(playtime), INTERVAL 1 MONTH))::DATE AS month FROM airings
+),
+credited AS (SELECT DISTINCT station, cid, play_ts, trackartist AS artist FROM good WHERE trackartist <> ''),
+spins AS (
+  SELECT a.artist, m.month, count(c.artist) AS spins
+  FROM (SELECT DISTINCT artist FROM credited) a CROSS JOIN months m
+  LEFT JOIN credited c ON c.artist = a.artist AND date_trunc('month', c.play_ts) = m.month
+  GROUP BY ALL
+),
+changes AS (
+  SELECT *, spins - lag(spins) OVER (PARTITION BY artist ORDER BY month) AS change,
+    (sum(spins) OVER (PARTITION BY artist))::BIGINT AS total, (SELECT count(*) FROM months) AS n
+  FROM spins
+)
+SELECT artist, month, spins, change, total / n AS usual, change * n / total AS momentum,
+  (row_number() OVER (PARTITION BY month ORDER BY change * n / total DESC, artist))::INTEGER AS rank
+FROM changes WHERE change IS NOT NULL
+"""
+STATIONS_BREAKING_NEW_SONGS = LOG_PRELUDE + """,
+fresh AS (SELECT * FROM airings a WHERE NOT EXISTS (SELECT 1 FROM warehouse_song s WHERE s.contentid = a.contentid)),
+releases AS (SELECT contentid, min(playtime) AS released FROM fresh GROUP BY contentid),
+own AS (SELECT station, contentid, min(playtime) AS began FROM fresh GROUP BY ALL)
+SELECT station, count(*) AS new_songs, count(*) FILTER (began = released) AS firsts,
+  count(*) FILTER (began = released AND EXISTS (
+    SELECT 1 FROM fresh f WHERE f.contentid = own.contentid AND f.station <> own.station AND f.playtime > released)) AS followed,
+  avg(epoch(began) - epoch(released)) / 3600 AS avg_lag_h
+FROM own JOIN releases USING (contentid) GROUP BY station
+"""
+REBUILD_STATION_TIMELINE = LOG_PRELUDE + """,
+listed AS (
+  SELECT seq, station, cid, scan_ts, appended_at, CASE WHEN t <> '' THEN play_ts - to_days(
+    greatest(0, ceil((epoch_us(play_ts) - epoch_us(scan_ts)) / 86400e6))::INTEGER) END AS heard
+  FROM good
+),
+near AS (
+  SELECT *,
+    last_value(heard IGNORE NULLS) OVER (page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS b,
+    first_value(heard IGNORE NULLS) OVER (page ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS a
+  FROM listed WINDOW page AS (PARTITION BY station, scan_ts, appended_at ORDER BY seq)
+),
+between_rows AS (
+  SELECT n.seq, max(l.heard) AS heard FROM near n JOIN listed l
+    ON l.station = n.station AND l.cid = n.cid AND l.heard > least(n.a, n.b) AND l.heard < greatest(n.a, n.b)
+  WHERE n.heard IS NULL GROUP BY n.seq
+),
+placed AS (
+  SELECT station, cid, scan_ts,
+    coalesce(n.heard, f.heard, CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN least(a, b) END) AS played_at
+  FROM near n LEFT JOIN between_rows f USING (seq)
+),
+found AS (
+  SELECT station, played_at, cid AS contentid, count(DISTINCT scan_ts) AS scans, list(DISTINCT scan_ts) AS seen
+  FROM placed WHERE played_at IS NOT NULL GROUP BY ALL
+)
+SELECT station, played_at, contentid, scans,
+  coalesce(list_has_any(seen, lag(seen) OVER (PARTITION BY station ORDER BY played_at, contentid)), false) AS linked
+FROM found
+"""
 
 
 def oracle_queries() -> dict[str, str]:
@@ -420,6 +480,7 @@ def oracle_queries() -> dict[str, str]:
         "scan_gaps_per_station", "rotation_intervals", "first_airing_per_song", "new_songs_per_week",
         "hourly_airplay_profile", "station_overlap", "station_week_playlist_changes", "log_ingest_lag",
         "corrupt_record_report", "duplicate_scan_report", "weekly_airplay_chart", "consolidate_song_table",
-        "repair_misdated_plays", "load_history_report",
+        "repair_misdated_plays", "load_history_report", "artist_spin_momentum", "stations_breaking_new_songs",
+        "rebuild_station_timeline",
     ]
     return {n: globals()[n.upper()] for n in names}
