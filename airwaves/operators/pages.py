@@ -284,6 +284,39 @@ def extract_tracks(
     return _parse_pages(pages, keys or ["page_id"], TRACK_FIELDS, parse)
 
 
+ELEMENTS = T.ArrayType(T.StructType([T.StructField("classes", T.ArrayType(T.StringType())), T.StructField("text", T.StringType())]))
+
+
+def track_elements(root: _Node, markup: Markup = DEFAULT_MARKUP) -> list[tuple]:
+    """(contentid, playtime, elements with a class) per outermost element that has a content id, whatever its class."""
+    rows = []
+    for box in _find_all_outer(root, lambda n: markup.content_id_attr in n.attrs):
+        elements, todo = [], list(reversed(box.children))
+        while todo:
+            n = todo.pop()
+            if isinstance(n, _Node):
+                if n.attrs.get("class"):
+                    elements.append({"classes": n.attrs["class"].split(), "text": _text(n)})
+                todo.extend(reversed(n.children))
+        time_box = _find(box, _by_class(markup.time))
+        span = None if time_box is None else _find(time_box, _is_span)
+        rows.append((box.attrs[markup.content_id_attr], None if span is None else _text(span), elements))
+    return rows
+
+
+def extract_elements(pages: DataFrame, keys: list[str], markup: Markup = DEFAULT_MARKUP) -> DataFrame:
+    """One row per track of each page, found by its content id alone: ``keys``, pos, playdate, contentid, playtime and
+    ``elements``, the ``classes`` and ``text`` of every element in it that has a class, in document order."""
+
+    def parse(html):
+        root = parse_html(html or "")
+        playdate = page_play_date(root, markup)
+        return [(pos, playdate, *row) for pos, row in enumerate(track_elements(root, markup))]
+
+    texts = [T.StructField(name, T.StringType()) for name in ("playdate", "contentid", "playtime")]
+    return _parse_pages(pages, keys, [TRACK_FIELDS[0], *texts, T.StructField("elements", ELEMENTS)], parse)
+
+
 def extract_play_date(pages: DataFrame, keys: list[str] | None = None, markup: Markup = DEFAULT_MARKUP) -> DataFrame:
     """One row per page: ``keys`` and the text of the first span in the first date header, or ''."""
 

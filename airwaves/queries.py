@@ -12,7 +12,7 @@ import logging
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from airwaves.functions.convert import utc_wall_clock
 from airwaves.functions.text import normal_form, trim_unicode
@@ -21,10 +21,11 @@ from airwaves.operators import warehouse as wh
 from airwaves.operators.airings import airings_from_plays, good_plays
 from airwaves.operators.components import connected_components
 from airwaves.operators.staging import good_rows, type_staging
-from airwaves.plans import collect, load, reload, repairs, reports, timeline, typed, upkeep
+from airwaves.plans import collect, load, markup as classes, reload, repairs, reports, timeline, typed, upkeep
 from airwaves.schemas import TEXT_COLUMNS
 from airwaves.session import checkpoint, store as stored, work_dir
 from airwaves.sources import stations as st
+from airwaves.sources import retries
 from airwaves.sources.pages import fetch_pages, http_get, store_pages
 from airwaves.sources.playlog import PlayLog, decode_log, decode_records
 from airwaves.tables import read_table
@@ -668,6 +669,26 @@ def recover_drifted_tracks(
     return records.select("page_id", "pos", "seq", *TEXT_COLUMNS)
 
 
+def relearn_page_markup(spark: SparkSession, d: str) -> DataFrame:
+    """Learn each station's title and artist classes from known songs, and append the tracks they give to the log."""
+    tracks = stored(pg.extract_elements(_pages(spark, d, "later_pages"), ["page_id", "station", "fetched_at"]), "elements")
+    learned = stored(classes.learn_classes(tracks, _plays(spark, d)), "classes")
+    logger.info("Classes learned for %d stations", learned.count())
+    found = stored(classes.recover_tracks(tracks, learned), "recovered")
+    classes.append_tracks(found, _scratch_log(spark, d, "log-relearn"))
+    return found.select("page_id", "pos", "contentid", "tracktitle", "trackartist")
+
+
+def fetch_with_retries(spark: SparkSession, d: str, most: int = 5, wait: float = 0.1) -> DataFrame:
+    """Fetch every listed URL until it is answered; a URL's stored pages answer its attempts one after the other."""
+    tries = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    responses = _pages(spark, d).drop("station").withColumn("attempt", F.row_number().over(tries)).where(F.col("attempt") <= most)
+    urls = st.station_urls(st.read_station_list(read_table(spark, d, "station_list")))
+    return retries.fetch_with_retries(
+        urls, work_dir(spark, "attempts"), lambda requests, _: requests.join(responses, ["url", "attempt"], "left"), most, wait
+    )
+
+
 def weekly_airplay_chart(spark: SparkSession, d: str) -> DataFrame:
     """Every song's rank per week over all stations, with last week's rank, peak and weeks on the chart."""
     return reports.weekly_airplay_chart(_airings(spark, d))

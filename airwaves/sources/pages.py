@@ -55,6 +55,7 @@ def fetch_pages(
 ) -> DataFrame:
     """One GET per distinct row of ``urls`` (``station``, ``url``), spread over ``parallelism`` tasks.
 
+    All URLs of a host go to one task, so a host gets one request at a time.
     Records status, body and transport error per fetch and carries on after a
     failure. Pages are numbered from ``after`` + 1 by URL before anything is fetched,
     so the result needs no second pass. It is lazy: write it (see
@@ -76,7 +77,8 @@ def fetch_pages(
             frame["status"] = frame["status"].astype("Int32")
             yield frame
 
-    return numbered.select("page_id", "station", "url").repartition(n).mapInPandas(run, FETCHED)
+    host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), "url")
+    return numbered.select("page_id", "station", "url").repartition(n, host).mapInPandas(run, FETCHED)
 
 
 def store_pages(pages: DataFrame, path: str) -> DataFrame:
