@@ -112,13 +112,15 @@ _FINDERS = {
 def personal_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of all personal data in ``text``, by start, then as in ``KINDS``."""
     found: list[tuple[int, int, str, int, float]] = []
+    taken = bytearray(len(text))  # 1 at every character of a span found so far
     for order, kind in enumerate(KINDS):
         for start, end in _FINDERS[kind](text):
-            if kind not in BASE_KINDS and any(start < f[3] and f[0] < end for f in found):
+            if kind not in BASE_KINDS and taken.find(1, start, end) >= 0:
                 continue  # part of what a stricter pattern has
             score = SCORES[kind][0] + 0.3 * bool(_CONTEXT[kind].search(text, max(0, start - NEAR), start))
             if kind in BASE_KINDS or score >= LEAST_SCORE:
                 found.append((start, order, kind, end, round(score, 2)))
+                taken[start:end] = b"\1" * (end - start)
     return [(kind, start, end, score) for start, _, kind, end, score in sorted(found)]
 
 
