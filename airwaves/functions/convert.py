@@ -123,6 +123,17 @@ def parse_play_time(date_text: Column | str, time_text: Column | str, year: int
     return F.when(d.rlike(_PLAY_DATE) & (blank | t.rlike(_PLAY_TIME)), ts)
 
 
+def play_year(date_text: Column | str, scan_text: Column | str) -> Column:
+    """The latest year in which a yearless play date exists and is not after the date of its scan; for :func:`parse_play_time`."""
+    rest = F.substring_index(_col(date_text), ", ", -1)
+    date = _month_number(F.substring(rest, 1, 3)) * 100 + F.substring(rest, 5, 2).try_cast("int")
+    scan = parse_scan_time(scan_text)
+    year = F.year(scan) - (date > F.month(scan) * 100 + F.dayofmonth(scan)).cast("int")
+    fourth = year - year % 4
+    leap = F.when((fourth % 100 == 0) & (fourth % 400 != 0), fourth - 4).otherwise(fourth)
+    return F.when(date == 229, leap).otherwise(year)
+
+
 def utc_wall_clock(ts: Column | str) -> Column:
     """A ``TIMESTAMP`` instant as its UTC wall clock (``TIMESTAMP_NTZ``).
 

@@ -15,7 +15,7 @@ import logging
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from airwaves import schemas
 from airwaves.operators import warehouse as wh
@@ -239,7 +239,7 @@ def publish_tables(store: WarehouseStore, tables: dict[str, DataFrame]) -> int:
 
 
 def stage_play_log(
-    log: DataFrame, store: WarehouseStore, year: int = 2017
+    log: DataFrame, store: WarehouseStore, year: int | Column = 2017
 ) -> tuple[int, int, DataFrame]:
     """Replace staging with the whole decoded log, one row per seq, corrupt records flagged.
 
@@ -266,7 +266,7 @@ def staging_text(staging: DataFrame) -> DataFrame:
 def refresh_warehouse(
     log: DataFrame,
     store: WarehouseStore,
-    year: int = 2017,
+    year: int | Column = 2017,
     on_error: str = "quarantine",
     batch: int | None = None,
 ) -> LoadReport:
@@ -280,7 +280,7 @@ def refresh_warehouse(
     :class:`LoadRejected` before anything is published when a staged row cannot
     be converted; ``'quarantine'`` writes such rows to a rejects table and loads
     the rest. New play ids continue after the highest id ever assigned, like a
-    database sequence. ``batch`` tags the published version (stream micro-batches).
+    database sequence. ``year`` dates the plays, also by an expression over the decoded columns. ``batch`` tags the published version (stream micro-batches).
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")

@@ -49,16 +49,14 @@ def song_spin_counts(airings: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_songs(airings: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most-aired songs with their airing counts.
+def approx_top_songs(airings: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most-aired songs with nearly exact airing counts.
 
-    Counts are combined per partition before the shuffle and the top ``k`` is kept
-    per partition (take-ordered), so no task holds more than one partition's
-    distinct songs or more than ``k`` candidates. The counts are exact, which
-    meets any approximate bound.
+    Each task counts in a sketch of at most ``tracked`` songs, and the sketches are merged, so memory does not
+    grow with the catalogue. With 10,000 a count is off by less than a thousandth of all airings.
     """
-    counts = airings.groupBy("contentid").agg(F.count(F.lit(1)).alias("approx_spins"))
-    return counts.orderBy(F.col("approx_spins").desc(), F.col("contentid").asc()).limit(k)
+    top = airings.agg(F.expr(f"approx_top_k(contentid, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("contentid", "approx_spins")
 
 
 def top_songs_per_station_week(airings: DataFrame, n: int = 10) -> DataFrame:
