@@ -7,6 +7,9 @@ naming them; readers always take the newest committed version. A load that
 stops before its commit leaves the previous version readable and unchanged, and
 a restart simply loads again into another fresh folder. Loads may run at the same time: one that
 finds a newer version when it commits merges its staged rows again, into that one.
+
+The play table is laid out by scan day: a version lists one or more folders per day, and what
+concerns some days only reads the folders of these days.
 """
 
 from __future__ import annotations
@@ -26,6 +29,19 @@ from airwaves.sources.playlog import decode_log
 
 logger = logging.getLogger(__name__)
 
+NO_DAY = "none"  # the day of plays without a scan time
+
+
+def scan_day(scantime: str) -> Column:
+    """The day under which a play is stored, as text."""
+    return F.coalesce(F.to_date(scantime).cast("string"), F.lit(NO_DAY))
+
+
+def day_of(folder: str) -> str | None:
+    """The scan day of a play folder's rows, or None where it may hold any day."""
+    name = folder.rstrip("/").rpartition("/")[2]
+    return name.removeprefix("scan_day=") if name.startswith("scan_day=") else None
+
 
 class LoadRejected(RuntimeError):
     """Raised in fail mode when the staged log holds rows a load cannot convert."""
@@ -102,12 +118,28 @@ class WarehouseStore:
         """The folders of a version's play table, from the list beside its tables."""
         return [r["value"] for r in self.spark.read.text(row["play"]).collect()]
 
+    def _read_plays(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schemas.PLAY).parquet(*folders) if folders else _empty(self.spark, schemas.PLAY)
+
+    def plays_of_days(self, days: set[str]) -> DataFrame:
+        """The newest plays, without folders that hold none of these scan days."""
+        folders = self.play_folders()
+        if folders is None:
+            return self.tables()["play"].where(scan_day("scantime").isin(sorted(days)))
+        return self._read_plays([f for f in folders if day_of(f) is None or day_of(f) in days])
+
+    def play_rows(self) -> int:
+        """How many plays the newest version has; loads record it, so that the next one need not count."""
+        newest = self.newest()
+        recorded = None if newest is None else newest.get("play_rows")
+        return self.tables()["play"].count() if recorded is None else int(recorded)
+
     def tables_of(self, row: dict) -> dict[str, DataFrame]:
         """The artist, song and play tables of one version."""
         return {
             "artist": self.spark.read.parquet(row["artist"]),
             "song": self.spark.read.parquet(row["song"]),
-            "play": self.spark.read.parquet(*self.listed_folders(row)),
+            "play": self._read_plays(self.listed_folders(row)),
         }
 
     def tables(self) -> dict[str, DataFrame]:
@@ -166,6 +198,15 @@ class WarehouseStore:
         self.made.add(folder)
         return folder
 
+    def write_plays(self, plays: DataFrame, folder: str) -> tuple[list[str], int]:
+        """Write plays below ``folder``, by scan day; returns the folders of the days, and the number of plays."""
+        path = f"{folder}/play"
+        # Rebalancing brings a day's rows together and splits days that are too large for one task.
+        by_day = plays.withColumn("scan_day", scan_day("scantime")).hint("rebalance", "scan_day")
+        obs = Observation("play")
+        by_day.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy("scan_day").parquet(path)
+        return [f for f in sorted(subfolders(self.spark, path)) if day_of(f)], int(obs.get["rows"])
+
     def play_folders(self) -> list[str] | None:
         """The folders of the newest published play table, or None before the first publish.
 
@@ -182,25 +223,24 @@ class WarehouseStore:
     def play_id_high(self) -> int:
         """Highest play id ever assigned (ids removed as duplicates are not reused)."""
         latest = self.newest()
-        recorded = 0 if latest is None or latest.get("play_id_high") is None else int(latest["play_id_high"])
-        return max(recorded, wh.max_id(self.tables()["play"]))
+        return wh.max_id(self.tables()["play"]) if latest is None else int(latest["play_id_high"])
 
     def publish(
         self,
         folder: str,
+        play_folders: list[str],
+        play_id_high: int,
         quarantine: str | None = None,
-        play_id_high: int = 0,
         batch: int | None = None,
-        play_folders: list[str] | None = None,
         after: int | None = None,
+        play_rows: int | None = None,
     ) -> int:
-        """Commit the tables written under ``folder`` as the newest version; returns its number.
+        """Commit the artists and songs under ``folder`` and the plays in ``play_folders`` as the newest version; returns its number.
 
         Raises ``Overtaken`` if there is a version that the tables were not built on: one committed after
         number ``after``, by default after the newest that this object has seen.
 
-        ``play_folders`` lists the play table's folders when it is the previous
-        version's folders plus this load's new plays; by default ``folder/play``. The
+        ``play_folders`` may name folders of the previous version. The
         list is a file of its own, so commit rows stay small however many loads there were.
         """
         version = (self.version() or 0) + 1
@@ -210,9 +250,10 @@ class WarehouseStore:
                 "version": version,
                 "artist": f"{folder}/artist",
                 "song": f"{folder}/song",
-                "play": self.write_folder_list(folder, play_folders or [f"{folder}/play"]),
+                "play": self.write_folder_list(folder, play_folders),
                 "quarantine": quarantine or "",
                 "play_id_high": int(play_id_high),
+                "play_rows": play_rows,
                 "batch": batch,
                 "seq_high": max(self.seq_high(), self.staged_high),
             },
@@ -226,6 +267,13 @@ class WarehouseStore:
         return path
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly below ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f"{folder}/{found.getPath().getName()}" for found in files.listStatus(path) if found.isDirectory()]
+
+
 def publish_tables(store: WarehouseStore, tables: dict[str, DataFrame]) -> int:
     """Write ``tables`` (``artist``, ``song``, ``play``) as the newest version; returns its number.
 
@@ -234,8 +282,8 @@ def publish_tables(store: WarehouseStore, tables: dict[str, DataFrame]) -> int:
     folder = store.new_version_folder()
     tables["artist"].write.parquet(f"{folder}/artist")
     tables["song"].write.parquet(f"{folder}/song")
-    wh.dedupe_plays(tables["play"]).write.parquet(f"{folder}/play")
-    return store.publish(folder, play_id_high=max(store.play_id_high(), wh.max_id(tables["play"])))
+    folders, rows = store.write_plays(wh.dedupe_plays(tables["play"]), folder)
+    return store.publish(folder, folders, max(store.play_id_high(), wh.max_id(tables["play"])), play_rows=rows)
 
 
 def stage_play_log(
@@ -276,7 +324,7 @@ def refresh_warehouse(
     artist backfill, then de-duplication of old plus new plays (lowest id per
     scan time, station, content id and play time). When the old play table was
     published by an earlier load (so already unique per key), only the new
-    plays are written and the new version reuses the old play files. ``on_error='fail'`` raises
+    plays are written, after a comparison with the old plays of their scan days, and the new version reuses the old play files. ``on_error='fail'`` raises
     :class:`LoadRejected` before anything is published when a staged row cannot
     be converted; ``'quarantine'`` writes such rows to a rejects table and loads
     the rest. New play ids continue after the highest id ever assigned, like a
@@ -325,28 +373,26 @@ def _merge(good: DataFrame, store: WarehouseStore, quarantine_path: str | None,
 
     artists, songs, filled = write_names(good, current, folder)
     plays = wh.typed_plays(good, start=play_start)
-    previous_play = store.play_folders()
-    if previous_play is None:
+    old_plays, previous = store.play_rows(), store.play_folders()
+    if previous is None:
         # Tables from elsewhere may repeat a key: de-duplicate old and new together.
         play_new = wh.dedupe_plays(current["play"].unionByName(plays.drop("seq")))
-        play_folders = [f"{folder}/play"]
     else:
         # A published play table is unique per key and its ids are all below the new
         # ones, so the result is the old table plus the new plays whose key it lacks,
-        # one per key (lowest id). Only those are written, beside the old folders.
+        # one per key (lowest id). The key has the scan time, so only old plays of the
+        # same days can be equal.
+        days = {r["day"] for r in good.select(scan_day("scan_ts").alias("day")).distinct().collect()}
         play_new = wh.dedupe_plays(plays.drop("seq")).join(
-            current["play"].select(*wh.PLAY_KEY), list(wh.PLAY_KEY), "left_anti"
+            store.plays_of_days(days).select(*wh.PLAY_KEY), list(wh.PLAY_KEY), "left_anti"
         ).select(*current["play"].columns)
-        play_folders = previous_play + [f"{folder}/play"]
 
-    play_obs = Observation("play")
-    play_new.observe(play_obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{folder}/play")
+    written, rows = store.write_plays(play_new, folder)
     plays_added = plays.count()
-    old_plays = current["play"].count()
-    version = store.publish(folder, quarantine_path, play_start + plays_added, batch, play_folders, after)
-
-    written = int(play_obs.get["rows"])
-    play_rows = written if previous_play is None else old_plays + written
+    play_rows = rows if previous is None else old_plays + rows
+    version = store.publish(
+        folder, [*(previous or []), *written], play_start + plays_added, quarantine_path, batch, after, play_rows
+    )
     return LoadReport(
         staged=0,
         rejected=0,

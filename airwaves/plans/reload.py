@@ -1,7 +1,6 @@
 """Loading single scan days again, after the log has been corrected.
 
-Only play folders that hold one of the days are written anew; the others pass
-into the new version as they are.
+The play folders of these days are replaced; the others pass into the new version as they are.
 """
 
 from __future__ import annotations
@@ -9,13 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Observation, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from airwaves.operators import warehouse as wh
 from airwaves.operators.staging import good_rows, type_staging
-from airwaves.plans.load import WarehouseStore, write_names
+from airwaves.plans.load import WarehouseStore, day_of, scan_day, write_names
 from airwaves.session import store as stored
 from airwaves.sources.commits import Overtaken
 from airwaves.sources.playlog import decode_log
@@ -39,37 +37,30 @@ def reload_scan_days(log: DataFrame, store: WarehouseStore, first: dt.date, last
     days are replaced in its version.
     """
     start, end = F.lit(first).cast("timestamp_ntz"), F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")
-
-    def inside(scan: str) -> Column:
-        return (F.col(scan) >= start) & (F.col(scan) < end)
-
-    good = stored(good_rows(type_staging(decode_log(log), year)).where(inside("scan_ts")), "reload")
+    good = good_rows(type_staging(decode_log(log), year)).where((F.col("scan_ts") >= start) & (F.col("scan_ts") < end))
+    good = stored(good, "reload")
     once = good.groupBy("scan_ts", "station", "contentid", "play_ts").agg(F.min("seq").alias("seq"))
     while True:
         try:
-            return _replace_days(good, once, inside("scantime"), store)
+            return _replace_days(good, once, first, last, store)
         except Overtaken as newer:
             logger.info("Replacing the days again: %s", newer)
 
 
-def _replace_days(good: DataFrame, once: DataFrame, inside: Column, store: WarehouseStore) -> ReloadReport:
+def _replace_days(good: DataFrame, once: DataFrame, first: dt.date, last: dt.date, store: WarehouseStore) -> ReloadReport:
     after, current, highest = store.newest_commit(), store.tables(), store.play_id_high()
-    play = current["play"]
-    folders = store.play_folders() or []
-    touched = folders
-    if folders:
-        parents = play.where(inside).select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
-        holding = {urlparse(r["folder"]).path for r in parents.collect()}
-        touched = [f for f in folders if urlparse(f).path in holding]
-        play = store.spark.read.parquet(*touched) if touched else play.limit(0)
-    removed = play.where(inside).count()
+    folders, days = store.play_folders(), {str(first + dt.timedelta(n)) for n in range((last - first).days + 1)}
+    if folders is None:
+        left, play = [], current["play"]
+    else:
+        # Folders of these days go as a whole; only folders of no single day are written anew.
+        left = [f for f in folders if day_of(f) is not None and day_of(f) not in days]
+        play = store.plays_of_days(days)
+    inside = scan_day("scantime").isin(sorted(days))
+    removed, added, before = play.where(inside).count(), once.count(), store.play_rows()
     folder = store.new_version_folder()
     write_names(good, current, folder)
-    obs = Observation("reload")
-    plays = wh.typed_plays(once, start=highest).drop("seq").observe(obs, F.count(F.lit(1)).alias("rows"))
-    kept = play.where(~F.coalesce(inside, F.lit(False)))
-    kept.unionByName(plays).write.parquet(f"{folder}/play")
-    added = int(obs.get["rows"])
-    left = [f for f in folders if f not in touched]
-    version = store.publish(folder, play_id_high=highest + added, play_folders=[*left, f"{folder}/play"], after=after)
+    plays = wh.typed_plays(once, start=highest).drop("seq")
+    written, _ = store.write_plays(play.where(~inside).unionByName(plays), folder)
+    version = store.publish(folder, [*left, *written], highest + added, after=after, play_rows=before - removed + added)
     return ReloadReport(removed, added, version)

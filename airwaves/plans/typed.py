@@ -10,7 +10,7 @@ from airwaves.functions.text import normal_form
 from airwaves.operators.ids import assign_ids
 from airwaves.operators.near_texts import nearest_texts
 from airwaves.operators.warehouse import dedupe_plays
-from airwaves.plans.load import WarehouseStore
+from airwaves.plans.load import NO_DAY, WarehouseStore
 from airwaves.session import ship_package
 from airwaves.sources.commits import Overtaken
 
@@ -68,12 +68,12 @@ def load_lines(identified: DataFrame, store: WarehouseStore) -> str:
 def _publish(plays: DataFrame, store: WarehouseStore) -> int:
     after, current, highest = store.newest_commit(), store.tables(), store.play_id_high()
     folders, folder = store.play_folders(), store.new_version_folder()
-    stored = current["play"].where("scantime IS NULL").select("station", "contentid", "playtime")
+    stored = store.plays_of_days({NO_DAY}).where("scantime IS NULL").select("station", "contentid", "playtime")
     fresh = assign_ids(plays.join(stored, ["station", "contentid", "playtime"], "left_anti"), ["line_id"], start=highest)
     fresh = fresh.withColumn("scantime", F.lit(None).cast("timestamp_ntz")).select(current["play"].columns)
     for name in ("artist", "song"):
         current[name].write.parquet(f"{folder}/{name}")
     # A published play table has each play once; one from elsewhere may not, and is written anew.
-    written = fresh if folders else dedupe_plays(current["play"]).unionByName(fresh)
-    written.write.parquet(f"{folder}/play")
-    return store.publish(folder, play_id_high=highest + fresh.count(), play_folders=[*(folders or []), f"{folder}/play"], after=after)
+    plays = fresh if folders is not None else dedupe_plays(current["play"]).unionByName(fresh)
+    written, _ = store.write_plays(plays, folder)
+    return store.publish(folder, [*(folders or []), *written], highest + fresh.count(), after=after)

@@ -1,15 +1,17 @@
 """Upkeep of the published warehouse: merging small files, dropping what no kept version needs.
 
 Every load leaves a folder of new plays and a staging copy behind. Upkeep keeps the
-newest versions and merges the play folders they have in common into one. Merged
+newest versions and merges the play folders they have in common into one per scan day. Merged
 files are written first and then committed, so a complete version is readable throughout.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
-from airwaves.plans.load import WarehouseStore
+from airwaves.plans.load import WarehouseStore, day_of, subfolders
+from airwaves.schemas import PLAY
 
 
 @dataclass
@@ -37,16 +39,19 @@ def maintain_warehouse(store: WarehouseStore, keep: int = 2) -> UpkeepReport:
     kept, old = store.versions()[:keep], store.versions()[keep:]
     if not kept:
         return report
-    shared = store.listed_folders(kept[-1])
-    if len(shared) > 1:
+    listed = {row["version"]: store.listed_folders(row) for row in kept}
+    shared = [f for f in listed[kept[-1]["version"]] if all(f in others for others in listed.values())]
+    times = Counter(map(day_of, shared))
+    # A folder that may hold several days is taken apart, together with all others.
+    crowded = shared if None in times else [f for f in shared if times[day_of(f)] > 1]
+    if crowded:
         folder = store.new_version_folder()
-        # Rebalancing makes files of an even, full size.
-        store.spark.read.parquet(*shared).hint("rebalance").write.parquet(f"{folder}/play")
+        merged, _ = store.write_plays(store.spark.read.schema(PLAY).parquet(*crowded), folder)
         for row in reversed(kept):
-            newer = [f for f in store.listed_folders(row) if f not in shared]
-            listed = store.write_folder_list(f"{folder}/{row['version']}", [f"{folder}/play", *newer])
-            store.commits.commit({**row, "play": listed})
-        report.merged = len(shared)
+            others = [f for f in listed[row["version"]] if f not in crowded]
+            names = store.write_folder_list(f"{folder}/{row['version']}", [*merged, *others])
+            store.commits.commit({**row, "play": names})
+        report.merged = len(crowded)
     if old:
         store.commits.commit({"kind": "upkeep", "version": kept[-1]["version"]})
         report.dropped_versions = [r["version"] for r in old]
@@ -55,16 +60,17 @@ def maintain_warehouse(store: WarehouseStore, keep: int = 2) -> UpkeepReport:
     staging = store.commits.latest(kind="staging")
     needed = {path for row in store.versions() for path in _in_use(store, row)} | {staging["path"] if staging else ""}
 
-    def is_needed(folder: str) -> bool:
-        """Whether ``folder`` is, holds or lies in something that a kept version reads."""
-        return any(f"{path}/".startswith(f"{folder}/") or folder.startswith(f"{path}/") for path in needed if path)
+    def unused(folder: str) -> list[str]:
+        """The outermost folders, from ``folder`` down, that no kept version reads."""
+        if any(f"{folder}/".startswith(f"{path}/") for path in needed if path):
+            return []
+        if any(path.startswith(f"{folder}/") for path in needed):
+            return [each for part in subfolders(store.spark, folder) for each in unused(part)]
+        return [folder]
 
     for folder in sorted(_written(store)):
-        if is_needed(folder):
-            unused = [part for part in _parts(store, folder) if not is_needed(part)]
-        else:
-            unused = [folder] if _exists(store, folder) else []
-        (report.removed if folder in store.made else report.left).extend(unused)
+        if _exists(store, folder):
+            (report.removed if folder in store.made else report.left).extend(unused(folder))
     for path in report.removed:
         _remove(store, path)
     return report
@@ -77,11 +83,6 @@ def _written(store: WarehouseStore) -> set[str]:
     return tables | {r["path"] for r in rows if r["kind"] == "staging"} | store.made
 
 
-def _parts(store: WarehouseStore, folder: str) -> list[str]:
-    files, path = _path(store, folder)
-    return [f"{folder}/{found.getPath().getName()}" for found in files.listStatus(path)]
-
-
 def _path(store: WarehouseStore, folder: str):
     jvm = store.spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)

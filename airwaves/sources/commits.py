@@ -29,6 +29,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("play", T.StringType()),
         T.StructField("quarantine", T.StringType()),
         T.StructField("play_id_high", T.LongType()),
+        T.StructField("play_rows", T.LongType()),
         T.StructField("batch", T.LongType()),
         T.StructField("version", T.LongType()),
         T.StructField("run", T.StringType()),
