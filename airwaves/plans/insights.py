@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window, functions as F
 
 from airwaves.functions.text import normal_form
+from airwaves.operators.likeness import station_likeness
 from airwaves.session import checkpoint, ship_package
 
 
@@ -193,18 +194,6 @@ def infer_missing_artists(plays: DataFrame, song: DataFrame, artist: DataFrame)
     )
 
 
-def station_likeness(counts: DataFrame) -> DataFrame:
-    """Cosine similarity ``_s`` of each ``station`` to each ``_other`` that shares a feature with it.
-
-    ``counts`` has each station's features (``_f``) and how often it airs them (``_n``). A feature
-    is shared by at most all stations, so its pairs are bounded by the station list.
-    """
-    norms = counts.groupBy("station").agg(F.sqrt(F.sum(F.pow("_n", F.lit(2)))).alias("_norm"))
-    unit = counts.join(norms, "station").select("station", "_f", (F.col("_n") / F.col("_norm")).alias("_w"))
-    other = unit.select(F.col("station").alias("_other"), "_f", F.col("_w").alias("_v"))
-    return unit.join(other, "_f").groupBy("station", "_other").agg(F.sum(F.col("_w") * F.col("_v")).alias("_s"))
-
-
 def recommend_songs(airings: DataFrame, neighbours: int = 10, songs: int = 20) -> DataFrame:
     """For each station the ``songs`` best songs it has not aired, by what its ``neighbours`` most similar stations air.
 
@@ -212,7 +201,7 @@ def recommend_songs(airings: DataFrame, neighbours: int = 10, songs: int = 20) -
     their airings. Output: station, rank, contentid, score, aired_by (similar stations airing it).
     """
     counts = checkpoint(airings.groupBy("station", F.col("contentid").alias("_f")).agg(F.count(F.lit(1)).alias("_n")))
-    alike = station_likeness(counts).where(F.col("station") != F.col("_other"))
+    alike = checkpoint(station_likeness(counts)).where(F.col("station") != F.col("_other"))
     nearest = F.row_number().over(Window.partitionBy("station").orderBy(F.desc("_s"), "_other"))
     near = alike.withColumn("_r", nearest).where(F.col("_r") <= neighbours).drop("_r")
     total = counts.groupBy("station").agg(F.sum("_n").alias("_all"))
