@@ -48,6 +48,16 @@ def _filed(texts: DataFrame, most: int, searched: bool) -> DataFrame:
     return short.unionByName(long)
 
 
+def texts_sharing_a_key(wanted: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """Pairs (``id``, ``near_id``) of texts (``id``, ``text``) that are filed under the same key.
+
+    A text has hundreds of keys, which the sizes that Spark estimates leave out: it would take the keys of
+    a large catalogue for small enough to send to every task. So both sides are sorted instead.
+    """
+    near = _filed(known, most, searched=True).withColumnRenamed("id", "near_id")
+    return _filed(wanted, most, searched=False).join(near.hint("merge"), "key").select("id", "near_id").distinct()
+
+
 def nearest_texts(left: DataFrame, right: DataFrame, fields: list[str], most: int = 2) -> DataFrame:
     """For each distinct left text the nearest right ones: ``fields``, the same as ``near_<field>``, and ``distance``.
 
@@ -65,20 +75,17 @@ def nearest_texts(left: DataFrame, right: DataFrame, fields: list[str], most: in
     # Stored with their numbers, which a second evaluation could give to other rows.
     misspelt = store(wanted.join(known, fields, "left_anti").select(number, whole, *fields), "misspelt")
     listed = store(known.select(number, whole, *fields), "listed").withColumnsRenamed(dict(zip(fields, near)))
-    pairs = (
-        _filed(misspelt, most, searched=False)
-        .join(_filed(listed, most, searched=True).withColumnRenamed("id", "near_id"), "key")
-        .select("id", "near_id")
-        .distinct()
-    )
+    pairs = texts_sharing_a_key(misspelt, listed, most)
     parts = [F.levenshtein(f, n, most) for f, n in zip(fields, near)]
     close = reduce(Column.__and__, [p >= 0 for p in parts])
-    compared = (
+    compared = store(
         pairs.join(misspelt.drop("text"), "id")
         .join(listed.drop("text").withColumnRenamed("id", "near_id"), "near_id")
         .where(close)
         .withColumn("distance", reduce(Column.__add__, parts))
         .where(F.col("distance") <= most)
+        .select("id", *fields, *near, "distance"),
+        "compared",
     )
     best = compared.groupBy("id").agg(F.min("distance").alias("distance"))
     return equal.unionByName(compared.join(best, ["id", "distance"]).select(*fields, *near, "distance"))

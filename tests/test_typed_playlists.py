@@ -8,7 +8,7 @@ import unicodedata
 import pytest
 
 from airwaves import queries
-from airwaves.operators.near_texts import nearest_texts
+from airwaves.operators.near_texts import nearest_texts, texts_sharing_a_key
 from airwaves.plans.load import WarehouseStore
 from airwaves.plans.typed import load_lines
 from airwaves.session import work_dir
@@ -91,3 +91,11 @@ def test_lines_sent_twice_or_loaded_before_give_one_play(spark):
         assert sorted(r.line_id for r in spark.read.parquet(aside).collect()) == [5, 6]
         plays = sorted((r.id, r.scantime, r.contentid) for r in store.tables()["play"].collect())
         assert plays == [(1, None, 8), (2, None, 7)]
+
+
+def test_the_keys_of_texts_are_not_sent_to_every_task(spark, capsys):
+    texts = spark.createDataFrame([(1, "song of the sea"), (2, "another song")], "id long, text string")
+    pairs = texts_sharing_a_key(texts, texts, 2)
+    assert {tuple(r) for r in pairs.collect()} == {(1, 1), (2, 2)}
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
