@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from airwaves.plans.load import LoadRejected, WarehouseStore, refresh_warehouse
+from airwaves.sources import playlog
 
 SCAN_A = "Monday, 27-Nov-17 15:10:00 CST"
 SCAN_B = "Monday, 27-Nov-17 15:40:00 CST"
@@ -170,3 +171,15 @@ def test_a_commit_number_is_taken_once(spark):
     assert late.commit({"kind": "warehouse"}, after=0) == 19
     with pytest.raises(Overtaken):
         logs[0].commit({"kind": "warehouse"}, after=0)
+
+
+@pytest.mark.parametrize("many", [0, 1000])
+def test_only_copied_records_are_compared(spark, monkeypatch, many):
+    monkeypatch.setattr(playlog, "MANY_COPIES", many)
+    record = '{"Station": "s"}'
+    seqs = [*range(500), 7, 7, 30, None, None]
+    log = spark.createDataFrame([(s, record) for s in seqs], "seq long, record string").coalesce(1)
+    got = [r.seq for r in playlog.decode_log(log).collect()]
+    assert len(got) == 501 and set(got) == {*range(500), None}
+    if many:  # the others stay in place
+        assert [s for s in got if s not in (7, 30, None)] == [s for s in range(500) if s not in (7, 30)]
