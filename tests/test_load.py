@@ -183,3 +183,18 @@ def test_only_copied_records_are_compared(spark, monkeypatch, many):
     assert len(got) == 501 and set(got) == {*range(500), None}
     if many:  # the others stay in place
         assert [s for s in got if s not in (7, 30, None)] == [s for s in range(500) if s not in (7, 30)]
+
+
+def test_copies_are_removed_while_the_days_are_written(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2017, 11, 27, 15)
+    rows = [(i, day + dt.timedelta(days=i % 3) if i % 4 else None, "s", i % 2, day) for i in range(1, 49)]
+    plays = spark.createDataFrame(rows, "id long, scantime timestamp_ntz, station string, contentid int, playtime timestamp_ntz")
+    store, hints = WarehouseStore(spark, f"{tmp_path}/store", new=True), []
+    monkeypatch.setattr(type(plays), "hint", lambda frame, *given: hints.append(given) or frame)
+    folders, count = store.write_plays(plays, f"{tmp_path}/version", repeated=True)
+    lowest = {}
+    for i, *key in rows:
+        lowest.setdefault(tuple(key), i)
+    assert sorted(r.id for r in spark.read.parquet(*folders).collect()) == sorted(lowest.values())
+    assert count == len(lowest) and len(folders) == 4
+    assert not hints  # no second shuffle by day
