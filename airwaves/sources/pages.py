@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from airwaves.operators.ids import assign_ids
-from airwaves.session import ship_package
+from airwaves.session import ship_package, store
 
 FETCHED = T.StructType(
     [
@@ -91,9 +91,13 @@ def read_saved_pages(spark: SparkSession, path: str, station: str = "test") -> D
     """A folder of saved HTML pages, one page per file, in place of the network.
 
     ``url`` is the file's path and ``fetched_at`` its modification time, so a replay
-    gives the same scan times. Status is 200; an empty file gives no row.
+    gives the same scan times. Status is 200; an empty file gives no row. Every file is
+    opened once: the pages are stored together before they are numbered.
     """
-    raw = spark.read.text(path, wholetext=True).select(
+    files = spark.read.text(path, wholetext=True)
+    # Spark plans a task for some thirty small files; fewer tasks, each with many files, write fewer and larger parts.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    raw = files.coalesce(tasks).select(
         F.lit(station).alias("station"),
         F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
@@ -101,4 +105,4 @@ def read_saved_pages(spark: SparkSession, path: str, station: str = "test") -> D
         F.col("value").alias("html"),
         F.lit(None).cast("string").alias("error"),
     )
-    return assign_ids(raw, ["fetched_at", "url"], id_col="page_id").select(*FETCHED.names)
+    return assign_ids(store(raw, "saved"), ["fetched_at", "url"], id_col="page_id").select(*FETCHED.names)
