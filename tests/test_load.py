@@ -185,6 +185,15 @@ def test_only_copied_records_are_compared(spark, monkeypatch, many):
         assert [s for s in got if s not in (7, 30, None)] == [s for s in range(500) if s not in (7, 30)]
 
 
+def test_numbers_are_compared_only_near_repeated_ones(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(playlog, "store", lambda df, name: kept.setdefault(name, df))
+    seqs = [*range(-100, 5000), -7, 15, 15, 4000, None, None]
+    log = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    assert {r.seq for r in playlog.repeated_numbers(log).collect()} == {-7, 15, 4000, None}
+    assert {r.block for r in kept["blocks"].collect()} == {-1, 0, 250, None}
+
+
 def test_copies_are_removed_while_the_days_are_written(spark, tmp_path, monkeypatch):
     day = dt.datetime(2017, 11, 27, 15)
     rows = [(i, day + dt.timedelta(days=i % 3) if i % 4 else None, "s", i % 2, day) for i in range(1, 49)]
