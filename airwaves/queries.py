@@ -647,8 +647,10 @@ def merge_duplicate_artists(spark: SparkSession, d: str) -> DataFrame:
 
 def consolidate_song_table(spark: SparkSession, d: str) -> DataFrame:
     """One song row per content id, with the title most often aired."""
-    songs = repairs.unique_songs(_loaded(spark, d)["song"], _plays(spark, d))
-    _publish(spark, d, "songs", song=songs.select("title", "contentid", "artistid"))
+    store = _store(spark, d, "songs")
+    load.refresh_warehouse(_log(spark, d), store)
+    songs = stored(repairs.unique_songs(store.tables()["song"], good_plays(good_rows(store.staging()))), "unique-songs")
+    load.publish_songs(store, songs.select("title", "contentid", "artistid"))
     return songs
 
 

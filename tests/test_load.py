@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from airwaves.plans.load import LoadRejected, WarehouseStore, refresh_warehouse
+from airwaves.plans.load import LoadRejected, WarehouseStore, publish_songs, refresh_warehouse
 from airwaves.sources import playlog
 
 SCAN_A = "Monday, 27-Nov-17 15:10:00 CST"
@@ -65,6 +65,16 @@ def test_first_and_repeat_load(spark):
     assert store.version() == repeat.version > first.version
 
 
+def test_new_songs_are_published_beside_the_same_play_files(spark):
+    store = _store(spark)
+    refresh_warehouse(_log(spark), store)
+    folders, songs = store.play_folders(), store.tables()["song"].limit(2)
+    assert publish_songs(store, songs) == 2
+    assert store.play_folders() == folders and store.tables()["song"].count() == 2
+    assert store.quarantine().count() == 1
+    assert refresh_warehouse(_log(spark), store).duplicates_removed == 8
+
+
 def test_fail_mode_publishes_nothing(spark):
     store = _store(spark)
     with pytest.raises(LoadRejected):
