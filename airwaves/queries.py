@@ -597,8 +597,12 @@ def collect_and_load_stations(spark: SparkSession, d: str) -> DataFrame:
     load.refresh_warehouse(log.read(), store)
     records = log.appended().select("seq", "page_id")
     rejected = store.quarantine().select("seq", F.lit(1).alias("_rejected"))
-    kept = store.tables()["play"].select("id", F.lit(1).alias("_kept"))
-    ids = wh.typed_plays(good_rows(store.staging()), first_id).select("seq", "id").join(kept, "id")
+    # Ids follow seq and this run's records come last in the log, so only these are numbered again.
+    good, first_seq = good_rows(store.staging()), records.agg(F.min("seq")).first()[0]
+    own = F.coalesce(F.col("seq") >= F.lit(first_seq).cast("long"), F.lit(False))
+    first_id += good.where(~own).count()
+    kept = store.tables()["play"].where(F.col("id") > first_id).select("id", F.lit(1).alias("_kept"))
+    ids = wh.typed_plays(good.where(own), first_id).select("seq", "id").join(kept, "id")
     fates = records.join(rejected, "seq", "left").join(ids, "seq", "left").groupBy("page_id").agg(
         F.count("_rejected").alias("rejected"), F.count("_kept").alias("plays_kept")
     )
