@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from airwaves.functions.convert import play_year, utc_wall_clock
+from airwaves.functions.convert import utc_wall_clock, year_at_scan
 from airwaves.functions.text import normal_form, trim_unicode
 from airwaves.operators import pages as pg
 from airwaves.operators import warehouse as wh
@@ -189,7 +189,7 @@ def load_across_new_year(spark: SparkSession, d: str) -> DataFrame:
     """Collect the following year's pages and load the whole log, each play dated by the year of its scan; the play table."""
     log, store = _scratch_log(spark, d, "log-new-year"), _store(spark, d, "new-year")
     collect.append_pages(_pages(spark, d, "later_pages"), log)
-    logger.info("%s", load.refresh_warehouse(log.read(), store, play_year("playdate", "scantime")))
+    logger.info("%s", load.refresh_warehouse(log.read(), store, year_at_scan("playdate", "scan_ts")))
     return store.tables()["play"]
 
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from airwaves import queries
-from airwaves.functions.convert import parse_content_id, parse_play_time, parse_scan_time, play_year
+from airwaves.functions.convert import parse_content_id, parse_play_time, parse_scan_time, play_year, year_at_scan
+from airwaves.operators.staging import type_staging
 from airwaves.plans.collect import page_records
 from airwaves.sources.playlog import decode_log
 
@@ -53,3 +54,13 @@ def test_new_plays_are_dated_by_their_scan(spark, odd):
     assert {(p.scantime, p.station, p.contentid, p.playtime) for p in plays} == want
     assert len(plays) == len(want) == len({p.id for p in plays})
     assert {p.playtime.year for p in plays if p.playtime} == {2017, 2018}
+
+
+def test_scan_time_is_read_once_for_all_that_depends_on_it(spark, tmp_path, capsys):
+    row = (1, "Monday, 01-Jan-18 00:10:00 CST", "Sunday, Dec 31", "11:59 PM", "7", False)
+    names = "seq long, scantime string, playdate string, playtime string, contentid string, corrupt boolean"
+    spark.createDataFrame([row], names).write.parquet(f"{tmp_path}/decoded")
+    typed = type_staging(spark.read.parquet(f"{tmp_path}/decoded"), year_at_scan("playdate", "scan_ts"))
+    assert typed.select("play_ts").first()[0] == dt.datetime(2017, 12, 31, 23, 59)
+    typed.explain()
+    assert capsys.readouterr().out.count("-([A-Za-z]{3})-") == 1
