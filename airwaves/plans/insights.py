@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from airwaves.functions.text import normal_form
 from airwaves.operators.likeness import station_likeness
-from airwaves.session import checkpoint, ship_package
+from airwaves.session import checkpoint, ship_package, store
 
 
 def station_hour_activity(plays: DataFrame, counts: DataFrame) -> DataFrame:
@@ -225,10 +225,12 @@ def station_format_clusters(plays: DataFrame, k: int | None = None, seed: int =
     ``k`` defaults to about sqrt(stations / 2).
     Output: station, cluster, cluster_size, top_artist (the station's most aired artist).
     """
-    songs = plays.groupBy("station", F.concat(F.lit("s:"), F.col("contentid").cast("string")).alias("_f"))
-    named = plays.where(F.col("trackartist") != "")
+    # Songs, artists and the top artist are all counted from these counts, so the plays are read once.
+    aired = store(plays.groupBy("station", "contentid", "trackartist").agg(F.count(F.lit(1)).alias("_n")), "aired")
+    songs = aired.groupBy("station", F.concat(F.lit("s:"), F.col("contentid").cast("string")).alias("_f"))
+    named = aired.where(F.col("trackartist") != "")
     artists = named.groupBy("station", F.concat(F.lit("a:"), F.col("trackartist")).alias("_f"))
-    n = F.count(F.lit(1)).alias("_n")
+    n = F.sum("_n").alias("_n")
     alike = checkpoint(station_likeness(checkpoint(songs.agg(n).unionByName(artists.agg(n)))))
     stations = sorted(r["station"] for r in alike.select("station").distinct().collect())
     if not stations:
@@ -236,12 +238,12 @@ def station_format_clusters(plays: DataFrame, k: int | None = None, seed: int =
     per_station = alike.groupBy("station").agg(F.map_from_entries(F.collect_list(F.struct("_other", "_s"))).alias("_m"))
     listed = F.array(*[F.lit(s) for s in stations])
     likeness = F.transform(listed, lambda s: F.coalesce(F.try_element_at("_m", s), F.lit(0.0)))
-    vectors = per_station.select("station", array_to_vector(likeness).alias("features"))
+    vectors = checkpoint(per_station.select("station", array_to_vector(likeness).alias("features")))  # k-means reads them often
     kk = max(1, min(k or max(2, round((len(stations) / 2) ** 0.5)), len(stations)))
     model = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("station", F.col("cluster").cast("int"))
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    top = named.groupBy("station", "trackartist").agg(F.count(F.lit(1)).alias("_n"))
+    top = named.groupBy("station", "trackartist").agg(n)
     w = Window.partitionBy("station").orderBy(F.col("_n").desc(), F.col("trackartist"))
     top1 = top.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "station", F.col("trackartist").alias("top_artist")

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from airwaves.operators.likeness import station_likeness
-from airwaves.plans.insights import recommend_songs
+from airwaves.plans.insights import recommend_songs, station_format_clusters
 
 
 @pytest.mark.parametrize("cells", [1, 60, 8_000_000])  # one station a block, a few, all
@@ -44,3 +44,18 @@ def test_stations_get_the_songs_of_their_own_group(spark):
     found = recommend_songs(spark.createDataFrame(rows, "station string, contentid int")).collect()
     expected = {(f"{g}{k}", 1, first + k, 3) for g, first in (("rock", 0), ("jazz", 100)) for k in range(4)}
     assert {(r["station"], r["rank"], r["contentid"], r["aired_by"]) for r in found} == expected
+
+
+def test_plays_are_read_once_for_clusters(spark):
+    rows = [(f"s{i % 4}", i % 7 + 10 * (i % 2), f"a{i % 5}") for i in range(200)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    plays = spark.createDataFrame(rows, "station string, contentid int, trackartist string")
+    found = station_format_clusters(plays.mapInPandas(counted, plays.schema), k=2).collect()
+    assert {r.station for r in found} == {"s0", "s1", "s2", "s3"}
+    assert read.value == len(rows)
