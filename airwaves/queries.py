@@ -113,6 +113,11 @@ def find_new_songs(spark: SparkSession, d: str) -> DataFrame:
     return wh.new_songs(_good(spark, d), read_table(spark, d, "warehouse_song"))
 
 
+def _typed_plays(spark: SparkSession, d: str) -> DataFrame:
+    good = stored(_good(spark, d).select("seq", "scan_ts", "station", "contentid", "play_ts"), "good")
+    return wh.typed_plays(good, wh.max_id(read_table(spark, d, "warehouse_play")))
+
+
 def assign_play_ids(spark: SparkSession, d: str) -> DataFrame:
     """Play ids for every good staged row, after the highest stored id, in seq order."""
     start = wh.max_id(read_table(spark, d, "warehouse_play"))
@@ -121,8 +126,7 @@ def assign_play_ids(spark: SparkSession, d: str) -> DataFrame:
 
 def append_typed_plays(spark: SparkSession, d: str) -> DataFrame:
     """Every good staged row as a typed play fact with its new id."""
-    start = wh.max_id(read_table(spark, d, "warehouse_play"))
-    return wh.typed_plays(_good(spark, d), start).drop("seq")
+    return _typed_plays(spark, d).drop("seq")
 
 
 def backfill_song_artists(spark: SparkSession, d: str) -> DataFrame:
