@@ -120,8 +120,7 @@ def _typed_plays(spark: SparkSession, d: str) -> DataFrame:
 
 def assign_play_ids(spark: SparkSession, d: str) -> DataFrame:
     """Play ids for every good staged row, after the highest stored id, in seq order."""
-    start = wh.max_id(read_table(spark, d, "warehouse_play"))
-    return wh.typed_plays(_good(spark, d), start).select("seq", "id")
+    return _typed_plays(spark, d).select("seq", "id")
 
 
 def append_typed_plays(spark: SparkSession, d: str) -> DataFrame:
