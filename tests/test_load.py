@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from airwaves.plans.load import LoadRejected, WarehouseStore, publish_songs, refresh_warehouse
+from airwaves.operators import ids, warehouse as wh
 from airwaves.sources import playlog
 
 SCAN_A = "Monday, 27-Nov-17 15:10:00 CST"
@@ -217,3 +220,31 @@ def test_copies_are_removed_while_the_days_are_written(spark, tmp_path, monkeypa
     assert sorted(r.id for r in spark.read.parquet(*folders).collect()) == sorted(lowest.values())
     assert count == len(lowest) and len(folders) == 4
     assert not hints  # no second shuffle by day
+
+
+def _plays(spark, n: int):
+    day = dt.datetime(2017, 11, 27)
+    rows = [(i, day + dt.timedelta(minutes=i), "s", i, day) for i in range(1, n + 1)]
+    return spark.createDataFrame(rows, "id long, scantime timestamp_ntz, station string, contentid int, playtime timestamp_ntz")
+
+
+def test_more_plays_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ids, "TASK_ROWS", 20)
+    good = _plays(spark, 800).withColumnsRenamed({"id": "seq", "scantime": "scan_ts", "playtime": "play_ts"})
+    numbered = wh.typed_plays(good, 5).select("seq", "id", F.spark_partition_id().alias("task")).collect()
+    assert all(r.id == r.seq + 5 for r in numbered) and len(numbered) == 800
+    assert max(Counter(r.task for r in numbered).values()) < 60
+
+
+def test_more_plays_are_compared_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ids, "TASK_ROWS", 20)
+    store = WarehouseStore(spark, f"{tmp_path}/store", new=True)
+    plays = _plays(spark, 800)
+    again = plays.withColumn("id", F.col("id") + 1000)
+    folders, count = store.write_plays(plays.unionByName(again), f"{tmp_path}/version", repeated=True)
+    files = spark.read.parquet(*folders).groupBy(F.input_file_name()).count().collect()
+    assert count == 800 and max(r["count"] for r in files) < 60
+    # Plays that are stored already are compared, but not written again.
+    newer = again.where("id > 1790").withColumn("contentid", F.col("contentid") + 1)
+    folders, count = store.write_plays(plays.unionByName(again).unionByName(newer), f"{tmp_path}/next", repeated=True, after=1000)
+    assert count == 10 and {r.id for r in spark.read.parquet(*folders).collect()} == set(range(1791, 1801))
