@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from airwaves.functions.text import trim_unicode
-from airwaves.operators.ids import assign_ids
 from airwaves.plans.repairs import days_late
 from airwaves.session import store
 
@@ -27,10 +26,10 @@ def rebuild_timeline(good: DataFrame) -> tuple[DataFrame, DataFrame]:
     played = F.timestamp_add("DAY", -days_late("scan_ts", "play_ts"), F.col("play_ts"))
     timed = F.when(trim_unicode("playtime") != "", played).alias("played_at")
     rows = store(good.select("seq", "station", "contentid", F.col("scan_ts").alias("scantime"), "appended_at", timed), "scans")
-    untimed = _between_neighbours(rows)
-    placed = _place(untimed.where("earlier IS NOT NULL"), rows.where("played_at IS NOT NULL").select(AIRING).distinct())
-    seen = rows.where("played_at IS NOT NULL").select(*AIRING, "scantime").unionByName(placed).distinct()
-    return _link(store(seen, "seen")), untimed.where("earlier IS NULL").select("seq", "station", "contentid", "scantime")
+    untimed = store(_between_neighbours(rows), "untimed")
+    timed = rows.where("played_at IS NOT NULL").select(*AIRING, "scantime")
+    placed = _place(untimed.where("earlier IS NOT NULL"), timed.select(AIRING))
+    return _link(timed.unionByName(placed)), untimed.where("earlier IS NULL").select("seq", "station", "contentid", "scantime")
 
 
 def _between_neighbours(rows: DataFrame) -> DataFrame:
@@ -54,13 +53,15 @@ def _between_neighbours(rows: DataFrame) -> DataFrame:
 def _place(untimed: DataFrame, airings: DataFrame) -> DataFrame:
     """Each row at the latest airing of its song between its neighbours, else at the earlier neighbour's time.
 
-    Rows and airings meet by day, so a song that a station airs all the time makes no large group.
+    Rows and airings, which may repeat, meet by day, so a song that a station airs all the time makes no large group.
     """
+    song_day = ["station", "contentid", "day"]
     days = F.sequence(F.to_date("earlier"), F.to_date("later"))
     wanted = untimed.select("seq", "station", "contentid", "earlier", "later", F.explode(days).alias("day"))
-    aired = airings.withColumn("day", F.to_date("played_at"))
+    # Repeats are removed where the join needs the rows, so that they move once.
+    aired = airings.withColumn("day", F.to_date("played_at")).repartition(*song_day).distinct()
     found = (
-        wanted.join(aired, ["station", "contentid", "day"])
+        wanted.join(aired, song_day)
         .where("played_at > earlier AND played_at < later")
         .groupBy("seq")
         .agg(F.max("played_at").alias("_found"))
@@ -71,17 +72,31 @@ def _place(untimed: DataFrame, airings: DataFrame) -> DataFrame:
 
 
 def _link(seen: DataFrame) -> DataFrame:
-    """Airings from distinct (airing, ``scantime``) rows, each linked to the one before if a scan lists both.
+    """Airings from (airing, ``scantime``) rows, which may repeat, each linked to the one before if a scan lists both.
 
-    All airings are numbered in order, so neighbours differ by one, and only the rows of a single scan
-    have to meet in one task.
+    Neighbours are compared within a station's day, so the rows move once and only those of a day have to meet in
+    one task. A day's first airing is then compared with the last one of an earlier day.
     """
-    numbered = assign_ids(seen.select(AIRING).distinct(), AIRING, id_col="_number")
-    scan = Window.partitionBy("station", "scantime").orderBy("_number")
-    follows = F.coalesce(F.col("_number") - F.lag("_number").over(scan) == 1, F.lit(False))
-    return (
-        seen.join(numbered, AIRING)
-        .withColumn("_follows", follows)
-        .groupBy(AIRING)
-        .agg(F.count(F.lit(1)).alias("scans"), F.max("_follows").alias("linked"))
+    day = ["station", "day"]
+    order = Window.partitionBy(day).orderBy("played_at", "contentid")
+    airings = (
+        seen.withColumn("day", F.to_date("played_at"))
+        .repartition(*day)
+        .groupBy(*day, "played_at", "contentid")
+        .agg(F.collect_set("scantime").alias("_listed"))
+        .withColumns({"linked": _overlap(F.lag("_listed").over(order)), "_last": F.lead("played_at").over(order).isNull()})
     )
+    at_end = F.col("linked").isNull() | F.col("_last")
+    days = store(
+        airings.select(*AIRING, F.size("_listed").cast("long").alias("scans"), "linked", F.when(at_end, F.col("_listed")).alias("_listed")),
+        "timeline-days",
+    )
+    earlier = F.lag("_listed").over(Window.partitionBy("station").orderBy("played_at", "contentid"))
+    ends = days.where("_listed IS NOT NULL").withColumn("_linked", F.coalesce(_overlap(earlier), F.lit(False)))
+    first = ends.where("linked IS NULL").select(*AIRING, "scans", F.col("_linked").alias("linked"))
+    return days.where("linked IS NOT NULL").drop("_listed").unionByName(first)
+
+
+def _overlap(earlier: Column) -> Column:
+    """Whether a scan that lists the airing is among the ``earlier`` one's; NULL where there is no earlier one."""
+    return F.arrays_overlap("_listed", earlier)
