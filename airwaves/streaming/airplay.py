@@ -19,8 +19,10 @@ Spark's own streaming operators.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -69,47 +71,56 @@ _FIRST_OUT = T.StructType(
     ]
 )
 _SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-_DAY_KEYS = T.StructType([T.StructField("keys", T.ArrayType(T.StringType()))])
+# Airings already emitted: the stations among them, and one 64-bit number for each airing.
+_DAY_KEYS = T.StructType([T.StructField("stations", T.ArrayType(T.StringType())), T.StructField("airings", T.BinaryType())])
 _DAY_MS = 86_400_000
+_DAY_SHARES = 32
 
 
-def _day_end_ms(pdf: pd.DataFrame) -> int:
-    return int(pd.Timestamp(pdf["event"].max()).floor("D").value // 1_000_000) + _DAY_MS
+def _airing_numbers(stations: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
+    """One number for each airing of a day: the place of its station in ``stations``, its content id and its minute."""
+    minute = rows["play_ts"].to_numpy().astype("datetime64[m]").astype("int64") % 1440
+    contentid = rows["contentid"].to_numpy().astype("int64") + (1 << 31)
+    return (stations << 43) | (contentid << 11) | minute
 
 
 def _first_of_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per (station, play date): the airings already emitted that day."""
+    """State per play date and share of its airings: those already emitted."""
     if state.hasTimedOut:
         state.remove()
         return
-    seen = set(state.get[0]) if state.exists else set()
-    pdf = pd.concat(list(batches))
-    pdf["_k"] = pdf["contentid"].astype(str) + "|" + pdf["play_ts"].astype(str)
-    fresh = pdf[~pdf["_k"].isin(seen)]
-    if not fresh.empty:
-        first = fresh.sort_values("seq", kind="stable").drop_duplicates("_k")
-        seen.update(first["_k"].tolist())
-        out = first[["station", "contentid", "play_ts", "seq", "tracktitle", "trackartist"]]
-        yield out.rename(columns={"play_ts": "playtime"})
-    state.update((sorted(seen),))
-    state.setTimeoutTimestamp(max(_day_end_ms(pdf), state.getCurrentWatermarkMs() + 1))
+    names, seen = state.get if state.exists else ([], b"")
+    seen = np.frombuffer(seen, "int64")
+    rows = pd.concat(list(batches)).sort_values("seq")
+    # Stations keep their places, as those of the state come first.
+    places, names = pd.factorize(np.concatenate([np.array(names, object), rows["station"].to_numpy(object)]))
+    found, at = np.unique(_airing_numbers(places[-len(rows):], rows), return_index=True)
+    fresh = ~np.isin(found, seen)
+    if fresh.any():
+        first = rows.iloc[at[fresh]]
+        yield first[["station", "contentid", "play_ts", "seq", "tracktitle", "trackartist"]].rename(columns={"play_ts": "playtime"})
+    state.update((names.tolist(), np.concatenate([seen, found[fresh]]).tobytes()))
+    day_end = (key[0] - dt.date(1970, 1, 1)).days * _DAY_MS + _DAY_MS
+    state.setTimeoutTimestamp(max(day_end, state.getCurrentWatermarkMs() + 1))
 
 
 def first_airings(log_stream: DataFrame, lateness: str = "8 days", year: int = 2017) -> DataFrame:
     """Each airing (station, content id, play time) once, at its first good record.
 
     The stream arrives in seq order, so the first micro-batch that holds an airing
-    holds its smallest seq. State is kept per (station, play date): the airings
-    of that day already emitted, dropped once the watermark passes the day's end;
-    each call handles a whole station-day with pandas. Append mode: every row is
+    holds its smallest seq. State is kept per play date, in shares that airings of all stations fall into
+    evenly: the airings already emitted, dropped once the watermark passes the day's end;
+    each call handles a whole share with numpy. Append mode: every row is
     final when emitted.
     """
     ship_package(log_stream.sparkSession)
     good = good_stream(log_stream, year).withWatermark("event", lateness)
+    share = F.pmod(F.hash("station", "contentid"), F.lit(_DAY_SHARES))
     rows = good.select(
-        "station", F.to_date("play_ts").alias("_day"), "contentid", "play_ts", "seq", "tracktitle", "trackartist", "event"
+        F.to_date("play_ts").alias("_day"), share.alias("_share"),
+        "station", "contentid", "play_ts", "seq", "tracktitle", "trackartist", "event",
     )
-    return rows.groupBy("station", "_day").applyInPandasWithState(
+    return rows.groupBy("_day", "_share").applyInPandasWithState(
         _first_of_day, _FIRST_OUT, _DAY_KEYS, "append", GroupStateTimeout.EventTimeTimeout
     )
 
